@@ -36,26 +36,31 @@ def message_values(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_KEY, "ts", F.col("value").cast("string").alias("value"))
 
 
-def split_lines(messages: DataFrame) -> DataFrame:
+def split_lines(messages: DataFrame, *, keep: list[str] | None = None) -> DataFrame:
     """One row per line of each message, with its 0-based position ``line_no``.
 
     A null payload yields no rows; a payload that is empty after trimming
-    yields one empty line. Inner empty lines are kept.
+    yields one empty line. Inner empty lines are kept. ``keep`` names
+    further message columns to carry onto every line.
     """
+    keep = keep or []
     pieces = F.split(java_trim(F.col("value").cast("string")), "\n")
     return (messages
-            .select(*MESSAGE_KEY, "ts", F.posexplode(pieces).alias("line_no", "line"))
-            .select(*LINE_COLUMNS))
+            .select(*MESSAGE_KEY, "ts", *keep, F.posexplode(pieces).alias("line_no", "line"))
+            .select(*LINE_COLUMNS, *keep))
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Drop lines that came from redelivered copies of a message.
 
-    Copies are identical, so their lines agree position by position. Running
-    this after the narrow per-line work keeps the shuffle to the columns
-    still needed.
+    Copies are identical, so their lines agree position by position and a
+    hash aggregate over all columns drops them. Running this after the
+    narrow per-line work keeps the shuffle to the columns still needed. On a
+    stream the copies are matched by key in the state store.
     """
-    return lines.dropDuplicates(LINE_KEY)
+    if lines.isStreaming:
+        return lines.dropDuplicates(LINE_KEY)
+    return lines.distinct()
 
 
 def is_kept_line(line: Column) -> Column:

@@ -165,13 +165,17 @@ def valid_user_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_valid_user_line(F.col("line")))
 
 
-def project_user_actions(lines: DataFrame) -> DataFrame:
-    """The seven value fields of every valid user line, as text, with its source position and time."""
+def project_user_actions(lines: DataFrame, *, keep: list[str] | None = None) -> DataFrame:
+    """The seven value fields of every valid user line, as text, with its source position and time.
+
+    ``keep`` names further line columns to carry along.
+    """
+    keep = keep or []
     valid = valid_user_lines(lines)
     tokens = java_split_tokens(F.col("line"))
     return (valid
-            .select(*LINE_KEY, "ts", tokens.alias("_tokens"))
-            .select(*LINE_KEY, "ts",
+            .select(*LINE_KEY, "ts", *keep, tokens.alias("_tokens"))
+            .select(*LINE_KEY, "ts", *keep,
                     *[F.get(F.col("_tokens"), pos).alias(name)
                       for name, pos in VALUE_FIELDS.items()]))
 

@@ -18,7 +18,7 @@ from logpulse.operators import counts as C
 from logpulse.operators import lines as L
 from logpulse.operators import records as R
 from logpulse.operators import windows as W
-from logpulse.operators.archive import raw_cells, structured_cells
+from logpulse.operators.archive import keyed_lines, keyed_valid_lines, raw_cells_of, structured_cells_of
 from logpulse.plans.jobs import Targets, run_log_batch, run_user_lines, user_actions_of
 from logpulse.schemas import LINE_KEY
 from logpulse.session import new_run_dir
@@ -307,7 +307,9 @@ def raw_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Add every user line absent from a copy of the raw archive, then read the archive back."""
     root = new_run_dir(spark, "raw-archive")
     create_cell_store(table(spark, folder, "raw_cells"), root)
-    append_new_cells(raw_cells(route_user(spark, folder)), root, ["row_key"])
+    # The archive drops repeated row keys itself, so copies need no separate pass.
+    user = L.route_user(L.split_lines(raw_messages(spark, folder)))
+    append_new_cells(keyed_lines(user), root, raw_cells_of)
     return read_cell_store(spark, root)
 
 
@@ -315,7 +317,8 @@ def structured_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-label cells of every valid user line to a new archive and read it back."""
     root = new_run_dir(spark, "structured-archive")
     create_cell_store(None, root)
-    append_new_cells(structured_cells(route_user(spark, folder)), root, ["row_key", "qualifier"])
+    user = L.route_user(L.split_lines(raw_messages(spark, folder)))
+    append_new_cells(keyed_valid_lines(user), root, structured_cells_of)
     return read_cell_store(spark, root)
 
 

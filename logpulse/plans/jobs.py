@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from logpulse.operators.archive import raw_cells, structured_cells
+from logpulse.operators.archive import keyed_lines, keyed_valid_lines, raw_cells_of, structured_cells_of
 from logpulse.operators.counts import brand_action_counts, merchant_action_counts
 from logpulse.operators.lines import distinct_lines, route_error, route_user, split_lines
 from logpulse.operators.records import line_outcomes, outcome_counts, project_user_actions
@@ -48,10 +48,10 @@ def run_user_lines(user_lines: DataFrame, targets: Targets, batch_id: str,
     valid user actions.
     """
     if targets.raw_archive:
-        append_new_cells(raw_cells(user_lines), targets.raw_archive, ["row_key"])
+        append_new_cells(keyed_lines(user_lines), targets.raw_archive, raw_cells_of)
     if targets.structured_archive:
-        append_new_cells(structured_cells(user_lines), targets.structured_archive,
-                         ["row_key", "qualifier"])
+        append_new_cells(keyed_valid_lines(user_lines), targets.structured_archive,
+                         structured_cells_of)
     actions = project_user_actions(user_lines)
     if targets.merchant_counts or targets.brand_counts or (targets.peak and update_peak):
         actions = actions.persist()

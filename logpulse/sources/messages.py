@@ -39,20 +39,28 @@ def check_envelope(schema: T.StructType) -> None:
 
 def read_message_files(spark: SparkSession, path: str, *, fmt: str = "parquet",
                        streaming: bool = False,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       file_pattern: str | None = None, spread: bool = True) -> DataFrame:
     """Read message files (one file, a folder or a glob) with the envelope schema.
 
     The file schema is checked against the envelope before reading, so a
     type mismatch fails the read instead of producing nulls. Streaming reads
-    pick files up in arrival order, ``max_files_per_trigger`` at a time.
+    take a folder and pick files up in arrival order,
+    ``max_files_per_trigger`` at a time; ``file_pattern`` limits either read
+    to the matching file names of the folder. ``spread=False`` keeps the
+    scan order, for jobs that depend on arrival order.
     """
-    check_envelope(spark.read.format(fmt).load(path).schema)
+    def reader(base):
+        return base.option("pathGlobFilter", file_pattern) if file_pattern else base
+
+    check_envelope(reader(spark.read.format(fmt)).load(path).schema)
     if not streaming:
-        return spread_small_input(spark.read.format(fmt).schema(ENVELOPE).load(path))
-    reader = spark.readStream.format(fmt).schema(ENVELOPE)
+        scanned = reader(spark.read.format(fmt)).schema(ENVELOPE).load(path)
+        return spread_small_input(scanned) if spread else scanned
+    stream = reader(spark.readStream.format(fmt)).schema(ENVELOPE)
     if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+        stream = stream.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return stream.load(path)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -60,11 +68,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
     A large table already arrives in many splits and is returned as is; a
     table of one or two row groups would otherwise keep every core but one
-    idle through the per-line work.
+    idle through the per-line work. The spread hashes the source position,
+    so copies of a message land in one partition and removing them later
+    needs no further exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *MESSAGE_KEY)
     return df
 
 
@@ -119,9 +129,12 @@ def distinct_messages(messages: DataFrame, *, lateness: str | None = None) -> Da
     event time than that are no longer recognised. Without it the state
     keeps every key seen.
     """
-    if messages.isStreaming and lateness:
-        return messages.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    return messages.dropDuplicates(MESSAGE_KEY)
+    if messages.isStreaming:
+        if lateness:
+            return messages.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+        return messages.dropDuplicates(MESSAGE_KEY)
+    # Copies are identical rows, so a hash aggregate over all columns drops them.
+    return messages.distinct()
 
 
 def read_messages(spark: SparkSession, path: str, *, fmt: str = "parquet",
