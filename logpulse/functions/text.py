@@ -1,8 +1,8 @@
 """Column expressions that follow the JVM string rules the log format was built on.
 
-The log producer and its original consumer used Java's ``String.trim`` and
-``String.split``; these expressions reproduce those rules with built-in
-Spark functions so they stay inside whole-stage code generation.
+Lines and tokens of the log format are defined by Java's ``String.trim`` and
+``String.split`` rules; these expressions reproduce those rules with
+built-in Spark functions so they stay inside whole-stage code generation.
 """
 
 from __future__ import annotations

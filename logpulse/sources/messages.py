@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from logpulse.schemas import ENVELOPE, MESSAGE_KEY
 
-# Intake cap of the original deployment, in messages per second per partition.
+# Default intake cap, in messages per second per partition.
 DEFAULT_RATE_PER_PARTITION = 5000
 
 
