@@ -22,7 +22,7 @@ from logpulse.operators.archive import keyed_lines, keyed_valid_lines, raw_cells
 from logpulse.plans.jobs import Targets, run_log_batch, run_user_lines, user_actions_of
 from logpulse.schemas import LINE_KEY
 from logpulse.session import new_run_dir
-from logpulse.sinks.cells import append_new_cells, create_cell_store, read_cell_store
+from logpulse.sinks.cells import append_new_cells, create_cell_store, days_of, read_cell_store
 from logpulse.sinks.counters import apply_counts, create_counter_store, read_counter_store
 from logpulse.sinks.outputs import error_records, forward_errors, write_lines_by_route, write_quarantine
 from logpulse.sinks.peak import create_peak_store, read_peak_store, update_peak_store
@@ -307,9 +307,11 @@ def raw_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Add every user line absent from a copy of the raw archive, then read the archive back."""
     root = new_run_dir(spark, "raw-archive")
     create_cell_store(table(spark, folder, "raw_cells"), root)
-    # The archive drops repeated row keys itself, so copies need no separate pass.
-    user = L.route_user(L.split_lines(raw_messages(spark, folder)))
-    append_new_cells(keyed_lines(user), root, raw_cells_of)
+    # The archive drops repeated row keys itself, so copies need no separate
+    # pass; the days to check come from a scan of the message times alone.
+    messages = raw_messages(spark, folder)
+    user = L.route_user(L.split_lines(messages))
+    append_new_cells(keyed_lines(user), root, raw_cells_of, days=days_of(messages))
     return read_cell_store(spark, root)
 
 
@@ -317,8 +319,9 @@ def structured_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-label cells of every valid user line to a new archive and read it back."""
     root = new_run_dir(spark, "structured-archive")
     create_cell_store(None, root)
-    user = L.route_user(L.split_lines(raw_messages(spark, folder)))
-    append_new_cells(keyed_valid_lines(user), root, structured_cells_of)
+    messages = raw_messages(spark, folder)
+    user = L.route_user(L.split_lines(messages))
+    append_new_cells(keyed_valid_lines(user), root, structured_cells_of, days=days_of(messages))
     return read_cell_store(spark, root)
 
 

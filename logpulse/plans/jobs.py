@@ -20,7 +20,7 @@ from logpulse.operators.counts import brand_action_counts, merchant_action_count
 from logpulse.operators.lines import distinct_lines, route_error, route_user, split_lines
 from logpulse.operators.records import line_outcomes, outcome_counts, project_user_actions
 from logpulse.operators.windows import peak_window, tumbling_action_count
-from logpulse.sinks.cells import append_new_cells
+from logpulse.sinks.cells import append_new_cells, days_of
 from logpulse.sinks.counters import apply_counts
 from logpulse.sinks.outputs import error_records, forward_errors
 from logpulse.sinks.peak import update_peak_store
@@ -41,17 +41,20 @@ class Targets:
 
 
 def run_user_lines(user_lines: DataFrame, targets: Targets, batch_id: str,
-                   *, update_peak: bool = True) -> DataFrame:
+                   *, update_peak: bool = True, days: list | None = None) -> DataFrame:
     """Archive user lines raw, validate them, then update archives, counters and peak.
 
-    ``user_lines`` must already be free of redelivered copies. Returns the
-    valid user actions.
+    ``user_lines`` must already be free of redelivered copies. ``days``
+    lists the UTC days of the batch's messages (computed when omitted).
+    Returns the valid user actions.
     """
+    if (targets.raw_archive or targets.structured_archive) and days is None:
+        days = days_of(user_lines)
     if targets.raw_archive:
-        append_new_cells(keyed_lines(user_lines), targets.raw_archive, raw_cells_of)
+        append_new_cells(keyed_lines(user_lines), targets.raw_archive, raw_cells_of, days=days)
     if targets.structured_archive:
         append_new_cells(keyed_valid_lines(user_lines), targets.structured_archive,
-                         structured_cells_of)
+                         structured_cells_of, days=days)
     actions = project_user_actions(user_lines)
     if targets.merchant_counts or targets.brand_counts or (targets.peak and update_peak):
         actions = actions.persist()
@@ -78,7 +81,8 @@ def run_log_batch(messages: DataFrame, targets: Targets, batch_id: str,
             forward_errors(error_records(route_error(lines)),
                            kafka_servers=targets.error_kafka_servers, path=targets.errors)
         user = route_user(lines)
-        actions = run_user_lines(user, targets, batch_id, update_peak=update_peak)
+        actions = run_user_lines(user, targets, batch_id, update_peak=update_peak,
+                                 days=days_of(lines))
         counts = outcome_counts(line_outcomes(lines)).persist()
         counts.count()
         actions.unpersist()

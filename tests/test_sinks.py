@@ -96,3 +96,18 @@ def test_kafka_options_cap_intake_per_partition():
     assert opts["startingOffsets"] == "latest"
     assert opts["maxOffsetsPerTrigger"] == str(5000 * 6)
     assert kafka_sink_options("h:9092")["kafka.acks"] == "all"
+
+
+def test_compaction_keeps_the_counts_and_replay_protection(spark):
+    from logpulse.sinks.counters import compact_counter_store
+    root = scratch()
+    create_counter_store(counters(spark, [("1", 1, 1, 1, None)]), root, "merchant_id")
+    apply_counts(counters(spark, [("1", 1, 0, 0, 0)]), root, "merchant_id", "b1")
+    apply_counts(counters(spark, [("2", 0, 1, 0, 0)]), root, "merchant_id", "b2")
+    before = as_dict(read_counter_store(spark, root, "merchant_id"))
+    assert compact_counter_store(spark, root, "merchant_id") == 0
+    assert as_dict(read_counter_store(spark, root, "merchant_id")) == before
+    assert not apply_counts(counters(spark, [("1", 9, 9, 9, 9)]), root, "merchant_id", "b1")
+    apply_counts(counters(spark, [("1", 0, 0, 1, 0)]), root, "merchant_id", "b3")
+    assert compact_counter_store(spark, root, "merchant_id") == 1
+    assert as_dict(read_counter_store(spark, root, "merchant_id")) == {"1": (2, 1, 2, None), "2": (0, 1, 0, 0)}
