@@ -37,27 +37,39 @@ def check_envelope(schema: T.StructType) -> None:
         raise EnvelopeError("; ".join(problems))
 
 
+# Formats whose files carry their own schema; it is checked against the envelope.
+TYPED_FORMATS = ("parquet", "orc")
+
+
 def read_message_files(spark: SparkSession, path: str, *, fmt: str = "parquet",
                        streaming: bool = False,
                        max_files_per_trigger: int | None = None,
                        file_pattern: str | None = None, spread: bool = True) -> DataFrame:
     """Read message files (one file, a folder or a glob) with the envelope schema.
 
-    The file schema is checked against the envelope before reading, so a
-    type mismatch fails the read instead of producing nulls. Streaming reads
-    take a folder and pick files up in arrival order,
-    ``max_files_per_trigger`` at a time; ``file_pattern`` limits either read
-    to the matching file names of the folder. ``spread=False`` keeps the
-    scan order, for jobs that depend on arrival order.
+    For Parquet and ORC the file schema is checked against the envelope
+    before reading, so a type mismatch fails the read instead of producing
+    nulls; text formats such as JSON are parsed in fail-fast mode, so a row
+    that does not fit the envelope fails the read. Streaming reads take a
+    folder and pick files up in arrival order, ``max_files_per_trigger`` at a
+    time; ``file_pattern`` limits either read to the matching file names.
+    ``spread=False`` keeps the scan order, for jobs that depend on arrival
+    order.
     """
     def reader(base):
-        return base.option("pathGlobFilter", file_pattern) if file_pattern else base
-
-    check_envelope(reader(spark.read.format(fmt)).load(path).schema)
+        base = base.format(fmt)
+        if file_pattern:
+            base = base.option("pathGlobFilter", file_pattern)
+        if fmt not in TYPED_FORMATS:
+            base = base.option("mode", "FAILFAST")
+        return base
+
+    if fmt in TYPED_FORMATS:
+        check_envelope(reader(spark.read).load(path).schema)
     if not streaming:
-        scanned = reader(spark.read.format(fmt)).schema(ENVELOPE).load(path)
+        scanned = reader(spark.read).schema(ENVELOPE).load(path)
         return spread_small_input(scanned) if spread else scanned
-    stream = reader(spark.readStream.format(fmt)).schema(ENVELOPE)
+    stream = reader(spark.readStream).schema(ENVELOPE)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return stream.load(path)

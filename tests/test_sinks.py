@@ -111,3 +111,17 @@ def test_compaction_keeps_the_counts_and_replay_protection(spark):
     apply_counts(counters(spark, [("1", 0, 0, 1, 0)]), root, "merchant_id", "b3")
     assert compact_counter_store(spark, root, "merchant_id") == 1
     assert as_dict(read_counter_store(spark, root, "merchant_id")) == {"1": (2, 1, 2, None), "2": (0, 1, 0, 0)}
+
+
+def test_json_messages_read_with_the_envelope_and_fail_on_bad_rows(spark):
+    root = scratch()
+    os.makedirs(root)
+    with open(os.path.join(root, "good.json"), "w") as f:
+        f.write('{"src_topic":"t","src_partition":1,"src_offset":5,"ts":"2025-11-11T00:00:00Z","value":"ping"}\n')
+    rows = read_message_files(spark, root, fmt="json").collect()
+    assert [(r.src_topic, r.src_partition, r.src_offset, r.value) for r in rows] == [("t", 1, 5, "ping")]
+    # Made-up malformed row for the test: the partition is not a number.
+    with open(os.path.join(root, "bad.json"), "w") as f:
+        f.write('{"src_topic":"t","src_partition":"x","src_offset":6,"ts":"2025-11-11T00:00:00Z","value":"ok"}\n')
+    with pytest.raises(Exception):
+        read_message_files(spark, root, fmt="json").collect()
