@@ -213,3 +213,30 @@ def start_top_merchant_stream(messages: DataFrame, path: str, checkpoint: str, *
         write_batch_once(W.top_merchant_per_window(batch), path, f"{sid}-{batch_id}")
 
     return _start(per_merchant, checkpoint, trigger=trigger, batch_fn=apply)
+
+
+def start_log_job_stream(messages: DataFrame, targets, checkpoint_root: str, *,
+                         stream_id: str | None = None, lateness: str = DEFAULT_LATENESS,
+                         trigger: dict | None = None) -> list[StreamingQuery]:
+    """Run the whole log job on a stream: two queries with separate checkpoints.
+
+    The first drops redelivered messages with deduplication state and runs
+    the per-batch job (archives, error lines, counters) on each micro-batch;
+    the second closes purchase windows under the lateness limit and keeps
+    the stored peak. ``targets`` is a :class:`logpulse.plans.jobs.Targets`.
+    """
+    from logpulse.plans.jobs import run_log_batch
+    from logpulse.sources.messages import distinct_messages
+
+    root = checkpoint_root.rstrip("/")
+    sid = stream_id or stream_id_for(f"{root}/job")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        run_log_batch(batch, targets, f"{sid}-{batch_id}", update_peak=False).unpersist()
+
+    queries = [_start(distinct_messages(messages), f"{root}/job", trigger=trigger, batch_fn=apply)]
+    if targets.peak:
+        queries.append(start_peak_stream(messages, targets.peak, f"{root}/peak",
+                                         size=targets.window_size, lateness=lateness,
+                                         trigger=trigger))
+    return queries
