@@ -148,7 +148,7 @@ def filter_action(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_value_map(spark: SparkSession, folder: str) -> DataFrame:
     """Labels mapped to values for every valid user line."""
-    return L.distinct_lines(R.label_value_map(L.split_lines(raw_messages(spark, folder))))
+    return R.label_value_map(route_user(spark, folder))
 
 
 def with_row_key(spark: SparkSession, folder: str) -> DataFrame:
