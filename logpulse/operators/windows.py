@@ -170,7 +170,10 @@ def peak_updates(counts: DataFrame, initial: int = 0, count: str = "actions") ->
     and a window function partitioned by day finishes the comparison, so no
     task holds more than one day of windows.
     """
-    day = utc_date(F.col("window_start"))
+    # The day key is made non-nullable so the join infers no extra filter on
+    # one side only; both sides then share one exchange and the counts are
+    # computed once.
+    day = F.coalesce(utc_date(F.col("window_start")), F.to_date(F.lit("1970-01-01")))
     windows = counts.select("window_start", "window_end", F.col(count).alias("_n"), day.alias("_day"))
     per_day = windows.groupBy("_day").agg(F.max("_n").alias("_day_max"))
     all_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)

@@ -141,6 +141,11 @@ def project_user_actions(spark: SparkSession, folder: str) -> DataFrame:
     return user_actions_of(raw_messages(spark, folder))
 
 
+def _actions(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
+    """Valid user actions with only the named fields (and the source position)."""
+    return user_actions_of(raw_messages(spark, folder), list(fields))
+
+
 def filter_action(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases among the user actions."""
     return R.filter_action(project_user_actions(spark, folder), "2")
@@ -160,17 +165,17 @@ def with_row_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Action counters per merchant."""
-    return C.merchant_action_counts(project_user_actions(spark, folder))
+    return C.merchant_action_counts(_actions(spark, folder, "merchant_id", "action_type"))
 
 
 def brand_action_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Action counters per brand."""
-    return C.brand_action_counts(project_user_actions(spark, folder))
+    return C.brand_action_counts(_actions(spark, folder, "brand_id", "action_type"))
 
 
 def action_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Valid actions per action code."""
-    return C.action_totals(project_user_actions(spark, folder))
+    return C.action_totals(_actions(spark, folder, "action_type"))
 
 
 def counter_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +186,7 @@ def counter_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     independent paths.
     """
     valid = line_outcomes(spark, folder).where("outcome = 'valid'")
-    actions = project_user_actions(spark, folder).persist()
+    actions = _actions(spark, folder, "merchant_id", "brand_id", "action_type").persist()
     try:
         totals = C.counter_totals(valid, C.merchant_action_counts(actions),
                                   C.brand_action_counts(actions))
@@ -206,7 +211,7 @@ def merge_brand_counts(spark: SparkSession, folder: str) -> DataFrame:
 def _counts_upsert(spark: SparkSession, folder: str, key: str, stored_name: str) -> DataFrame:
     root = new_run_dir(spark, f"{stored_name}-store")
     create_counter_store(table(spark, folder, stored_name), root, key)
-    delta = C.action_counts(project_user_actions(spark, folder), key)
+    delta = C.action_counts(_actions(spark, folder, key, "action_type"), key)
     apply_counts(delta, root, key, TABLE_BATCH_ID)
     return read_counter_store(spark, root, key)
 
@@ -225,12 +230,12 @@ def brand_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def tumbling_action_count(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases per 15-second window."""
-    return W.tumbling_action_count(project_user_actions(spark, folder), 15, "2")
+    return W.tumbling_action_count(_actions(spark, folder, "ts", "action_type"), 15, "2")
 
 
 def sliding_action_count(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases per 15-second window sliding by 5 seconds."""
-    return W.sliding_action_count(project_user_actions(spark, folder), 15, 5, "2")
+    return W.sliding_action_count(_actions(spark, folder, "ts", "action_type"), 15, 5, "2")
 
 
 def window_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,12 +250,12 @@ def peak_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_window_10s(spark: SparkSession, folder: str) -> DataFrame:
     """The 10-second window with the most purchases."""
-    return W.peak_window(W.tumbling_action_count(project_user_actions(spark, folder), 10, "2"))
+    return W.peak_window(W.tumbling_action_count(_actions(spark, folder, "ts", "action_type"), 10, "2"))
 
 
 def peak_window_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The hour with the most purchases."""
-    return W.peak_window(W.tumbling_action_count(project_user_actions(spark, folder), 3600, "2"))
+    return W.peak_window(W.tumbling_action_count(_actions(spark, folder, "ts", "action_type"), 3600, "2"))
 
 
 def sliding_peak_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,7 +265,7 @@ def sliding_peak_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def peak_window_by_action(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest 15-second window of each action code."""
-    return W.peak_window_by_action(project_user_actions(spark, folder), 15)
+    return W.peak_window_by_action(_actions(spark, folder, "ts", "action_type"), 15)
 
 
 def read_peak(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +290,7 @@ def peak_over_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases per merchant per 15-second window."""
-    return W.merchant_window_counts(project_user_actions(spark, folder), 15, "2")
+    return W.merchant_window_counts(_actions(spark, folder, "ts", "merchant_id", "action_type"), 15, "2")
 
 
 def top_merchant_per_window(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from logpulse.schemas import LINE_KEY
+
 from logpulse.operators.archive import keyed_lines, keyed_valid_lines, raw_cells_of, structured_cells_of
 from logpulse.operators.counts import brand_action_counts, merchant_action_counts
 from logpulse.operators.lines import distinct_lines, route_error, route_user, split_lines
@@ -91,6 +93,13 @@ def run_log_batch(messages: DataFrame, targets: Targets, batch_id: str,
         lines.unpersist()
 
 
-def user_actions_of(messages: DataFrame) -> DataFrame:
-    """Valid user actions of a message table, each source line once."""
-    return distinct_lines(project_user_actions(split_lines(messages)))
+def user_actions_of(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Valid user actions of a message table, each source line once.
+
+    ``fields`` narrows the result to the source position and the named
+    columns, so that removing copies shuffles only what the caller uses.
+    """
+    actions = project_user_actions(split_lines(messages))
+    if fields is not None:
+        actions = actions.select(*LINE_KEY, *fields)
+    return distinct_lines(actions)

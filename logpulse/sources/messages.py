@@ -65,7 +65,11 @@ def read_message_files(spark: SparkSession, path: str, *, fmt: str = "parquet",
         return base
 
     if fmt in TYPED_FORMATS:
-        check_envelope(reader(spark.read).load(path).schema)
+        found = reader(spark.read).load(path)
+        check_envelope(found.schema)
+        if not streaming:
+            scanned = found.select(*ENVELOPE.names)
+            return spread_small_input(scanned) if spread else scanned
     if not streaming:
         scanned = reader(spark.read).schema(ENVELOPE).load(path)
         return spread_small_input(scanned) if spread else scanned
