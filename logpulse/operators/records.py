@@ -25,12 +25,7 @@ from logpulse.functions.text import (
     is_ascii_digits,
     java_split_tokens,
 )
-from logpulse.operators.lines import (
-    ROUTE_PREFIXES,
-    UNKNOWN_ROUTE,
-    is_kept_line,
-    route_of,
-)
+from logpulse.operators.lines import ROUTE_PREFIXES, is_kept_line, route_of
 from logpulse.schemas import LINE_KEY, MESSAGE_KEY
 
 USER_TOKENS = 14
@@ -219,12 +214,3 @@ def row_key(ts: Column) -> Column:
 def with_row_key(user_lines: DataFrame) -> DataFrame:
     """Give each user line its stable archive row key."""
     return user_lines.select(*LINE_KEY, row_key(F.col("ts")).alias("row_key"), "line")
-
-
-__all__ = [
-    "ACTION_FIELDS", "INVALID_REASONS", "OUTCOMES", "UNKNOWN_ROUTE", "VALID_USER_LINE",
-    "VALUE_FIELDS", "filter_action", "filter_action_code", "filter_arity",
-    "filter_numeric_fields", "invalid_user_lines", "is_valid_user_line", "label_pairs",
-    "label_value_map", "line_outcomes", "outcome_counts", "project_user_actions",
-    "row_key", "tokenize", "valid_user_lines", "with_row_key", "MESSAGE_KEY",
-]

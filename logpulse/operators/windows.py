@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.text import ACTION_CODES
-from logpulse.functions.time import SECONDS_PER_DAY, seconds, utc_date, utc_label
+from logpulse.functions.time import seconds, utc_date, utc_label
 from logpulse.schemas import PEAK, PEAK_KEY
 
 DEFAULT_SIZE = 15
@@ -234,11 +234,3 @@ def top_merchant_per_window(merchant_counts: DataFrame) -> DataFrame:
     return best.select("window_start", "window_end",
                        F.col("b.merchant_id").alias("merchant_id"),
                        (-F.col("b.neg")).cast("bigint").alias("buys"))
-
-
-__all__ = [
-    "DEFAULT_SIZE", "SECONDS_PER_DAY", "merchant_window_counts", "merge_peak", "peak_over_days",
-    "peak_updates", "peak_window", "peak_window_by_action", "read_peak", "seed_peak",
-    "sliding_action_count", "top_merchant_per_window", "tumbling_action_count",
-    "update_peak_table", "window_column", "window_labels",
-]

@@ -78,21 +78,28 @@ def _start(df: DataFrame, checkpoint: str, *, trigger: dict | None,
     return writer.start()
 
 
-def stream_user_actions(messages: DataFrame) -> DataFrame:
+def stream_user_actions(messages: DataFrame, *, dedupe_lateness: str | None = None) -> DataFrame:
     """Valid user actions of a message stream, each source line once.
 
-    The deduplication state keeps one key per valid line and no expiry, so
-    late rows still count. Dropping copies after parsing keeps non-user
-    lines and payload text out of the state store.
+    By default the deduplication state keeps one key per valid line with no
+    expiry. ``dedupe_lateness`` bounds that state with a watermark: late
+    rows still count, but copies further apart in message time than the
+    limit are no longer recognised. Dropping copies after parsing keeps
+    non-user lines and payload text out of the state store.
     """
-    return L.distinct_lines(R.project_user_actions(L.split_lines(messages)))
+    actions = R.project_user_actions(L.split_lines(messages))
+    if dedupe_lateness:
+        return actions.withWatermark("ts", dedupe_lateness).dropDuplicatesWithinWatermark(LINE_KEY)
+    return L.distinct_lines(actions)
 
 
 def start_counter_stream(messages: DataFrame, store: str, key: str, checkpoint: str, *,
-                         stream_id: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                         stream_id: str | None = None, trigger: dict | None = None,
+                         dedupe_lateness: str | None = None) -> StreamingQuery:
     """Keep the counter store at ``store`` (merchant_id or brand_id) current."""
     sid = stream_id or stream_id_for(checkpoint)
-    actions = stream_user_actions(messages).select(*LINE_KEY, key, "action_type")
+    actions = (stream_user_actions(messages, dedupe_lateness=dedupe_lateness)
+               .select(*LINE_KEY, key, "action_type"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_counts(C.action_counts(batch, key), store, key, f"{sid}-{batch_id}")
@@ -217,13 +224,16 @@ def start_top_merchant_stream(messages: DataFrame, path: str, checkpoint: str, *
 
 def start_log_job_stream(messages: DataFrame, targets, checkpoint_root: str, *,
                          stream_id: str | None = None, lateness: str = DEFAULT_LATENESS,
+                         dedupe_lateness: str | None = None,
                          trigger: dict | None = None) -> list[StreamingQuery]:
     """Run the whole log job on a stream: two queries with separate checkpoints.
 
     The first drops redelivered messages with deduplication state and runs
     the per-batch job (archives, error lines, counters) on each micro-batch;
     the second closes purchase windows under the lateness limit and keeps
-    the stored peak. ``targets`` is a :class:`logpulse.plans.jobs.Targets`.
+    the stored peak. ``targets`` is a :class:`logpulse.plans.jobs.Targets`;
+    ``dedupe_lateness`` bounds the deduplication state as in
+    :func:`stream_user_actions`.
     """
     from logpulse.plans.jobs import run_log_batch
     from logpulse.sources.messages import distinct_messages
@@ -234,7 +244,8 @@ def start_log_job_stream(messages: DataFrame, targets, checkpoint_root: str, *,
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_log_batch(batch, targets, f"{sid}-{batch_id}", update_peak=False).unpersist()
 
-    queries = [_start(distinct_messages(messages), f"{root}/job", trigger=trigger, batch_fn=apply)]
+    queries = [_start(distinct_messages(messages, lateness=dedupe_lateness), f"{root}/job",
+                      trigger=trigger, batch_fn=apply)]
     if targets.peak:
         queries.append(start_peak_stream(messages, targets.peak, f"{root}/peak",
                                          size=targets.window_size, lateness=lateness,
