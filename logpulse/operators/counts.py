@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions.text import ACTION_NAMES
+from logpulse.functions.time import utc_date
 from logpulse.schemas import COUNTER_COLUMNS
 
 
@@ -43,6 +44,14 @@ def action_totals(actions: DataFrame) -> DataFrame:
             .select("action_type", names[F.col("action_type")].alias("action_name"), "actions"))
 
 
+def daily_action_totals(actions: DataFrame) -> DataFrame:
+    """Valid actions per UTC day of the message time and action code, with the counter name."""
+    names = F.create_map(*[F.lit(x) for kv in ACTION_NAMES.items() for x in kv])
+    return (actions.groupBy(utc_date(F.col("ts")).alias("day"), "action_type")
+            .agg(F.count(F.lit(1)).alias("actions"))
+            .select("day", "action_type", names[F.col("action_type")].alias("action_name"), "actions"))
+
+
 def merge_counts(stored: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Stored counters plus new counts, per key.
 

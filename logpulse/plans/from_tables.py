@@ -178,6 +178,11 @@ def action_totals(spark: SparkSession, folder: str) -> DataFrame:
     return C.action_totals(_actions(spark, folder, "action_type"))
 
 
+def daily_action_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid actions per UTC day and action code."""
+    return C.daily_action_totals(_actions(spark, folder, "ts", "action_type"))
+
+
 def counter_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines against the merchant and brand counter totals; fails when they differ.
 
