@@ -81,7 +81,8 @@ def run_log_batch(messages: DataFrame, targets: Targets, batch_id: str,
     try:
         if targets.errors or targets.error_kafka_servers:
             forward_errors(error_records(route_error(lines)),
-                           kafka_servers=targets.error_kafka_servers, path=targets.errors)
+                           kafka_servers=targets.error_kafka_servers, path=targets.errors,
+                           batch_id=batch_id)
         user = route_user(lines)
         actions = run_user_lines(user, targets, batch_id, update_peak=update_peak,
                                  days=days_of(lines))

@@ -9,6 +9,7 @@ from logpulse.plans.streams import message_stream, run_until_caught_up
 from logpulse.session import new_run_dir
 from logpulse.sinks.cells import create_cell_store, read_cell_store
 from logpulse.sinks.counters import create_counter_store, read_counter_store
+from logpulse.sinks.outputs import read_forwarded_errors
 from logpulse.sinks.peak import create_peak_store, read_peak_store
 from logpulse.streaming.queries import start_log_job_stream
 
@@ -30,7 +31,7 @@ def stores(spark, t):
             rows_of_spark(read_cell_store(spark, t.structured_archive)),
             rows_of_spark(read_counter_store(spark, t.merchant_counts, "merchant_id")),
             rows_of_spark(read_counter_store(spark, t.brand_counts, "brand_id")),
-            rows_of_spark(spark.read.parquet(t.errors)))
+            rows_of_spark(read_forwarded_errors(spark, t.errors)))
 
 
 def test_stream_and_batch_runs_agree(spark):
@@ -47,8 +48,8 @@ def test_stream_and_batch_runs_agree(spark):
     peak = {r.my_key: tuple(r) for r in read_peak_store(spark, stream_targets.peak).collect()}
     batch_peak = {r.my_key: tuple(r) for r in read_peak_store(spark, batch_targets.peak).collect()}
     assert peak["mom_most_tran"][1] <= batch_peak["mom_most_tran"][1]
-    # Re-running the batch job on the same input changes no table; the error
-    # topic is at least once, so it may receive the lines again.
-    before = stores(spark, batch_targets)[:4]
+    # Re-running the batch job on the same input changes no output.
+    before = stores(spark, batch_targets)
     run_log_batch(jobs.raw_messages(spark, folder), batch_targets, "all")
-    assert stores(spark, batch_targets)[:4] == before
+    assert stores(spark, batch_targets) == before
+    assert stores(spark, batch_targets)[4] == rows_of_spark(jobs.error_forward_job(spark, folder))
