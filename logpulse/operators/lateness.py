@@ -22,6 +22,7 @@ from logpulse.functions.time import seconds
 from logpulse.operators.lines import split_lines
 from logpulse.operators.records import filter_action, project_user_actions
 from logpulse.schemas import LINE_KEY
+from logpulse.sources.messages import spread_small_input
 
 # monotonically_increasing_id keeps the split number above this many bits.
 _ROW_BITS = 33
@@ -55,7 +56,9 @@ def late_rows(messages: DataFrame, *, size: int = 15, lateness: str | int = "1 m
     not a late row, so each line is judged at its first arrival.
     """
     size_s = seconds(size)
-    arrived = with_arrival_watermark(messages, seconds(lateness))
+    # Order matters only until each message carries its watermark; after
+    # that the parsing can spread over every core.
+    arrived = spread_small_input(with_arrival_watermark(messages, seconds(lateness)))
     lines = split_lines(arrived, keep=["arrival", "watermark"])
     actions = filter_action(project_user_actions(lines, keep=["arrival", "watermark"]), action)
     first = actions.groupBy(*LINE_KEY).agg(F.min(F.struct("arrival", "watermark", "ts")).alias("f"))
