@@ -84,13 +84,14 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
     A large table already arrives in many splits and is returned as is; a
     table of one or two row groups would otherwise keep every core but one
-    idle through the per-line work. The spread hashes the source position,
-    so copies of a message land in one partition and removing them later
-    needs no further exchange.
+    idle through the per-line work. The spread is round-robin, not by
+    message key: a message redelivered very many times must not put all its
+    copies in one task. Removing copies later starts with a map-side partial
+    aggregate, which collapses them inside every task first.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *MESSAGE_KEY)
+        return df.repartition(cores)
     return df
 
 

@@ -141,3 +141,13 @@ def test_routes_select_exact_prefixes(spark, route, prefix):
     selected = L.select_route(lines, route).collect()
     assert selected and all(r.line.startswith(prefix) for r in selected)
     assert "route" not in L.select_route(L.tag_route(lines), route).columns
+
+
+def test_a_message_redelivered_many_times_counts_once(spark):
+    from logpulse.operators.counts import merchant_action_counts
+    from logpulse.plans.jobs import user_actions_of
+    hot = [("t", 0, 1, T0, "用户ID:1,i:2,c:3,m:4001,b:88,x:1111,a:2")] * 500
+    other = [("t", 0, 2 + i, T0, "用户ID:1,i:2,c:3,m:7,b:5,x:1111,a:0") for i in range(20)]
+    df = spark.createDataFrame(hot + other, ENVELOPE).repartition(8)
+    got = {r.merchant_id: (r.click, r.buy) for r in merchant_action_counts(user_actions_of(df)).collect()}
+    assert got == {"4001": (0, 1), "7": (20, 0)}
