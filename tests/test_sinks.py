@@ -125,3 +125,17 @@ def test_json_messages_read_with_the_envelope_and_fail_on_bad_rows(spark):
         f.write('{"src_topic":"t","src_partition":"x","src_offset":6,"ts":"2025-11-11T00:00:00Z","value":"ok"}\n')
     with pytest.raises(Exception):
         read_message_files(spark, root, fmt="json").collect()
+
+
+def test_kafka_records_map_to_the_envelope(spark):
+    from logpulse.schemas import ENVELOPE
+    from logpulse.sources.messages import check_envelope, from_kafka_records
+    # Rows shaped like Spark's Kafka source output, made up for the test.
+    kafka_rows = spark.createDataFrame(
+        [(b"k", bytearray("用户ID:1,i:2".encode("utf-8")), "shop-logs", 3, 42, dt.datetime(2025, 11, 11), 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    messages = from_kafka_records(kafka_rows)
+    check_envelope(messages.schema)
+    assert messages.columns == ENVELOPE.names
+    row = messages.first()
+    assert (row.src_topic, row.src_partition, row.src_offset, row.value) == ("shop-logs", 3, 42, "用户ID:1,i:2")
