@@ -1,4 +1,4 @@
-"""Reference SQL for the named jobs, as DuckDB statements over the same tables.
+"""Expected-result SQL for the named jobs, as DuckDB statements over the same tables.
 
 Each ``sql/<name>.sql`` file states what the job of that name returns,
 written independently of the Spark code, for tests that compare the two.
@@ -14,13 +14,13 @@ SQL_DIR = Path(__file__).with_name("sql")
 SHARED_STEPS = "message_lines"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The complete statement for one job."""
     shared = (SQL_DIR / f"{SHARED_STEPS}.sql").read_text()
     body = (SQL_DIR / f"{name}.sql").read_text()
     return f"{shared}\n{body}"
 
 
-def reference_sql_names() -> list[str]:
-    """Names of all jobs with reference SQL."""
+def expected_sql_names() -> list[str]:
+    """Names of all jobs with expected-result SQL."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED_STEPS)

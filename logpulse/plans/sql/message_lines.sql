@@ -1,4 +1,4 @@
--- Shared steps of the reference SQL (DuckDB), written independently of the
+-- Shared steps of the expected-result SQL (DuckDB), written independently of the
 -- Spark code: distinct messages, their lines, each line's outcome, and the
 -- valid user actions. Every query file continues this WITH list.
 WITH msgs AS (
