@@ -2,8 +2,9 @@
 
 ``run_log_batch`` is what each micro-batch of the streaming job runs and
 what a batch run over a whole table runs once. Its outputs are safe to
-replay: archives append only absent cells, counters apply a batch id at
-most once, and the peak is written only when beaten.
+replay: archives append only absent cells, counters and error files apply a
+batch id at most once, and the peak is written only when beaten. A Kafka
+error topic is at least once.
 
 The deduplicated lines of the batch are persisted once and read by every
 output, instead of re-reading and re-splitting the source for each.
