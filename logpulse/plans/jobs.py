@@ -24,7 +24,7 @@ from logpulse.operators.lines import distinct_lines, route_error, route_user, sp
 from logpulse.operators.records import line_outcomes, outcome_counts, project_user_actions
 from logpulse.operators.windows import peak_window, tumbling_action_count
 from logpulse.sinks.cells import append_new_cells, days_of
-from logpulse.sinks.counters import apply_counts
+from logpulse.sinks.counters import apply_counts, compact_if_due
 from logpulse.sinks.outputs import error_records, forward_errors
 from logpulse.sinks.peak import update_peak_store
 
@@ -41,6 +41,9 @@ class Targets:
     errors: str | None = None
     error_kafka_servers: str | None = None
     window_size: int = 15
+    # Compact a counter store once this many applied batches sit outside
+    # its newest snapshot; None leaves compaction to the caller.
+    compact_counters_every: int | None = None
 
 
 def run_user_lines(user_lines: DataFrame, targets: Targets, batch_id: str,
@@ -61,10 +64,12 @@ def run_user_lines(user_lines: DataFrame, targets: Targets, batch_id: str,
     actions = project_user_actions(user_lines)
     if targets.merchant_counts or targets.brand_counts or (targets.peak and update_peak):
         actions = actions.persist()
-    if targets.merchant_counts:
-        apply_counts(merchant_action_counts(actions), targets.merchant_counts, "merchant_id", batch_id)
-    if targets.brand_counts:
-        apply_counts(brand_action_counts(actions), targets.brand_counts, "brand_id", batch_id)
+    for root, key, delta in ((targets.merchant_counts, "merchant_id", merchant_action_counts),
+                             (targets.brand_counts, "brand_id", brand_action_counts)):
+        if root:
+            apply_counts(delta(actions), root, key, batch_id)
+            if targets.compact_counters_every:
+                compact_if_due(actions.sparkSession, root, key, targets.compact_counters_every)
     if targets.peak and update_peak:
         update_peak_store(targets.peak, peak_window(tumbling_action_count(actions, targets.window_size)))
     return actions

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+from pyspark.sql import functions as F
+
 from compare import data_dir, rows_of_spark
 from logpulse.plans import from_tables as jobs
 from logpulse.plans.jobs import Targets, run_log_batch
@@ -53,3 +57,19 @@ def test_stream_and_batch_runs_agree(spark):
     run_log_batch(jobs.raw_messages(spark, folder), batch_targets, "all")
     assert stores(spark, batch_targets) == before
     assert stores(spark, batch_targets)[4] == rows_of_spark(jobs.error_forward_job(spark, folder))
+
+
+
+def test_batches_with_compaction_keep_the_counters(spark):
+    folder = data_dir("odd")
+    whole = fresh_targets(spark, folder)
+    run_log_batch(jobs.raw_messages(spark, folder), whole, "all")
+    pieces = replace(fresh_targets(spark, folder), compact_counters_every=2)
+    messages = jobs.raw_messages(spark, folder)
+    # Copies of a message share its source position, so each piece keeps them together.
+    piece = F.pmod(F.hash("src_topic", "src_partition", "src_offset"), F.lit(3))
+    for n in range(3):
+        run_log_batch(messages.where(piece == n), pieces, f"piece-{n}")
+    assert stores(spark, pieces)[2:4] == stores(spark, whole)[2:4]
+    for root in (pieces.merchant_counts, pieces.brand_counts):
+        assert spark.read.parquet(f"{root}/snapshots/manifests").count() >= 1

@@ -139,3 +139,20 @@ def test_kafka_records_map_to_the_envelope(spark):
     assert messages.columns == ENVELOPE.names
     row = messages.first()
     assert (row.src_topic, row.src_partition, row.src_offset, row.value) == ("shop-logs", 3, 42, "用户ID:1,i:2")
+
+
+def test_compaction_runs_once_enough_batches_are_pending(spark):
+    from logpulse.sinks.counters import compact_if_due, pending_batches
+    root = scratch()
+    create_counter_store(None, root, "merchant_id")
+    apply_counts(counters(spark, [("1", 1, 0, 0, 0)]), root, "merchant_id", "b1")
+    assert compact_if_due(spark, root, "merchant_id", 2) is None
+    apply_counts(counters(spark, [("1", 0, 1, 0, 0)]), root, "merchant_id", "b2")
+    assert compact_if_due(spark, root, "merchant_id", 2) == 0
+    assert pending_batches(spark, root, "merchant_id") == 0
+    apply_counts(counters(spark, [("2", 0, 0, 1, 0)]), root, "merchant_id", "b3")
+    assert pending_batches(spark, root, "merchant_id") == 1
+    assert compact_if_due(spark, root, "merchant_id", 2) is None
+    assert as_dict(read_counter_store(spark, root, "merchant_id")) == {"1": (1, 1, 0, 0), "2": (0, 0, 1, 0)}
+    with pytest.raises(ValueError):
+        compact_if_due(spark, root, "merchant_id", 0)
