@@ -10,11 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logpulse.llm import bpe, exact, mixing, simhash
-from logpulse.llm.queries import rank_file
+from logpulse.llm import bpe, exact, mixing, quality, simhash
+from logpulse.llm.queries import line_model, rank_file
 from logpulse.session import new_run_dir
 
 
+def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality rules keep."""
+    return quality.keep_good_documents(docs, line_model(spark, folder))
+
+
 def exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
     return exact.drop_exact_duplicates(docs)
@@ -36,6 +41,7 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality_rules", quality_rules),
     ("exact_duplicates", exact_duplicates),
     ("near_duplicates", near_duplicates),
     ("source_mix", source_mix),

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +41,24 @@ def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     text is sorted.
     """
     return docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, size: int) -> Iterator[list[np.ndarray]]:
+    """The columns of ordered batches, joined to runs of size rows or more that split no group.
+
+    Rows of a group are equal in the first `keys` columns.
+    """
+    held: list[list[np.ndarray]] = []
+    rows = 0
+    for batch in batches:
+        held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+        rows += batch.num_rows
+        if rows < size:
+            continue
+        columns = [np.concatenate(x) for x in zip(*held)]
+        cut = int(np.argmax(np.logical_and.reduce([c == c[-1] for c in columns[:keys]])))
+        if cut:
+            yield [c[:cut] for c in columns]
+        held, rows = [[c[cut:] for c in columns]], rows - cut
+    if rows:
+        yield [np.concatenate(x) for x in zip(*held)]

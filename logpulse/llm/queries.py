@@ -4,9 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logpulse.llm import bpe, exact, mixing, simhash
+from logpulse.llm import bpe, exact, mixing, quality, repeats, secrets, simhash, toxicity, urls
+from logpulse.llm.chain import LineChain
+
+#: Listed hosts, with the start of a path, and what happens to pages under them.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +47,50 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and round-trip digests of all documents."""
     return bpe.token_digests(_table(spark, folder, "documents"), rank_file())
+
+
+def held_out() -> Column:
+    """Whether a document's label is kept for tests: the case for one id in five, by checksum."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def line_model(spark: SparkSession, folder: str) -> LineChain:
+    """The model of good lines, learnt from the quality labels that aren't held out."""
+    labels = _table(spark, folder, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("good"))
+    return quality.learn_lines(_table(spark, folder, "documents"), labels)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and verdicts of the quality rules for all documents."""
+    return quality.quality_rules(_table(spark, folder, "documents"), line_model(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents, marked where their label was held out."""
+    scores = quality.quality_scores(_table(spark, folder, "documents"), line_model(spark, folder), threshold=0.3)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of all documents, marked where their label was held out."""
+    labels = _table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
+    scores = toxicity.toxicity_scores(_table(spark, folder, "documents"), labels, threshold=0.5)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials and their look-alikes in all documents."""
+    return secrets.scan_secrets(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by its address; names are split by the words of all page titles."""
+    pages = _table(spark, folder, "pages")
+    title = F.regexp_extract(F.coalesce("html", F.lit("")), r"(?is)<title>(.*?)</title>", 1)
+    return urls.judge_urls(pages, URL_RULES, urls.word_frequencies(title, pages))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left once passages of 100 repeated bytes are cut out."""
+    left = repeats.without_repeats(_table(spark, folder, "documents"), width=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import only_ids, saved, whole_text
+from logpulse.llm.common import only_ids, saved, whole_groups, whole_text
 from logpulse.llm.components import connected_roots
 
 #: Fingerprints searched together in a task, unless one node alone has more.
@@ -121,28 +121,11 @@ def close_groups(node: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndar
 
 def _links(max_bits: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(rows: list[np.ndarray]) -> pa.RecordBatch:
-            mask, pattern, prints, ids = rows
+        for mask, pattern, prints, ids in whole_groups(batches, 2, BATCH):
             new = np.concatenate(([False], (mask[1:] != mask[:-1]) | (pattern[1:] != pattern[:-1])))
             root = close_groups(np.cumsum(new), prints.view(np.uint64), max_bits)
             linked = root != np.arange(len(root))
-            return pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
-
-        held: list[list[np.ndarray]] = []
-        size = 0
-        for batch in batches:
-            held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-            size += batch.num_rows
-            if size < BATCH:
-                continue
-            rows = [np.concatenate(x) for x in zip(*held)]
-            last = (rows[0] == rows[0][-1]) & (rows[1] == rows[1][-1])
-            cut = int(np.argmax(last))  # the last node may go on in the next batch
-            if cut:
-                yield found([x[:cut] for x in rows])
-            held, size = [[x[cut:] for x in rows]], len(last) - cut
-        if size:
-            yield found([np.concatenate(x) for x in zip(*held)])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
 
     return search
 
