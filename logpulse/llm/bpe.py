@@ -70,7 +70,7 @@ def text_encoder(model: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[str],
         if len(known) > REMEMBERED:
             known.clear()
         cuts = split(text)
-        if new := list({*cuts} - known.keys()):
+        if new := [x for x in {*cuts} if x not in known]:
             rows = pieces.encode([x.encode().decode("latin-1").translate(letters) for x in new], num_threads=1)
             known.update(zip(new, [np.array(x, np.int32).tobytes() for x in rows]))
         return np.frombuffer(b"".join([known[x] for x in cuts]), np.int32) - 1
@@ -97,8 +97,7 @@ def decoded(ids: Column, pieces: list[bytes]) -> Column:
 
     @F.arrow_udf("binary")
     def data(rows: pa.Array) -> pa.Array:
-        table = pa.array(pieces, pa.binary())
-        return pa.array([b"".join(table.take(row.values).to_pylist()) if row.is_valid else None for row in rows], pa.binary())
+        return pa.array([None if row is None else b"".join([pieces[i] for i in row]) for row in rows.to_pylist()], pa.binary())
 
     return data(ids)
 
