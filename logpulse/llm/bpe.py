@@ -28,7 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Bytes stand for the letters from here on, none of which is white space.
 FIRST_LETTER = 0x100
 #: Different cuts whose ids a task remembers at once.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+#: Texts encoded in one call of the library, whose calls are costly.
+TEXTS = 500
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -59,21 +61,21 @@ def sentencepiece_model(pieces: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
-def text_encoder(model: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids."""
+def text_encoder(model: bytes, pattern: str = SPLIT_PATTERN) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function from texts to their ids."""
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
     split = regex.compile(pattern).findall
     letters = {b: FIRST_LETTER + b for b in range(256)}
     known: dict[str, bytes] = {}
 
-    def encode(text: str) -> np.ndarray:
+    def encode(texts: list[str]) -> list[np.ndarray]:
         if len(known) > REMEMBERED:
             known.clear()
-        cuts = split(text)
-        if new := [x for x in {*cuts} if x not in known]:
+        cuts = [split(x) for x in texts]
+        if new := [x for x in {x for row in cuts for x in row} if x not in known]:
             rows = pieces.encode([x.encode().decode("latin-1").translate(letters) for x in new], num_threads=1)
             known.update(zip(new, [np.array(x, np.int32).tobytes() for x in rows]))
-        return np.frombuffer(b"".join([known[x] for x in cuts]), np.int32) - 1
+        return [np.frombuffer(b"".join([known[x] for x in row]), np.int32) - 1 for row in cuts]
 
     return encode
 
@@ -85,7 +87,7 @@ def encoded(text: Column, model: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = text_encoder(model, pattern)
         for texts in batches:
-            rows = [encode(x) for x in texts.to_pylist()]
+            rows = [ids for at in range(0, len(texts), TEXTS) for ids in encode(texts.slice(at, TEXTS).to_pylist())]
             ends = np.cumsum([0, *map(len, rows)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
 
@@ -97,7 +99,8 @@ def decoded(ids: Column, pieces: list[bytes]) -> Column:
 
     @F.arrow_udf("binary")
     def data(rows: pa.Array) -> pa.Array:
-        return pa.array([None if row is None else b"".join([pieces[i] for i in row]) for row in rows.to_pylist()], pa.binary())
+        values = (row.values.to_numpy().tolist() for row in rows)
+        return pa.array([b"".join([pieces[i] for i in row]) for row in values], pa.binary())
 
     return data(ids)
 

@@ -28,8 +28,7 @@ def test_ids_and_round_trip(spark):
 def test_a_small_vocabulary_joins_the_lowest_rank_first(tmp_path):
     pieces = [bytes([b]) for b in range(256)] + [b"bc", b"ab"]
     encode = text_encoder(sentencepiece_model(pieces), ".+")
-    assert encode("abc").tolist() == [97, 256]
-    assert encode("abab").tolist() == [257, 257]
+    assert [ids.tolist() for ids in encode(["abc", "", "abab"])] == [[97, 256], [], [257, 257]]
 
 
 def test_gaps_in_the_ranks_are_refused(tmp_path):
