@@ -28,9 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Bytes stand for the letters from here on, none of which is white space.
 FIRST_LETTER = 0x100
 #: Different cuts whose ids a task remembers at once.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Texts encoded in one call of the library, whose calls are costly.
-TEXTS = 500
+TEXTS = 250
 
 
 def read_ranks(path: str) -> list[bytes]:
