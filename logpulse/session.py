@@ -2,8 +2,9 @@
 
 Jobs that write tables or cut lineage need a folder every executor can
 reach. On a cluster that is the folder named by ``spark.checkpoint.dir``;
-the library reads it from the session and only picks a folder of its own
-when none is configured, as in local runs and tests.
+the library reads it from the session. Only a local session without one gets
+a folder of its own; on a cluster that is an error, since each machine would
+write to its own disk.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 
     Uses the session's checkpoint directory (``spark.checkpoint.dir`` or one
-    set with ``setCheckpointDir``). When neither is set, a fresh local folder
-    is created and registered as the checkpoint directory.
+    set with ``setCheckpointDir``). When neither is set, a local session gets a
+    fresh folder as its checkpoint directory, and any other session an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -27,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="logpulse-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -97,7 +97,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
 
 def kafka_options(bootstrap_servers: str, topics: list[str], *,
                   starting_offsets: str = "latest",
-                  partitions: int | None = None,
+                  partitions: int = 1,
                   trigger_seconds: float = 1.0,
                   rate_per_partition: int = DEFAULT_RATE_PER_PARTITION,
                   extra: dict[str, str] | None = None) -> dict[str, str]:
@@ -105,7 +105,8 @@ def kafka_options(bootstrap_servers: str, topics: list[str], *,
 
     With no committed progress the query starts at the newest records.
     Spark caps intake per trigger, over all partitions, so the per-partition
-    rate is multiplied by the partition count and the trigger interval.
+    rate is multiplied by the partition count and the trigger interval; give
+    both as they are, or the cap is that of one partition and one second.
     """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
@@ -113,9 +114,7 @@ def kafka_options(bootstrap_servers: str, topics: list[str], *,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
     }
-    if partitions:
-        options["maxOffsetsPerTrigger"] = str(
-            max(1, int(rate_per_partition * partitions * trigger_seconds)))
+    options["maxOffsetsPerTrigger"] = str(max(1, int(rate_per_partition * partitions * trigger_seconds)))
     options.update(extra or {})
     return options
 

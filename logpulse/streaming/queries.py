@@ -13,13 +13,13 @@ own saved progress:
   inside ``foreachBatch`` over the windows that closed in that batch.
 
 Batch ids restart at 0 with a new checkpoint, so the store keys of a
-query combine a stream id, derived from the checkpoint path unless given,
-with the micro-batch id.
+query combine a stream id with the micro-batch id. Unless given, the stream
+id is the query's own id, which Spark keeps in the checkpoint: it survives a
+restart and is new with a new checkpoint, also at an old path.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -42,9 +42,10 @@ from logpulse.sinks.peak import update_peak_store
 DEFAULT_LATENESS = "1 minute"
 
 
-def stream_id_for(checkpoint: str) -> str:
-    """A stable id for the query that owns ``checkpoint``."""
-    return hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
+def batch_key(batch: DataFrame, batch_id: int, stream_id: str | None) -> str:
+    """The store key of a micro-batch, from inside its ``foreachBatch`` handler."""
+    own = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream_id or own}-{batch_id}"
 
 
 def materialized(batch_fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -78,33 +79,25 @@ def _start(df: DataFrame, checkpoint: str, *, trigger: dict | None,
     return writer.start()
 
 
-def stream_user_actions(messages: DataFrame, *, dedupe_lateness: str | None = None) -> DataFrame:
-    """Valid user actions of a message stream, each source line once.
+def stream_user_actions(messages: DataFrame) -> DataFrame:
+    """Valid user actions of a message stream, each source line once, however late.
 
-    By default the deduplication state keeps one key per valid line with no
-    expiry. ``dedupe_lateness`` bounds that state with a watermark: late
-    rows still count, but copies further apart in message time than the
-    limit are no longer recognised. Dropping copies after parsing keeps
-    non-user lines and payload text out of the state store.
+    The deduplication state keeps one key per valid line with no expiry, so
+    no row is dropped for its age. Dropping copies after parsing keeps non-user
+    lines and payload text out of the state store.
     """
-    actions = R.project_user_actions(L.split_lines(messages))
-    if dedupe_lateness:
-        return actions.withWatermark("ts", dedupe_lateness).dropDuplicatesWithinWatermark(LINE_KEY)
-    return L.distinct_lines(actions)
+    return L.distinct_lines(R.project_user_actions(L.split_lines(messages)))
 
 
 def start_counter_stream(messages: DataFrame, store: str, key: str, checkpoint: str, *,
-                         stream_id: str | None = None, trigger: dict | None = None,
-                         dedupe_lateness: str | None = None) -> StreamingQuery:
+                         stream_id: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Keep the counter store at ``store`` (merchant_id or brand_id) current."""
-    sid = stream_id or stream_id_for(checkpoint)
-    actions = (stream_user_actions(messages, dedupe_lateness=dedupe_lateness)
-               .select(*LINE_KEY, key, "action_type"))
+    actions = stream_user_actions(messages).select(*LINE_KEY, key, "action_type")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_counts(C.action_counts(batch, key), store, key, f"{sid}-{batch_id}")
+        apply_counts(C.action_counts(batch, key), store, key, batch_key(batch, batch_id, stream_id))
 
-    return _start(actions, checkpoint, trigger=trigger, batch_fn=apply, name=f"{key}-counts-{sid}")
+    return _start(actions, checkpoint, trigger=trigger, batch_fn=apply)
 
 
 def start_raw_archive_stream(messages: DataFrame, archive: str, checkpoint: str, *,
@@ -149,8 +142,9 @@ def closed_purchase_windows(messages: DataFrame, *, size: int = W.DEFAULT_SIZE,
                             by_merchant: bool = False, arrival_time: bool = False) -> DataFrame:
     """Windowed counts of one action code, emitted once per window when it closes.
 
-    Rows whose window has closed when they arrive are dropped, as are
-    copies of a line within the lateness limit. With ``arrival_time`` the
+    Rows whose window has closed when they arrive are dropped; a late row of an
+    open window still counts. Copies of a line count once: their keys are kept
+    for as long as their window is open. With ``arrival_time`` the
     windows follow the time each micro-batch is processed instead of the
     message time, and close as soon as the clock passes them.
     """
@@ -159,10 +153,13 @@ def closed_purchase_windows(messages: DataFrame, *, size: int = W.DEFAULT_SIZE,
         actions = (L.distinct_lines(actions).withColumn("ts", F.current_timestamp())
                    .withWatermark("ts", "0 seconds"))
     else:
-        actions = actions.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(LINE_KEY)
+        actions = actions.withWatermark("ts", lateness)
+    actions = actions.withColumn("window", W.window_column(F.col("ts"), size))
+    if not arrival_time:
+        actions = actions.dropDuplicates([*LINE_KEY, "window"])
     keys = ["merchant_id"] if by_merchant else []
     name = "buys" if by_merchant else "actions"
-    counted = actions.groupBy(W.window_column(F.col("ts"), size).alias("window"), *keys).agg(
+    counted = actions.groupBy("window", *keys).agg(
         F.count(F.lit(1)).alias(name))
     return counted.select(F.col("window.start").alias("window_start"),
                           F.col("window.end").alias("window_end"), *keys, name)
@@ -213,38 +210,33 @@ def start_top_merchant_stream(messages: DataFrame, path: str, checkpoint: str, *
     All merchants of a window close together, so each batch ranks complete
     windows; each batch is written once under its batch id.
     """
-    sid = stream_id or stream_id_for(checkpoint)
     per_merchant = closed_purchase_windows(messages, size=size, lateness=lateness, by_merchant=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(W.top_merchant_per_window(batch), path, f"{sid}-{batch_id}")
+        write_batch_once(W.top_merchant_per_window(batch), path, batch_key(batch, batch_id, stream_id))
 
     return _start(per_merchant, checkpoint, trigger=trigger, batch_fn=apply)
 
 
 def start_log_job_stream(messages: DataFrame, targets, checkpoint_root: str, *,
                          stream_id: str | None = None, lateness: str = DEFAULT_LATENESS,
-                         dedupe_lateness: str | None = None,
                          trigger: dict | None = None) -> list[StreamingQuery]:
     """Run the whole log job on a stream: two queries with separate checkpoints.
 
     The first drops redelivered messages with deduplication state and runs
     the per-batch job (archives, error lines, counters) on each micro-batch;
     the second closes purchase windows under the lateness limit and keeps
-    the stored peak. ``targets`` is a :class:`logpulse.plans.jobs.Targets`;
-    ``dedupe_lateness`` bounds the deduplication state as in
-    :func:`stream_user_actions`.
+    the stored peak. ``targets`` is a :class:`logpulse.plans.jobs.Targets`.
     """
     from logpulse.plans.jobs import run_log_batch
     from logpulse.sources.messages import distinct_messages
 
     root = checkpoint_root.rstrip("/")
-    sid = stream_id or stream_id_for(f"{root}/job")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run_log_batch(batch, targets, f"{sid}-{batch_id}", update_peak=False).unpersist()
+        run_log_batch(batch, targets, batch_key(batch, batch_id, stream_id), update_peak=False).unpersist()
 
-    queries = [_start(distinct_messages(messages, lateness=dedupe_lateness), f"{root}/job",
+    queries = [_start(distinct_messages(messages), f"{root}/job",
                       trigger=trigger, batch_fn=apply)]
     if targets.peak:
         queries.append(start_peak_stream(messages, targets.peak, f"{root}/peak",

@@ -9,7 +9,7 @@ import tempfile
 from logpulse.operators import counts as C
 from logpulse.schemas import CELL, PEAK, counter_schema
 from logpulse.sinks.cells import append_new_cells, create_cell_store, read_cell_store
-from logpulse.sinks.counters import apply_counts, create_counter_store, read_counter_store
+from logpulse.sinks.counters import apply_counts, compact_counter_store, create_counter_store, read_counter_store
 from logpulse.sinks.outputs import kafka_sink_options
 from logpulse.sinks.peak import create_peak_store, read_peak_store, update_peak_store
 from logpulse.sources.messages import EnvelopeError, kafka_options, read_message_files
@@ -156,3 +156,22 @@ def test_compaction_runs_once_enough_batches_are_pending(spark):
     assert as_dict(read_counter_store(spark, root, "merchant_id")) == {"1": (1, 1, 0, 0), "2": (0, 0, 1, 0)}
     with pytest.raises(ValueError):
         compact_if_due(spark, root, "merchant_id", 0)
+
+
+def test_snapshots_survive_clocks_second_attempts_and_crashes(spark, tmp_path, monkeypatch):
+    store = str(tmp_path / "store")
+    batch = spark.createDataFrame([("m", 0, 0, 1, 0)], "merchant_id string, click long, add long, buy long, favor long")
+
+    def total():
+        return read_counter_store(spark, store, "merchant_id").first().buy
+
+    create_counter_store(None, store, "merchant_id")
+    assert apply_counts(batch, store, "merchant_id", "a")
+    (tmp_path / "store" / "snapshots" / "0-left-by-a-crash" / "counts").mkdir(parents=True)
+    compact_counter_store(spark, store, "merchant_id")
+    monkeypatch.setattr("logpulse.sinks.batches.time.time_ns", lambda: 5)  # a clock far behind
+    assert apply_counts(batch, store, "merchant_id", "b") and total() == 2
+    batch.write.parquet(f"{store}/batches/batch_id=a/attempt=9")  # a second attempt at a held batch
+    assert total() == 2
+    compact_counter_store(spark, store, "merchant_id")
+    assert total() == 2 and not apply_counts(batch, store, "merchant_id", "a")
