@@ -1,13 +1,13 @@
 """Which purchases arrive too late for their window.
 
-A stream's watermark trails the highest message time seen so far by the
+A stream's watermark trails the highest purchase time seen so far by the
 lateness limit; a window closes once the watermark reaches its end, and
 rows that arrive for a closed window are ignored by the windowed outputs.
 This module replays that rule over a table in arrival (file) order, one
 message at a time, which is the finest batching a stream can have and so
 reports every row any batching could drop.
 
-The running maximum of message time over arrival order is a prefix scan.
+The running maximum of purchase time over arrival order is a prefix scan.
 It is computed in three steps that never put the whole table in one task:
 the maximum of each input split, a running maximum over the splits (one
 row per split), and a running maximum inside each split.
@@ -22,27 +22,26 @@ from logpulse.functions.time import seconds
 from logpulse.operators.lines import split_lines
 from logpulse.operators.records import filter_action, project_user_actions
 from logpulse.schemas import LINE_KEY
-from logpulse.sources.messages import spread_small_input
 
 # monotonically_increasing_id keeps the split number above this many bits.
 _ROW_BITS = 33
 
 
-def with_arrival_watermark(messages: DataFrame, lateness_seconds: int) -> DataFrame:
-    """Each message with ``arrival`` (its file position) and the watermark it met.
+def with_arrival_watermark(rows: DataFrame, lateness_seconds: int) -> DataFrame:
+    """Each row with the watermark its message met on arrival.
 
-    Apply it to the scanned messages before any shuffle, so positions follow
-    file order. The first message meets no watermark (null).
+    ``rows`` holds ``ts`` and ``arrival``, the file position of the row's
+    message; rows of one message do not move the watermark for each other.
+    The first message meets no watermark (null).
     """
-    positioned = (messages.withColumn("arrival", F.monotonically_increasing_id())
-                  .withColumn("_split", F.shiftright("arrival", _ROW_BITS)))
+    positioned = rows.withColumn("_split", F.shiftright("arrival", _ROW_BITS))
     per_split = positioned.groupBy("_split").agg(F.max("ts").alias("_split_max"))
     earlier_splits = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     before_split = per_split.select(
         "_split", F.max("_split_max").over(earlier_splits).alias("_before_split"))
-    earlier_rows = (Window.partitionBy("_split").orderBy("arrival")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    seen = F.greatest(F.col("_before_split"), F.max("ts").over(earlier_rows))
+    earlier_messages = (Window.partitionBy("_split").orderBy("arrival")
+                        .rangeBetween(Window.unboundedPreceding, -1))
+    seen = F.greatest(F.col("_before_split"), F.max("ts").over(earlier_messages))
     return (positioned.join(before_split, "_split")
             .withColumn("watermark", seen - F.make_dt_interval(secs=F.lit(lateness_seconds)))
             .drop("_split", "_before_split"))
@@ -52,15 +51,17 @@ def late_rows(messages: DataFrame, *, size: int = 15, lateness: str | int = "1 m
               action: str = "2") -> DataFrame:
     """Purchases whose window had closed when they first arrived, with the watermark they met.
 
-    A redelivered copy of a purchase that already counted is a duplicate,
-    not a late row, so each line is judged at its first arrival.
+    The watermark follows purchases only, as that of the windowed streams
+    does. A redelivered copy of a purchase that already counted is a
+    duplicate, not a late row, so each line is judged at its first arrival.
+    Pass the messages as scanned, so that positions follow file order; only
+    purchases without their text are sorted.
     """
     size_s = seconds(size)
-    # Order matters only until each message carries its watermark; after
-    # that the parsing can spread over every core.
-    arrived = spread_small_input(with_arrival_watermark(messages, seconds(lateness)))
-    lines = split_lines(arrived, keep=["arrival", "watermark"])
-    actions = filter_action(project_user_actions(lines, keep=["arrival", "watermark"]), action)
+    arrived = messages.withColumn("arrival", F.monotonically_increasing_id())
+    lines = split_lines(arrived, keep=["arrival"])
+    actions = filter_action(project_user_actions(lines, keep=["arrival"]), action)
+    actions = with_arrival_watermark(actions.select(*LINE_KEY, "ts", "arrival"), seconds(lateness))
     first = actions.groupBy(*LINE_KEY).agg(F.min(F.struct("arrival", "watermark", "ts")).alias("f"))
     start = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("f.ts")) / size_s) * size_s)
     return (first
