@@ -114,3 +114,8 @@ def route_merchant(lines: DataFrame) -> DataFrame:
 def route_error(lines: DataFrame) -> DataFrame:
     """Error log lines. User lines that fail validation are not errors."""
     return select_route(lines, "error")
+
+
+def merchant_ids(lines: DataFrame) -> DataFrame:
+    """The id of each merchant line, as written: what follows the prefix up to a comma, pipe or colon."""
+    return lines.select(*LINE_KEY, F.regexp_extract("line", r"^商家ID:([^,|:]*)", 1).alias("merchant_id"))

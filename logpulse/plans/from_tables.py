@@ -13,6 +13,7 @@ the narrow per-line work, on the columns still needed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logpulse.operators import counts as C
 from logpulse.operators import lines as L
@@ -84,6 +85,12 @@ def route_merchant(spark: SparkSession, folder: str) -> DataFrame:
     return L.distinct_lines(L.route_merchant(L.split_lines(raw_messages(spark, folder))))
 
 
+def merchant_route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Merchant lines per merchant id."""
+    lines = L.merchant_ids(L.route_merchant(L.split_lines(raw_messages(spark, folder))))
+    return L.distinct_lines(lines).groupBy("merchant_id").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def route_error(spark: SparkSession, folder: str) -> DataFrame:
     """Error lines."""
     return L.distinct_lines(L.route_error(L.split_lines(raw_messages(spark, folder))))
