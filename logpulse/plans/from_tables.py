@@ -130,9 +130,15 @@ def line_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return L.distinct_lines(R.line_outcomes(L.split_lines(raw_messages(spark, folder))))
 
 
+def _outcome_of_each_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line's key and outcome; texts are left out before copies are removed."""
+    outcomes = R.line_outcomes(L.split_lines(raw_messages(spark, folder)))
+    return L.distinct_lines(outcomes.select(*LINE_KEY, "outcome"))
+
+
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per outcome."""
-    return R.outcome_counts(line_outcomes(spark, folder))
+    return R.outcome_counts(_outcome_of_each_line(spark, folder))
 
 
 def invalid_user_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +203,7 @@ def counter_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     counters from the pattern-matched actions, so the check compares two
     independent paths.
     """
-    valid = line_outcomes(spark, folder).where("outcome = 'valid'")
+    valid = _outcome_of_each_line(spark, folder).where("outcome = 'valid'")
     actions = _actions(spark, folder, "merchant_id", "brand_id", "action_type").persist()
     try:
         totals = C.counter_totals(valid, C.merchant_action_counts(actions),
