@@ -160,6 +160,11 @@ def valid_user_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_valid_user_line(F.col("line")))
 
 
+def value_fields(line: Column) -> list[Column]:
+    """The seven values of a valid user line, named."""
+    return [F.get(java_split_tokens(line), pos).alias(name) for name, pos in VALUE_FIELDS.items()]
+
+
 def project_user_actions(lines: DataFrame, *, keep: list[str] | None = None) -> DataFrame:
     """The seven value fields of every valid user line, as text, with its source position and time.
 
