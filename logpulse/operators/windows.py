@@ -137,21 +137,27 @@ def merge_peak(stored_peak: DataFrame, candidate: DataFrame) -> DataFrame:
     return best.select("my_key", "b.mom_most_tran", "b.time_start", "b.time_end")
 
 
-def update_peak_table(stored: DataFrame, candidate: DataFrame) -> DataFrame:
+def update_peak_table(stored: DataFrame, candidate: DataFrame, own: Column | None = None) -> DataFrame:
     """The whole peak table after a run: the peak row replaced only when beaten.
 
+    Where ``own``, a condition on the stored rows, holds, an earlier window of
+    the same count beats the stored one too.
+
     The peak row is seeded when absent. A stored null count reads as 0 for
     the comparison but is kept as stored when not beaten. Other records are
     left alone.
     """
     spark = stored.sparkSession
-    peak_rows = stored.where(F.col("my_key") == PEAK_KEY).select(*PEAK.names, F.lit(False).alias("_seeded"))
+    own = F.lit(False) if own is None else F.coalesce(own, F.lit(False))
+    peak_rows = stored.where(F.col("my_key") == PEAK_KEY).select(
+        *PEAK.names, F.lit(False).alias("_seeded"), own.alias("_own"))
     seed = (seed_peak(spark).join(peak_rows.select("my_key"), "my_key", "left_anti")
-            .select(*PEAK.names, F.lit(True).alias("_seeded")))
+            .select(*PEAK.names, F.lit(True).alias("_seeded"), F.lit(False).alias("_own")))
     cand = candidate.select("my_key", *[F.col(c).alias(f"_new_{c}") for c in PEAK.names[1:]])
     joined = peak_rows.unionByName(seed).join(cand, "my_key", "left")
-    beaten = F.coalesce(F.col("_new_mom_most_tran") > F.coalesce(F.col("mom_most_tran"), F.lit(0)),
-                        F.lit(False))
+    old, new = F.coalesce(F.col("mom_most_tran"), F.lit(0)), F.col("_new_mom_most_tran")
+    earlier = F.col("_own") & (new == old) & (F.col("_new_time_start") < F.col("time_start"))
+    beaten = F.coalesce((new > old) | earlier, F.lit(False))
     updated = joined.select(
         "my_key",
         *[F.when(beaten, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in PEAK.names[1:]],

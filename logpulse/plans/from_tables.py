@@ -20,8 +20,8 @@ from logpulse.operators import lines as L
 from logpulse.operators import records as R
 from logpulse.operators import windows as W
 from logpulse.operators.archive import keyed_lines, keyed_valid_lines, raw_cells_of, structured_cells_of
-from logpulse.plans.jobs import Targets, run_log_batch, run_user_lines, user_actions_of
-from logpulse.schemas import LINE_KEY
+from logpulse.plans.jobs import Targets, run_user_lines, user_actions_of
+from logpulse.schemas import CELL, LINE_KEY
 from logpulse.session import new_run_dir
 from logpulse.sinks.cells import append_new_cells, create_cell_store, days_of, read_cell_store
 from logpulse.sinks.counters import apply_counts, create_counter_store, read_counter_store
@@ -327,15 +327,15 @@ def peak_transaction_job(spark: SparkSession, folder: str) -> DataFrame:
 # Archives and errors
 
 def raw_archive_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Add every user line absent from a copy of the raw archive, then read the archive back."""
+    """Write a cell for every user line absent from the raw archive; returns the whole archive.
+
+    Only the new cells are written; the stored ones are read where they are.
+    """
     root = new_run_dir(spark, "raw-archive")
-    create_cell_store(table(spark, folder, "raw_cells"), root)
-    # The archive drops repeated row keys itself, so copies need no separate
-    # pass; the days to check come from a scan of the message times alone.
-    messages = raw_messages(spark, folder)
-    user = L.route_user(L.split_lines(messages))
-    append_new_cells(keyed_lines(user), root, raw_cells_of, days=days_of(messages))
-    return read_cell_store(spark, root)
+    stored = table(spark, folder, "raw_cells").select(*CELL.names)
+    user = keyed_lines(L.route_user(L.split_lines(raw_messages(spark, folder)))).distinct()
+    raw_cells_of(user.join(stored, "row_key", "left_anti")).write.parquet(root)
+    return stored.union(spark.read.parquet(root))
 
 
 def structured_archive_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,7 +357,8 @@ def error_forward_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # Whole jobs
 
-def _stores(spark: SparkSession, folder: str, *, with_errors: bool = True) -> Targets:
+def new_stores(spark: SparkSession, folder: str, *, with_errors: bool = True) -> Targets:
+    """Stores for one run of the job, holding what the folder's stored tables hold."""
     targets = Targets(
         raw_archive=new_run_dir(spark, "raw-archive"),
         structured_archive=new_run_dir(spark, "structured-archive"),
@@ -365,6 +366,7 @@ def _stores(spark: SparkSession, folder: str, *, with_errors: bool = True) -> Ta
         brand_counts=new_run_dir(spark, "brand-counts"),
         peak=new_run_dir(spark, "peak"),
         errors=new_run_dir(spark, "error-topic") if with_errors else None,
+        outcomes=new_run_dir(spark, "outcomes"),
     )
     create_cell_store(table(spark, folder, "raw_cells"), targets.raw_archive)
     create_cell_store(None, targets.structured_archive)
@@ -376,20 +378,12 @@ def _stores(spark: SparkSession, folder: str, *, with_errors: bool = True) -> Ta
 
 def user_log_job(spark: SparkSession, folder: str) -> DataFrame:
     """Process user lines into every store; returns the valid user actions."""
-    targets = _stores(spark, folder, with_errors=False)
+    targets = new_stores(spark, folder, with_errors=False)
+    root = new_run_dir(spark, "user-actions")
     user = route_user(spark, folder).persist()
     try:
-        actions = run_user_lines(user, targets, TABLE_BATCH_ID)
-        result = actions.select(*LINE_KEY, "ts", *R.ACTION_FIELDS).persist()
-        result.count()
-        actions.unpersist()
-        return result
+        run_user_lines(user, targets, TABLE_BATCH_ID)
+        R.project_user_actions(user).write.parquet(root)
     finally:
         user.unpersist()
-
-
-def log_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole job over the message table; returns lines per outcome."""
-    targets = _stores(spark, folder)
-    return run_log_batch(raw_messages(spark, folder), targets, TABLE_BATCH_ID)
-
+    return spark.read.parquet(root)

@@ -13,20 +13,22 @@ output, instead of re-reading and re-splitting the source for each.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
-
-from logpulse.schemas import LINE_KEY
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logpulse.operators.archive import keyed_lines, keyed_valid_lines, raw_cells_of, structured_cells_of
 from logpulse.operators.counts import brand_action_counts, merchant_action_counts
 from logpulse.operators.lines import distinct_lines, route_error, route_user, split_lines
 from logpulse.operators.records import line_outcomes, outcome_counts, project_user_actions
 from logpulse.operators.windows import peak_window, tumbling_action_count
-from logpulse.sinks.cells import append_new_cells, days_of
-from logpulse.sinks.counters import apply_counts, compact_if_due
+from logpulse.schemas import COUNTER_COLUMNS, LINE_KEY, OUTCOME_COUNTS, PEAK_KEY
+from logpulse.sinks.batches import read_batches, write_batch_once
+from logpulse.sinks.cells import append_new_cells, days_of, read_cell_store
+from logpulse.sinks.counters import apply_counts, compact_if_due, read_counter_store
 from logpulse.sinks.outputs import error_records, forward_errors
-from logpulse.sinks.peak import update_peak_store
+from logpulse.sinks.peak import read_peak_store, update_peak_store
 
 
 @dataclass(frozen=True)
@@ -40,48 +42,53 @@ class Targets:
     peak: str | None = None
     errors: str | None = None
     error_kafka_servers: str | None = None
+    # Lines per outcome of each batch, to watch the share of invalid lines.
+    outcomes: str | None = None
     window_size: int = 15
     # Compact a counter store once this many applied batches sit outside
     # its newest snapshot; None leaves compaction to the caller.
     compact_counters_every: int | None = None
 
 
-def run_user_lines(user_lines: DataFrame, targets: Targets, batch_id: str,
-                   *, update_peak: bool = True, days: list | None = None) -> DataFrame:
+def run_user_lines(user_lines: DataFrame, targets: Targets, batch_id: str, *, update_peak: bool = True,
+                   days: list | None = None, run: str | None = None, new_to_run: bool = False) -> None:
     """Archive user lines raw, validate them, then update archives, counters and peak.
 
     ``user_lines`` must already be free of redelivered copies. ``days``
     lists the UTC days of the batch's messages (computed when omitted).
-    Returns the valid user actions.
+    ``run`` names what the batch is part of, such as a stream, and
+    ``new_to_run`` says that the run cannot have archived these lines before.
     """
+    filed = {"run": run or batch_id, "new_to_run": new_to_run}
     if (targets.raw_archive or targets.structured_archive) and days is None:
         days = days_of(user_lines)
     if targets.raw_archive:
-        append_new_cells(keyed_lines(user_lines), targets.raw_archive, raw_cells_of, days=days)
+        append_new_cells(keyed_lines(user_lines), targets.raw_archive, raw_cells_of, days=days, **filed)
     if targets.structured_archive:
         append_new_cells(keyed_valid_lines(user_lines), targets.structured_archive,
-                         structured_cells_of, days=days)
-    actions = project_user_actions(user_lines)
-    if targets.merchant_counts or targets.brand_counts or (targets.peak and update_peak):
-        actions = actions.persist()
-    for root, key, delta in ((targets.merchant_counts, "merchant_id", merchant_action_counts),
-                             (targets.brand_counts, "brand_id", brand_action_counts)):
-        if root:
-            apply_counts(delta(actions), root, key, batch_id)
-            if targets.compact_counters_every:
-                compact_if_due(actions.sparkSession, root, key, targets.compact_counters_every)
-    if targets.peak and update_peak:
-        update_peak_store(targets.peak, peak_window(tumbling_action_count(actions, targets.window_size)))
-    return actions
-
-
-def run_log_batch(messages: DataFrame, targets: Targets, batch_id: str,
-                  *, update_peak: bool = True) -> DataFrame:
+                         structured_cells_of, days=days, **filed)
+    actions = project_user_actions(user_lines).persist()
+    try:
+        for root, key, delta in ((targets.merchant_counts, "merchant_id", merchant_action_counts),
+                                 (targets.brand_counts, "brand_id", brand_action_counts)):
+            if root:
+                apply_counts(delta(actions), root, key, batch_id)
+                if targets.compact_counters_every:
+                    compact_if_due(actions.sparkSession, root, key, targets.compact_counters_every)
+        if targets.peak and update_peak:
+            update_peak_store(targets.peak, peak_window(tumbling_action_count(actions, targets.window_size)))
+    finally:
+        actions.unpersist()
+
+
+def run_log_batch(messages: DataFrame, targets: Targets, batch_id: str, *, update_peak: bool = True,
+                  run: str | None = None, new_to_run: bool = False) -> None:
     """Split, route and drive every output for one batch of messages.
 
-    Returns the number of lines per outcome. Redelivered copies inside the
-    batch are dropped here; copies across batches are dropped by the
-    archives' keys and by the caller's stream deduplication.
+    Redelivered copies inside the batch are dropped here; copies across
+    batches are dropped by the archives' keys and, for all other outputs, by
+    the deduplication of the stream that the batch comes from. ``run`` and
+    ``new_to_run`` are those of :func:`run_user_lines`.
     """
     lines = distinct_lines(split_lines(messages)).persist()
     try:
@@ -89,17 +96,39 @@ def run_log_batch(messages: DataFrame, targets: Targets, batch_id: str,
             forward_errors(error_records(route_error(lines)),
                            kafka_servers=targets.error_kafka_servers, path=targets.errors,
                            batch_id=batch_id)
-        user = route_user(lines)
-        actions = run_user_lines(user, targets, batch_id, update_peak=update_peak,
-                                 days=days_of(lines))
-        counts = outcome_counts(line_outcomes(lines)).persist()
-        counts.count()
-        actions.unpersist()
-        return counts
+        run_user_lines(route_user(lines), targets, batch_id, update_peak=update_peak,
+                       days=days_of(lines), run=run, new_to_run=new_to_run)
+        if targets.outcomes:
+            write_batch_once(outcome_counts(line_outcomes(lines)), targets.outcomes, batch_id)
     finally:
         lines.unpersist()
 
 
+def read_outcome_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per outcome over all batches stored at ``root``."""
+    return read_batches(spark, root, OUTCOME_COUNTS).groupBy("outcome").agg(F.sum("lines").alias("lines"))
+
+
+def store_report(spark: SparkSession, targets: Targets) -> DataFrame:
+    """Rows of every store, with the sum of all known counters and the stored purchase peak."""
+    def counters(root: str, key: str) -> DataFrame:
+        known = [F.coalesce(F.col(c), F.lit(0)) for c in COUNTER_COLUMNS]
+        return read_counter_store(spark, root, key).select(sum(known[1:], known[0]).alias("n"))
+
+    peak = F.when(F.col("my_key") == PEAK_KEY, F.col("mom_most_tran"))
+    uncounted = F.lit(None).cast("bigint").alias("n")
+    stores = {
+        "raw_archive": read_cell_store(spark, targets.raw_archive).select(uncounted),
+        "structured_archive": read_cell_store(spark, targets.structured_archive).select(uncounted),
+        "merchant_counts": counters(targets.merchant_counts, "merchant_id"),
+        "brand_counts": counters(targets.brand_counts, "brand_id"),
+        "peak": read_peak_store(spark, targets.peak).select(peak.alias("n")),
+    }
+    rows = [df.agg(F.lit(name).alias("store"), F.count(F.lit(1)).alias("rows"), F.sum("n").alias("total"))
+            for name, df in stores.items()]
+    return reduce(DataFrame.union, rows)
+
+
 def user_actions_of(messages: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Valid user actions of a message table, each source line once.
 

@@ -44,3 +44,8 @@ CELL = T.StructType([
     T.StructField("qualifier", T.StringType(), False),
     T.StructField("value", T.StringType(), True),
 ])
+
+OUTCOME_COUNTS = T.StructType([
+    T.StructField("outcome", T.StringType(), True),
+    T.StructField("lines", T.LongType(), True),
+])

@@ -4,9 +4,10 @@ Each output runs as its own query with its own checkpoint, so a slow or
 failed output does not hold back the others and each resumes from its
 own saved progress:
 
-* counters and archives are stateless per micro-batch and write through
-  ``foreachBatch`` into replay-safe stores (a re-run batch writes nothing
-  new), with redelivered copies dropped by streaming deduplication;
+* counters and archives write through ``foreachBatch`` into replay-safe
+  stores (a re-run batch writes nothing new); redelivered copies are dropped
+  by streaming deduplication, whose state keeps every key, so long runs should
+  set the RocksDB state store;
 * error lines go to a topic or to Spark's exactly-once file sink;
 * windowed outputs carry a watermark on the message time and emit each
   window once, when it closes; the peak and the top merchant are ranked
@@ -21,6 +22,7 @@ restart and is new with a new checkpoint, also at an old path.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,24 +33,34 @@ from logpulse.operators import lines as L
 from logpulse.operators import records as R
 from logpulse.operators import windows as W
 from logpulse.operators.archive import keyed_lines, keyed_valid_lines, raw_cells_of, structured_cells_of
+from logpulse.plans.jobs import Targets, run_log_batch
 from logpulse.schemas import LINE_KEY
 from logpulse.sinks.batches import write_batch_once
 from logpulse.sinks.cells import append_new_cells
 from logpulse.sinks.counters import apply_counts
 from logpulse.sinks.outputs import error_records, kafka_sink_options
 from logpulse.sinks.peak import update_peak_store
+from logpulse.sources.messages import distinct_messages
 
 # Default lateness after which a window closes.
 DEFAULT_LATENESS = "1 minute"
 
 
-def batch_key(batch: DataFrame, batch_id: int, stream_id: str | None) -> str:
-    """The store key of a micro-batch, from inside its ``foreachBatch`` handler."""
-    own = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{stream_id or own}-{batch_id}"
+@dataclass(frozen=True)
+class MicroBatch:
+    """Where a micro-batch stands in its stream."""
 
+    run: str
+    number: int
+    may_repeat: bool  # the first one after a start may have been written before
 
-def materialized(batch_fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    @property
+    def key(self) -> str:
+        return f"{self.run}-{self.number}"
+
+
+def _materialized(batch_fn: Callable[[DataFrame, MicroBatch], None],
+                  stream_id: str | None) -> Callable[[DataFrame, int], None]:
     """Run ``batch_fn`` on a persisted, fully computed micro-batch.
 
     Every partition of the batch is computed before the sink runs, so the
@@ -56,27 +68,28 @@ def materialized(batch_fn: Callable[[DataFrame, int], None]) -> Callable[[DataFr
     finds the batch already applied and writes nothing; the sink's several
     reads of the batch then come from the cache.
     """
-    def run(batch: DataFrame, batch_id: int) -> None:
+    first = None
+
+    def run(batch: DataFrame, number: int) -> None:
+        nonlocal first
+        first = number if first is None else first
+        own = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = batch.persist()
         try:
             batch.count()
-            batch_fn(batch, batch_id)
+            batch_fn(batch, MicroBatch(stream_id or own, number, may_repeat=number == first))
         finally:
             batch.unpersist()
     return run
 
 
 def _start(df: DataFrame, checkpoint: str, *, trigger: dict | None,
-           batch_fn: Callable[[DataFrame, int], None] | None = None,
-           name: str | None = None, output_mode: str = "append") -> StreamingQuery:
+           batch_fn: Callable[[DataFrame, MicroBatch], None], stream_id: str | None = None,
+           output_mode: str = "append") -> StreamingQuery:
     writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-    if name:
-        writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
-    if batch_fn is not None:
-        writer = writer.foreachBatch(materialized(batch_fn))
-    return writer.start()
+    return writer.foreachBatch(_materialized(batch_fn, stream_id)).start()
 
 
 def stream_user_actions(messages: DataFrame) -> DataFrame:
@@ -94,19 +107,19 @@ def start_counter_stream(messages: DataFrame, store: str, key: str, checkpoint:
     """Keep the counter store at ``store`` (merchant_id or brand_id) current."""
     actions = stream_user_actions(messages).select(*LINE_KEY, key, "action_type")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_counts(C.action_counts(batch, key), store, key, batch_key(batch, batch_id, stream_id))
+    def apply(batch: DataFrame, at: MicroBatch) -> None:
+        apply_counts(C.action_counts(batch, key), store, key, at.key)
 
-    return _start(actions, checkpoint, trigger=trigger, batch_fn=apply)
+    return _start(actions, checkpoint, trigger=trigger, batch_fn=apply, stream_id=stream_id)
 
 
 def start_raw_archive_stream(messages: DataFrame, archive: str, checkpoint: str, *,
                              trigger: dict | None = None) -> StreamingQuery:
     """Archive every user line as it arrives; copies and replays add no cell."""
-    user = keyed_lines(L.route_user(L.split_lines(messages)))
+    user = keyed_lines(L.route_user(L.split_lines(distinct_messages(messages))))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        append_new_cells(batch, archive, raw_cells_of)
+    def apply(batch: DataFrame, at: MicroBatch) -> None:
+        append_new_cells(batch, archive, raw_cells_of, run=at.run, new_to_run=not at.may_repeat)
 
     return _start(user, checkpoint, trigger=trigger, batch_fn=apply)
 
@@ -114,10 +127,10 @@ def start_raw_archive_stream(messages: DataFrame, archive: str, checkpoint: str,
 def start_structured_archive_stream(messages: DataFrame, archive: str, checkpoint: str, *,
                                     trigger: dict | None = None) -> StreamingQuery:
     """Archive the per-label cells of every valid user line as it arrives."""
-    valid = keyed_valid_lines(L.route_user(L.split_lines(messages)))
+    valid = keyed_valid_lines(L.route_user(L.split_lines(distinct_messages(messages))))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        append_new_cells(batch, archive, structured_cells_of)
+    def apply(batch: DataFrame, at: MicroBatch) -> None:
+        append_new_cells(batch, archive, structured_cells_of, run=at.run, new_to_run=not at.may_repeat)
 
     return _start(valid, checkpoint, trigger=trigger, batch_fn=apply)
 
@@ -137,11 +150,15 @@ def start_error_stream(messages: DataFrame, checkpoint: str, *, path: str | None
     return writer.format("parquet").option("path", path).start()
 
 
-def closed_purchase_windows(messages: DataFrame, *, size: int = W.DEFAULT_SIZE,
-                            action: str = W.DEFAULT_ACTION, lateness: str = DEFAULT_LATENESS,
+def purchase_windows(messages: DataFrame, *, size: int = W.DEFAULT_SIZE,
+                            action: str = W.DEFAULT_ACTION, lateness: str | None = DEFAULT_LATENESS,
                             by_merchant: bool = False, arrival_time: bool = False) -> DataFrame:
     """Windowed counts of one action code, emitted once per window when it closes.
 
+    Without ``lateness`` no window ever closes: each batch emits the totals it
+    changed (update mode), however late its rows, and the state keeps one count
+    per window and one key per line for good.
+
     Rows whose window has closed when they arrive are dropped; a late row of an
     open window still counts. Copies of a line count once: their keys are kept
     for as long as their window is open. With ``arrival_time`` the
@@ -152,10 +169,12 @@ def closed_purchase_windows(messages: DataFrame, *, size: int = W.DEFAULT_SIZE,
     if arrival_time:
         actions = (L.distinct_lines(actions).withColumn("ts", F.current_timestamp())
                    .withWatermark("ts", "0 seconds"))
+    elif lateness is None:
+        actions = L.distinct_lines(actions)
     else:
         actions = actions.withWatermark("ts", lateness)
     actions = actions.withColumn("window", W.window_column(F.col("ts"), size))
-    if not arrival_time:
+    if lateness and not arrival_time:
         actions = actions.dropDuplicates([*LINE_KEY, "window"])
     keys = ["merchant_id"] if by_merchant else []
     name = "buys" if by_merchant else "actions"
@@ -169,7 +188,7 @@ def start_window_count_stream(messages: DataFrame, path: str, checkpoint: str, *
                               size: int = W.DEFAULT_SIZE, lateness: str = DEFAULT_LATENESS,
                               trigger: dict | None = None) -> StreamingQuery:
     """Write purchase counts per window to an exactly-once Parquet sink as windows close."""
-    windows = closed_purchase_windows(messages, size=size, lateness=lateness)
+    windows = purchase_windows(messages, size=size, lateness=lateness)
     writer = windows.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     if trigger:
         writer = writer.trigger(**trigger)
@@ -177,7 +196,7 @@ def start_window_count_stream(messages: DataFrame, path: str, checkpoint: str, *
 
 
 def start_peak_stream(messages: DataFrame, peak_store: str, checkpoint: str, *,
-                      size: int = W.DEFAULT_SIZE, lateness: str = DEFAULT_LATENESS,
+                      size: int = W.DEFAULT_SIZE, lateness: str | None = DEFAULT_LATENESS,
                       arrival_time: bool = False,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep the stored purchase peak current as windows close.
@@ -188,17 +207,18 @@ def start_peak_stream(messages: DataFrame, peak_store: str, checkpoint: str, *,
     the job processes each batch, as a processing-time deployment would;
     such windows are emitted with their running counts on every batch
     (update mode), since the last one never closes while the job runs, and
-    merging running counts keeps the highest.
+    merging running counts keeps the highest. So it is without ``lateness``,
+    which counts every purchase, however late.
     """
-    windows = closed_purchase_windows(messages, size=size, lateness=lateness,
+    windows = purchase_windows(messages, size=size, lateness=lateness,
                                       arrival_time=arrival_time)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, at: MicroBatch) -> None:
         if not batch.isEmpty():
-            update_peak_store(peak_store, W.peak_window(batch))
+            update_peak_store(peak_store, W.peak_window(batch), run=at.run)
 
     return _start(windows, checkpoint, trigger=trigger, batch_fn=apply,
-                  output_mode="update" if arrival_time else "append")
+                  output_mode="append" if lateness and not arrival_time else "update")
 
 
 def start_top_merchant_stream(messages: DataFrame, path: str, checkpoint: str, *,
@@ -210,36 +230,33 @@ def start_top_merchant_stream(messages: DataFrame, path: str, checkpoint: str, *
     All merchants of a window close together, so each batch ranks complete
     windows; each batch is written once under its batch id.
     """
-    per_merchant = closed_purchase_windows(messages, size=size, lateness=lateness, by_merchant=True)
+    per_merchant = purchase_windows(messages, size=size, lateness=lateness, by_merchant=True)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(W.top_merchant_per_window(batch), path, batch_key(batch, batch_id, stream_id))
+    def apply(batch: DataFrame, at: MicroBatch) -> None:
+        write_batch_once(W.top_merchant_per_window(batch), path, at.key)
 
-    return _start(per_merchant, checkpoint, trigger=trigger, batch_fn=apply)
+    return _start(per_merchant, checkpoint, trigger=trigger, batch_fn=apply, stream_id=stream_id)
 
 
-def start_log_job_stream(messages: DataFrame, targets, checkpoint_root: str, *,
-                         stream_id: str | None = None, lateness: str = DEFAULT_LATENESS,
+def start_log_job_stream(messages: DataFrame, targets: Targets, checkpoint_root: str, *,
+                         stream_id: str | None = None,
                          trigger: dict | None = None) -> list[StreamingQuery]:
     """Run the whole log job on a stream: two queries with separate checkpoints.
 
     The first drops redelivered messages with deduplication state and runs
     the per-batch job (archives, error lines, counters) on each micro-batch;
-    the second closes purchase windows under the lateness limit and keeps
-    the stored peak. ``targets`` is a :class:`logpulse.plans.jobs.Targets`.
+    the second counts purchases per window and keeps the stored peak. Late
+    messages count everywhere, so the stores don't depend on how the messages
+    are split into batches.
     """
-    from logpulse.plans.jobs import run_log_batch
-    from logpulse.sources.messages import distinct_messages
-
     root = checkpoint_root.rstrip("/")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        run_log_batch(batch, targets, batch_key(batch, batch_id, stream_id), update_peak=False).unpersist()
+    def apply(batch: DataFrame, at: MicroBatch) -> None:
+        run_log_batch(batch, targets, at.key, update_peak=False, run=at.run, new_to_run=not at.may_repeat)
 
-    queries = [_start(distinct_messages(messages), f"{root}/job",
-                      trigger=trigger, batch_fn=apply)]
+    queries = [_start(distinct_messages(messages), f"{root}/job", trigger=trigger, batch_fn=apply,
+                      stream_id=stream_id)]
     if targets.peak:
         queries.append(start_peak_stream(messages, targets.peak, f"{root}/peak",
-                                         size=targets.window_size, lateness=lateness,
-                                         trigger=trigger))
+                                         size=targets.window_size, lateness=None, trigger=trigger))
     return queries

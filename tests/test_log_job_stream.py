@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of_spark
 from logpulse.plans import from_tables as jobs
-from logpulse.plans.jobs import Targets, run_log_batch
+from logpulse.plans.jobs import Targets, read_outcome_totals, run_log_batch
 from logpulse.plans.streams import message_stream, run_until_caught_up
 from logpulse.session import new_run_dir
 from logpulse.sinks.cells import create_cell_store, read_cell_store
 from logpulse.sinks.counters import create_counter_store, read_counter_store
 from logpulse.sinks.outputs import read_forwarded_errors
 from logpulse.sinks.peak import create_peak_store, read_peak_store
+from logpulse.sources.messages import read_message_files
 from logpulse.streaming.queries import start_log_job_stream
 
 
 def fresh_targets(spark, folder):
     targets = Targets(raw_archive=new_run_dir(spark, "raw"), structured_archive=new_run_dir(spark, "st"),
                       merchant_counts=new_run_dir(spark, "mc"), brand_counts=new_run_dir(spark, "bc"),
-                      peak=new_run_dir(spark, "peak"), errors=new_run_dir(spark, "err"))
+                      peak=new_run_dir(spark, "peak"), errors=new_run_dir(spark, "err"),
+                      outcomes=new_run_dir(spark, "outcomes"))
     create_cell_store(jobs.table(spark, folder, "raw_cells"), targets.raw_archive)
     create_cell_store(None, targets.structured_archive)
     create_counter_store(jobs.table(spark, folder, "merchant_counts"), targets.merchant_counts, "merchant_id")
@@ -41,17 +43,16 @@ def stores(spark, t):
 def test_stream_and_batch_runs_agree(spark):
     folder = data_dir("odd")
     batch_targets = fresh_targets(spark, folder)
-    counts = run_log_batch(jobs.raw_messages(spark, folder), batch_targets, "all")
-    assert rows_of_spark(counts) == rows_of_spark(jobs.outcome_counts(spark, folder))
+    run_log_batch(jobs.raw_messages(spark, folder), batch_targets, "all")
+    assert rows_of_spark(read_outcome_totals(spark, batch_targets.outcomes)) == rows_of_spark(jobs.outcome_counts(spark, folder))
     stream_targets = fresh_targets(spark, folder)
     for query in start_log_job_stream(message_stream(spark, folder), stream_targets,
                                       new_run_dir(spark, "checkpoints"),
                                       trigger={"availableNow": True}):
         run_until_caught_up(query)
     assert stores(spark, stream_targets) == stores(spark, batch_targets)
-    peak = {r.my_key: tuple(r) for r in read_peak_store(spark, stream_targets.peak).collect()}
-    batch_peak = {r.my_key: tuple(r) for r in read_peak_store(spark, batch_targets.peak).collect()}
-    assert peak["mom_most_tran"][1] <= batch_peak["mom_most_tran"][1]
+    assert rows_of_spark(read_peak_store(spark, stream_targets.peak)) == rows_of_spark(
+        read_peak_store(spark, batch_targets.peak))
     # Re-running the batch job on the same input changes no output.
     before = stores(spark, batch_targets)
     run_log_batch(jobs.raw_messages(spark, folder), batch_targets, "all")
@@ -59,6 +60,22 @@ def test_stream_and_batch_runs_agree(spark):
     assert stores(spark, batch_targets)[4] == rows_of_spark(jobs.error_forward_job(spark, folder))
 
 
+def test_any_split_of_the_messages_leaves_the_same_stores(spark):
+    """Parts cut by row position hold copies of the same message; the stream stops after each part."""
+    folder = data_dir("odd")
+    whole, parts = fresh_targets(spark, folder), fresh_targets(spark, folder)
+    run_log_batch(jobs.raw_messages(spark, folder), whole, "all")
+    landing, progress = new_run_dir(spark, "landing"), new_run_dir(spark, "progress")
+    numbered = jobs.table(spark, folder, "log_messages").withColumn("part", F.monotonically_increasing_id() % 3)
+    for part in range(3):
+        numbered.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(landing)
+        messages = read_message_files(spark, landing, streaming=True)
+        for query in start_log_job_stream(messages, parts, progress, trigger={"availableNow": True}):
+            run_until_caught_up(query)
+    assert stores(spark, parts) == stores(spark, whole)
+    assert rows_of_spark(read_peak_store(spark, parts.peak)) == rows_of_spark(read_peak_store(spark, whole.peak))
+    assert rows_of_spark(read_outcome_totals(spark, parts.outcomes)) == rows_of_spark(jobs.outcome_counts(spark, folder))
+
 
 def test_batches_with_compaction_keep_the_counters(spark):
     folder = data_dir("odd")

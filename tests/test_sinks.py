@@ -7,8 +7,9 @@ import os
 import tempfile
 
 from logpulse.operators import counts as C
+from logpulse.operators.archive import raw_cells_of
 from logpulse.schemas import CELL, PEAK, counter_schema
-from logpulse.sinks.cells import append_new_cells, create_cell_store, read_cell_store
+from logpulse.sinks.cells import append_new_cells, create_cell_store, days_of, read_cell_store
 from logpulse.sinks.counters import apply_counts, compact_counter_store, create_counter_store, read_counter_store
 from logpulse.sinks.outputs import kafka_sink_options
 from logpulse.sinks.peak import create_peak_store, read_peak_store, update_peak_store
@@ -81,6 +82,43 @@ def test_cell_store_appends_only_absent_row_keys(spark):
                    ("not-a-number", "info", "value", "y")]
 
 
+def test_cells_of_odd_times_are_appended_once(spark):
+    root = scratch()
+    create_cell_store(None, root)
+    # Before 1970, after the year 9999, longer than any time, and no time at all.
+    keys = ["-5000-t-0-1-0", "253402300800000-t", "1762819200123456789-1", "99999999999999999999999-1", "x"]
+    records = spark.createDataFrame([(k, "line") for k in keys], "row_key string, line string")
+    for _ in range(2):
+        append_new_cells(records, root, raw_cells_of)
+    assert sorted(r.row_key for r in read_cell_store(spark, root).collect()) == sorted(keys)
+    before_1970 = spark.createDataFrame([(dt.datetime(1969, 5, 1),)], "ts timestamp")
+    append_new_cells(records.limit(1), root, raw_cells_of, days=days_of(before_1970))
+    assert read_cell_store(spark, root).count() == len(keys)
+
+
+def test_a_run_leaves_out_its_own_cells_only_when_told(spark):
+    root = scratch()
+    create_cell_store(spark.createDataFrame([("1762819200123-a", "info", "value", "old")], CELL), root)
+    records = spark.createDataFrame([("1762819200123-a", "x"), ("1762819200123-b", "x")], "row_key string, line string")
+    append_new_cells(records, root, raw_cells_of, run="s", new_to_run=True)
+    append_new_cells(records, root, raw_cells_of, run="s")
+    append_new_cells(records, root, raw_cells_of, run="t", new_to_run=True)
+    assert sorted(r.row_key for r in read_cell_store(spark, root).collect()) == ["1762819200123-a", "1762819200123-b"]
+
+
+def test_the_earliest_of_a_runs_best_windows_stays(spark):
+    root = scratch()
+    create_peak_store(spark.createDataFrame([("mom_most_tran", 3, "20250103-000000", "z")], PEAK), root)
+
+    def offer(count, start, run):
+        return update_peak_store(root, spark.createDataFrame([("mom_most_tran", count, start, "z")], PEAK), run)
+
+    assert not offer(3, "20250101-000000", "a")  # the record of earlier runs wins a tie
+    assert offer(4, "20250102-000000", "a") and offer(4, "20250101-000000", "a")
+    assert not offer(4, "20250102-000000", "a") and not offer(4, "20240101-000000", "b")
+    assert as_dict(read_peak_store(spark, root)) == {"mom_most_tran": (4, "20250101-000000", "z")}
+
+
 def test_envelope_is_enforced(spark):
     root = scratch()
     spark.createDataFrame([("t", 1, 1, dt.datetime(2025, 1, 1), "v")],
@@ -158,7 +196,7 @@ def test_compaction_runs_once_enough_batches_are_pending(spark):
         compact_if_due(spark, root, "merchant_id", 0)
 
 
-def test_snapshots_survive_clocks_second_attempts_and_crashes(spark, tmp_path, monkeypatch):
+def test_snapshots_survive_second_attempts_and_crashes(spark, tmp_path):
     store = str(tmp_path / "store")
     batch = spark.createDataFrame([("m", 0, 0, 1, 0)], "merchant_id string, click long, add long, buy long, favor long")
 
@@ -169,9 +207,12 @@ def test_snapshots_survive_clocks_second_attempts_and_crashes(spark, tmp_path, m
     assert apply_counts(batch, store, "merchant_id", "a")
     (tmp_path / "store" / "snapshots" / "0-left-by-a-crash" / "counts").mkdir(parents=True)
     compact_counter_store(spark, store, "merchant_id")
-    monkeypatch.setattr("logpulse.sinks.batches.time.time_ns", lambda: 5)  # a clock far behind
     assert apply_counts(batch, store, "merchant_id", "b") and total() == 2
-    batch.write.parquet(f"{store}/batches/batch_id=a/attempt=9")  # a second attempt at a held batch
+    # A second attempt at a held batch, and one at a new batch that was never finished.
+    batch.write.parquet(f"{store}/batches/rows/batch_id=a/attempt=9")
+    spark.createDataFrame([("9",)], "attempt string").write.mode("append").parquet(f"{store}/batches/done/batch_id=a")
+    batch.write.parquet(f"{store}/batches/rows/batch_id=c/attempt=9")
     assert total() == 2
     compact_counter_store(spark, store, "merchant_id")
     assert total() == 2 and not apply_counts(batch, store, "merchant_id", "a")
+    assert apply_counts(batch, store, "merchant_id", "c") and total() == 3
