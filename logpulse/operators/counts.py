@@ -20,11 +20,14 @@ class ReconciliationError(AssertionError):
     """Counter tables that do not account for every valid line exactly once."""
 
 
-def action_counts(actions: DataFrame, key: str) -> DataFrame:
-    """Clicks, cart adds, purchases and favourites per value of ``key``; zero when none."""
+def action_counts(actions: DataFrame, key: str, names: dict[str, str] = ACTION_NAMES) -> DataFrame:
+    """Clicks, cart adds, purchases and favourites per value of ``key``; zero when none.
+
+    ``names`` gives the counter that each action code feeds.
+    """
     return actions.groupBy(key).agg(
         *[F.count_if(F.col("action_type") == code).alias(name)
-          for code, name in ACTION_NAMES.items()])
+          for code, name in names.items()])
 
 
 def merchant_action_counts(actions: DataFrame) -> DataFrame:

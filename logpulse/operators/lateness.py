@@ -9,8 +9,8 @@ reports every row any batching could drop.
 
 The running maximum of purchase time over arrival order is a prefix scan.
 It is computed in three steps that never put the whole table in one task:
-the maximum of each input split, a running maximum over the splits (one
-row per split), and a running maximum inside each split.
+the maximum of each block of a file's rows, a running maximum over the blocks
+(one row per block), and a running maximum inside each block.
 """
 
 from __future__ import annotations
@@ -23,28 +23,29 @@ from logpulse.operators.lines import split_lines
 from logpulse.operators.records import filter_action, project_user_actions
 from logpulse.schemas import LINE_KEY
 
-# monotonically_increasing_id keeps the split number above this many bits.
-_ROW_BITS = 33
+# Rows of a file are sorted in blocks of two to this power.
+BLOCK_BITS = 20
 
 
 def with_arrival_watermark(rows: DataFrame, lateness_seconds: int) -> DataFrame:
     """Each row with the watermark its message met on arrival.
 
-    ``rows`` holds ``ts`` and ``arrival``, the file position of the row's
-    message; rows of one message do not move the watermark for each other.
-    The first message meets no watermark (null).
+    ``rows`` holds ``ts`` and ``arrival``, the position of the row's message (a
+    struct of the file's time, the file and the row in it); rows of one message
+    do not move the watermark for each other. The first message meets no
+    watermark (null).
     """
-    positioned = rows.withColumn("_split", F.shiftright("arrival", _ROW_BITS))
-    per_split = positioned.groupBy("_split").agg(F.max("ts").alias("_split_max"))
-    earlier_splits = Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    before_split = per_split.select(
-        "_split", F.max("_split_max").over(earlier_splits).alias("_before_split"))
-    earlier_messages = (Window.partitionBy("_split").orderBy("arrival")
+    block = F.struct("arrival.modified", "arrival.file", F.shiftright("arrival.row", BLOCK_BITS).alias("part"))
+    placed = rows.withColumn("_block", block)
+    latest = placed.groupBy("_block").agg(F.max("ts").alias("_latest"))
+    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = latest.select("_block", F.max("_latest").over(earlier_blocks).alias("_before"))
+    earlier_messages = (Window.partitionBy("_block").orderBy(F.col("arrival.row"))
                         .rangeBetween(Window.unboundedPreceding, -1))
-    seen = F.greatest(F.col("_before_split"), F.max("ts").over(earlier_messages))
-    return (positioned.join(before_split, "_split")
+    seen = F.greatest(F.col("_before"), F.max("ts").over(earlier_messages))
+    return (placed.join(before, "_block")
             .withColumn("watermark", seen - F.make_dt_interval(secs=F.lit(lateness_seconds)))
-            .drop("_split", "_before_split"))
+            .drop("_block", "_before"))
 
 
 def late_rows(messages: DataFrame, *, size: int = 15, lateness: str | int = "1 minute",
@@ -54,12 +55,12 @@ def late_rows(messages: DataFrame, *, size: int = 15, lateness: str | int = "1 m
     The watermark follows purchases only, as that of the windowed streams
     does. A redelivered copy of a purchase that already counted is a
     duplicate, not a late row, so each line is judged at its first arrival.
-    Pass the messages as scanned, so that positions follow file order; only
+    ``messages`` carry their ``arrival``, as
+    :func:`logpulse.sources.messages.read_messages_in_order` gives it; only
     purchases without their text are sorted.
     """
     size_s = seconds(size)
-    arrived = messages.withColumn("arrival", F.monotonically_increasing_id())
-    lines = split_lines(arrived, keep=["arrival"])
+    lines = split_lines(messages, keep=["arrival"])
     actions = filter_action(project_user_actions(lines, keep=["arrival"]), action)
     actions = with_arrival_watermark(actions.select(*LINE_KEY, "ts", "arrival"), seconds(lateness))
     first = actions.groupBy(*LINE_KEY).agg(F.min(F.struct("arrival", "watermark", "ts")).alias("f"))

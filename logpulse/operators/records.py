@@ -165,10 +165,13 @@ def value_fields(line: Column) -> list[Column]:
     return [F.get(java_split_tokens(line), pos).alias(name) for name, pos in VALUE_FIELDS.items()]
 
 
-def project_user_actions(lines: DataFrame, *, keep: list[str] | None = None) -> DataFrame:
+def project_user_actions(lines: DataFrame, *, keep: list[str] | None = None,
+                         action_index: int = VALUE_FIELDS["action_type"]) -> DataFrame:
     """The seven value fields of every valid user line, as text, with its source position and time.
 
-    ``keep`` names further line columns to carry along.
+    ``keep`` names further line columns to carry along. ``action_index`` is
+    the token read as the action, for logs that carry it in another place;
+    values there that are no action code count nowhere.
     """
     keep = keep or []
     valid = valid_user_lines(lines)
@@ -177,7 +180,7 @@ def project_user_actions(lines: DataFrame, *, keep: list[str] | None = None) ->
             .select(*LINE_KEY, "ts", *keep, tokens.alias("_tokens"))
             .select(*LINE_KEY, "ts", *keep,
                     *[F.get(F.col("_tokens"), pos).alias(name)
-                      for name, pos in VALUE_FIELDS.items()]))
+                      for name, pos in (VALUE_FIELDS | {"action_type": action_index}).items()]))
 
 
 def filter_action(actions: DataFrame, action: str = "2") -> DataFrame:

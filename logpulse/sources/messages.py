@@ -44,7 +44,7 @@ TYPED_FORMATS = ("parquet", "orc")
 def read_message_files(spark: SparkSession, path: str, *, fmt: str = "parquet",
                        streaming: bool = False,
                        max_files_per_trigger: int | None = None,
-                       file_pattern: str | None = None, spread: bool = True) -> DataFrame:
+                       file_pattern: str | None = None) -> DataFrame:
     """Read message files (one file, a folder or a glob) with the envelope schema.
 
     For Parquet and ORC the file schema is checked against the envelope
@@ -53,8 +53,6 @@ def read_message_files(spark: SparkSession, path: str, *, fmt: str = "parquet",
     that does not fit the envelope fails the read. Streaming reads take a
     folder and pick files up in arrival order, ``max_files_per_trigger`` at a
     time; ``file_pattern`` limits either read to the matching file names.
-    ``spread=False`` keeps the scan order, for jobs that depend on arrival
-    order.
     """
     def reader(base):
         base = base.format(fmt)
@@ -68,17 +66,27 @@ def read_message_files(spark: SparkSession, path: str, *, fmt: str = "parquet",
         found = reader(spark.read).load(path)
         check_envelope(found.schema)
         if not streaming:
-            scanned = found.select(*ENVELOPE.names)
-            return spread_small_input(scanned) if spread else scanned
+            return spread_small_input(found.select(*ENVELOPE.names))
     if not streaming:
-        scanned = reader(spark.read).schema(ENVELOPE).load(path)
-        return spread_small_input(scanned) if spread else scanned
+        return spread_small_input(reader(spark.read).schema(ENVELOPE).load(path))
     stream = reader(spark.readStream).schema(ENVELOPE)
     if max_files_per_trigger:
         stream = stream.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return stream.load(path)
 
 
+def read_messages_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """Messages of Parquet files with their ``arrival``, which sorts them as a file stream takes them.
+
+    It holds the time of the file, its path and the row in it.
+    """
+    found = spark.read.parquet(path)
+    check_envelope(found.schema)
+    arrival = F.struct(F.col("_metadata.file_modification_time").alias("modified"),
+                       F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    return found.select(*ENVELOPE.names, arrival.alias("arrival"))
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 

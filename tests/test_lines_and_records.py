@@ -8,6 +8,7 @@ import pytest
 
 from logpulse.operators import lines as L
 from logpulse.operators import records as R
+from logpulse.operators.counts import action_counts
 from logpulse.schemas import ENVELOPE
 
 T0 = dt.datetime(2025, 11, 11, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -151,3 +152,13 @@ def test_a_message_redelivered_many_times_counts_once(spark):
     df = spark.createDataFrame(hot + other, ENVELOPE).repartition(8)
     got = {r.merchant_id: (r.click, r.buy) for r in merchant_action_counts(user_actions_of(df)).collect()}
     assert got == {"4001": (0, 1), "7": (20, 0)}
+
+
+def test_action_position_and_counter_names_can_be_set(spark):
+    line = "用户ID:1,i:2,c:3,m:9,b:5,x:1,a:2"
+    lines = spark.createDataFrame([("t", 0, 1, 0, None, line)],
+                                  "src_topic string, src_partition int, src_offset long, line_no int, ts timestamp, line string")
+    actions = R.project_user_actions(lines, action_index=11)
+    names = {"0": "click", "1": "buy", "2": "add", "3": "favor"}
+    assert action_counts(actions, "merchant_id").first().asDict() == {"merchant_id": "9", "click": 0, "add": 1, "buy": 0, "favor": 0}
+    assert action_counts(actions, "merchant_id", names).first().buy == 1
