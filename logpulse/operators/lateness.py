@@ -24,7 +24,7 @@ from logpulse.operators.records import filter_action, project_user_actions
 from logpulse.schemas import LINE_KEY
 
 # Rows of a file are sorted in blocks of two to this power.
-BLOCK_BITS = 20
+BLOCK_BITS = 16
 
 
 def with_arrival_watermark(rows: DataFrame, lateness_seconds: int) -> DataFrame:

@@ -23,7 +23,7 @@ from logpulse.operators.archive import keyed_lines, keyed_valid_lines, raw_cells
 from logpulse.plans.jobs import Targets, run_user_lines, user_actions_of
 from logpulse.schemas import CELL, LINE_KEY
 from logpulse.session import new_run_dir
-from logpulse.sinks.cells import append_new_cells, create_cell_store, days_of, read_cell_store
+from logpulse.sinks.cells import create_cell_store
 from logpulse.sinks.counters import apply_counts, create_counter_store, read_counter_store
 from logpulse.sinks.outputs import error_records, forward_errors, write_lines_by_route, write_quarantine
 from logpulse.sinks.peak import create_peak_store, read_peak_store, update_peak_store
@@ -341,11 +341,9 @@ def raw_archive_job(spark: SparkSession, folder: str) -> DataFrame:
 def structured_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-label cells of every valid user line to a new archive and read it back."""
     root = new_run_dir(spark, "structured-archive")
-    create_cell_store(None, root)
-    messages = raw_messages(spark, folder)
-    user = L.route_user(L.split_lines(messages))
-    append_new_cells(keyed_valid_lines(user), root, structured_cells_of, days=days_of(messages))
-    return read_cell_store(spark, root)
+    user = L.route_user(L.split_lines(raw_messages(spark, folder)))
+    structured_cells_of(keyed_valid_lines(user).distinct()).write.parquet(root)
+    return spark.read.parquet(root)
 
 
 def error_forward_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,7 +84,7 @@ def read_messages_in_order(spark: SparkSession, path: str) -> DataFrame:
     check_envelope(found.schema)
     arrival = F.struct(F.col("_metadata.file_modification_time").alias("modified"),
                        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    return found.select(*ENVELOPE.names, arrival.alias("arrival"))
+    return spread_small_input(found.select(*ENVELOPE.names, arrival.alias("arrival")))
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
