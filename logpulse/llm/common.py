@@ -49,16 +49,17 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, size: int) -> Ite
     Rows of a group are equal in the first `keys` columns.
     """
     held: list[list[np.ndarray]] = []
-    rows = 0
+    rows, enough = 0, size
     for batch in batches:
         held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
         rows += batch.num_rows
-        if rows < size:
+        if rows < enough:
             continue
         columns = [np.concatenate(x) for x in zip(*held)]
         cut = int(np.argmax(np.logical_and.reduce([c == c[-1] for c in columns[:keys]])))
         if cut:
             yield [c[:cut] for c in columns]
         held, rows = [[c[cut:] for c in columns]], rows - cut
+        enough = max(size, 2 * rows)  # so that a large group isn't joined anew for every batch
     if rows:
         yield [np.concatenate(x) for x in zip(*held)]

@@ -10,6 +10,10 @@ first digit of the sort is that gram; the second is everything within reach of
 it. Where both are equal, all windows around the anchor repeat. Only anchors
 with equal grams in different surroundings, at the edges of repeats, are
 sorted byte by byte.
+
+No gram is sorted in one task however often it occurs. Anchors are dealt out by
+ranges of gram and surroundings, so that a frequent gram spans many tasks, and
+the edges of a frequent gram are grouped by each of their windows instead.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import saved, whole_groups, whole_text
+from logpulse.llm.common import saved, small_side, whole_groups, whole_text
 
 #: Bytes of a gram; a power of two.
 GRAM = 32
@@ -31,6 +35,8 @@ PIECE = 1 << 17
 BLOCK = 1_000_000
 #: Suffixes sorted at once.
 SUFFIXES = 1_000_000
+#: Edges of one gram that a task sorts; those of more frequent grams are grouped by window.
+GROUP = 100_000
 _RANDOM = np.random.default_rng(1)
 _LETTER = _RANDOM.integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTOR = _RANDOM.integers(1 << 63, size=8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -115,7 +121,8 @@ def _settled(rows: np.ndarray, only_edges: bool) -> pa.RecordBatch:
     """Anchors with an equal one before them turned into runs to remove; the others stay.
 
     rows are ordered by gram, surroundings, document and place. Runs have place
-    -1. With only_edges, anchors stay only if their gram has other surroundings too.
+    -1. With only_edges, anchors stay only if their gram has other surroundings
+    too, or may have some beyond the first or last row.
     """
     gram, around, doc, place, first, last = rows
     same_gram = gram[1:] == gram[:-1]
@@ -125,7 +132,7 @@ def _settled(rows: np.ndarray, only_edges: bool) -> pa.RecordBatch:
     stay = ~run
     if only_edges:
         kept = gram[stay]
-        equal = np.concatenate(([False], kept[1:] == kept[:-1], [False]))
+        equal = np.concatenate(([True], kept[1:] == kept[:-1], [True]))
         stay[stay] = equal[1:] | equal[:-1]
     spread = _mixed(cut[0].view(np.uint64) * _FACTOR[7] + cut[1].astype(np.uint64)).view(np.int64)
     none = np.full(len(spread), -1)
@@ -209,22 +216,9 @@ def _sort_edges(width: int):
     return sort
 
 
-def repeated_runs(docs: DataFrame, width: int = 100) -> DataFrame:
-    """(doc_id, first, last): bytes of texts covered by a string of width bytes that starts earlier.
-
-    Earlier is in a document of smaller doc_id, or before it in the same one.
-    Runs of a document may overlap. No string spans two documents.
-    """
+def _with_bytes(edges: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """gram, doc_id and place of anchors, with the size of their text and the bytes in reach of them."""
     reach = width - GRAM
-    texts = docs.select("doc_id", whole_text().alias("text")).where("doc_id is not null")
-    anchors = texts.mapInArrow(_find_anchors(width), COLUMNS)
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, 1, BLOCK // 4):
-            yield _settled(np.stack([x.astype(np.int64) for x in rows]), True)
-
-    order = ["gram", "around", "doc_id", "place"]
-    rows = saved(anchors.repartition("gram").sortWithinPartitions(*order).mapInArrow(settle, COLUMNS))
 
     @F.arrow_udf("array<binary>")
     def surroundings(texts: pa.Array, places: pa.Array) -> pa.Array:
@@ -234,17 +228,52 @@ def repeated_runs(docs: DataFrame, width: int = 100) -> DataFrame:
             out.append([text[p : p + reach + width] for p in row])
         return pa.array(out, pa.list_(pa.binary()))
 
-    edges = rows.where("place >= 0").groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram")).alias("edges"))
+    edges = edges.groupBy("doc_id").agg(F.collect_list(F.struct("place", "gram")).alias("edges"))
     edges = texts.join(edges.hint("shuffle_hash"), "doc_id")
     edges = edges.select("doc_id", F.octet_length("text").alias("size"), "edges", surroundings("text", F.col("edges.place")).alias("data"))
     edges = edges.select("doc_id", "size", F.explode(F.arrays_zip("edges", "data")).alias("e"))
-    edges = edges.select(F.col("e.edges.gram"), "doc_id", F.col("e.edges.place"), "size", F.col("e.data"))
-    edges = edges.repartition("gram").sortWithinPartitions("gram", "doc_id", "place")
-    sorted_edges = edges.mapInArrow(_sort_edges(width), "doc_id bigint, first int, last int")
-    return rows.where("place < 0").select("doc_id", "first", "last").unionByName(sorted_edges)
+    return edges.select(F.col("e.edges.gram"), "doc_id", F.col("e.edges.place"), "size", F.col("e.data"))
+
 
+def _repeats_by_window(edges: DataFrame, width: int) -> DataFrame:
+    """(doc_id, first, last) of each window around an edge that also starts earlier around another."""
+    reach = width - GRAM
+    begin = F.explode(F.sequence(F.greatest(F.lit(0), F.col("place") - reach), F.least("place", F.col("size") - width)))
+    windows = edges.select("doc_id", "place", "data", begin.alias("first"))
+    window = F.substring("data", F.col("first") - F.col("place") + reach + 1, F.lit(width))
+    windows = windows.select("doc_id", "first", F.xxhash64(window).alias("one"), F.xxhash64(F.lit("two"), window).alias("two"))
+    earliest = windows.groupBy("one", "two").agg(F.min(F.struct("doc_id", "first")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(earliest, ["one", "two"]).where(F.struct("doc_id", "first") > F.col("earliest"))
+    return later.select("doc_id", "first", (F.col("first") + width).alias("last"))
+
+
+def repeated_runs(docs: DataFrame, width: int = 100, group: int = GROUP) -> DataFrame:
+    """(doc_id, first, last): bytes of texts covered by a string of width bytes that starts earlier.
 
-def without_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
+    Earlier is in a document of smaller doc_id, or before it in the same one.
+    Runs of a document may overlap. No string spans two documents. Both ways to
+    compare edges, of up to `group` for a gram and of more, find the same runs.
+    """
+    texts = docs.select("doc_id", whole_text().alias("text")).where("doc_id is not null")
+    anchors = texts.mapInArrow(_find_anchors(width), COLUMNS)
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, 2, BLOCK // 4):
+            yield _settled(np.stack([x.astype(np.int64) for x in rows]), True)
+
+    order = ["gram", "around", "doc_id", "place"]
+    rows = saved(anchors.repartitionByRange("gram", "around").sortWithinPartitions(*order).mapInArrow(settle, COLUMNS))
+    runs, edges = rows.where("place < 0").select("doc_id", "first", "last"), rows.where("place >= 0")
+    frequent = saved(edges.groupBy("gram").count().where(F.col("count") > group).select("gram"))
+    if not frequent.isEmpty():
+        side = small_side(frequent)
+        runs = runs.unionByName(_repeats_by_window(saved(_with_bytes(edges.join(side, "gram", "left_semi"), texts, width)), width))
+        edges = edges.join(side, "gram", "left_anti")
+    edges = _with_bytes(edges, texts, width).repartition("gram").sortWithinPartitions("gram", "doc_id", "place")
+    return runs.unionByName(edges.mapInArrow(_sort_edges(width), "doc_id bigint, first int, last int"))
+
+
+def without_repeats(docs: DataFrame, width: int = 100, group: int = GROUP) -> DataFrame:
     """What is left of each text once repeated passages are cut out.
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs cut out) and kept (the
@@ -253,7 +282,7 @@ def without_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
     the texts as given. Null counts as empty, and texts shorter than width stay
     whole. Other columns are ignored; an empty table gives an empty result.
     """
-    runs = repeated_runs(docs, width).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    runs = repeated_runs(docs, width, group).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     @F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:

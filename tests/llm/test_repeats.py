@@ -37,8 +37,9 @@ def passages():
     return texts
 
 
-def found(spark, texts, **kinds):
-    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(table(spark, texts).repartition(6)).collect()}
+def found(spark, texts, **limits):
+    rows = without_repeats(table(spark, texts).repartition(6), **limits).collect()
+    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows}
     return [rows[i] for i in range(len(texts))]
 
 
@@ -47,6 +48,14 @@ def test_cuts_equal_those_of_every_window(spark):
     assert found(spark, texts) == plain_left(texts)
 
 
+def test_edges_of_frequent_grams_give_the_same_cuts(spark):
+    line = prose(5, 12)
+    shared = [prose(i, 9) + line[:size] + prose(-i, 9) for i, size in enumerate([60, 90, 99, 100, 104] * 12)]
+    texts = shared + passages() + odd_texts()
+    for group in (0, 20):
+        assert found(spark, texts, group=group) == plain_left(texts)
+
+
 def test_long_texts_are_taken_in_pieces(spark):
     base = prose(77, 25_000)
     texts = [base, prose(78, 500) + base[120_000:150_000] + "end" + base[:131_072], base[131_000:131_150]]
