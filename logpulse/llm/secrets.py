@@ -2,13 +2,14 @@
 
 Every run of key characters long enough to be a credential is a candidate. The
 forest tells credentials from ids, numbers and long words by the candidate's
-length, the way its characters change, how much of it are words, and what
-stands around it.
+length, the way its characters change, how much of it dictionary words cover,
+whether it is part of a path, and which words stand next to it.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -26,34 +27,66 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 NAMED = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)s?\W{0,6}$")
 #: Names of things that look like credentials.
 HARMLESS = re.compile(r"(?i)(?:sha\d*|md5|checksum|digest|commit|revision|uuid|guid|etag|integrity|order|invoice|phone|isbn|example|placeholder)\W{0,6}$")
-#: Frequent letter pairs of words; random strings have few of them.
-PAIRS = frozenset("th he in er an re nd on en at ou ed ha to or it is hi es ng st ar te se me sa ne wa ve le no ta al de ot so io ti ch ei ie la os as ue ra co".split())
-FEATURES = "array<struct<start:bigint,length:bigint,values:array<double>>>"
+#: Words of the dictionary, the most frequent ones of all texts; the list goes to every task.
+DICTIONARY_WORDS = 50_000
+#: Letters of a dictionary word; shorter ones turn up in random strings.
+SHORTEST, LONGEST = 4, 24
+#: Buckets into which the words next to a candidate are hashed.
+NEIGHBOURS = 64
+_LETTERS = re.compile(r"[^\W\d_]+")
+FEATURES = "array<struct<start:bigint,length:bigint,values:array<double>,named:boolean>>"
 
 
-def finding_features(text: str, start: int, end: int) -> list[float]:
+def common_words(text: Column, rows: DataFrame, most: int = DICTIONARY_WORDS) -> frozenset[str]:
+    """The most frequent words of a text column that stand on their own, counted over all rows."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(rf"\b[a-z]{{{SHORTEST},{LONGEST}}}\b"), F.lit(0))
+    counts = rows.select(F.explode(words).alias("word")).groupBy("word").count()
+    return frozenset(r.word for r in counts.orderBy(F.desc("count"), "word").limit(most).collect())
+
+
+def dictionary_coverage(value: str, words: frozenset[str]) -> float:
+    """Share of the characters that dictionary words cover, taking the longest word at each place."""
+    covered = 0
+    for run in re.findall(rf"[a-z]{{{SHORTEST},}}", value.lower()):
+        at = 0
+        while at <= len(run) - SHORTEST:
+            size = next((n for n in range(min(LONGEST, len(run) - at), SHORTEST - 1, -1) if run[at : at + n] in words), 0)
+            covered += size
+            at += size or 1
+    return covered / len(value)
+
+
+def finding_features(text: str, start: int, end: int, words: frozenset[str]) -> list[float]:
     """Features of the candidate text[start:end] and its surroundings."""
-    value, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 2]
+    value, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 40]
     kinds = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value])
-    letters = re.findall(r"[a-z]{2}", value.lower()) + re.findall(r"[a-z]{2}", value[1:].lower())
+    neighbours = np.zeros(NEIGHBOURS)
+    for word in _LETTERS.findall(before.lower())[-2:] + _LETTERS.findall(after.lower())[:1]:
+        neighbours[zlib.crc32(word.encode()) % NEIGHBOURS] = 1
     return [
         float(len(value)), float(np.mean(kinds[1:] != kinds[:-1])), float(np.mean(kinds == 0)), len({*value}) / len(value),
-        sum(p in PAIRS for p in letters) / len(value), float(value.count("/") + value.count(".")), float(bool(re.fullmatch(r"[0-9a-fA-F]+", value))),
-        float(bool(NAMED.search(before))), float(bool(HARMLESS.search(before))), float(before[-1:] in "\"'" and after[:1] in "\"'" and bool(after)),
+        dictionary_coverage(value, words), float(value.count("/")), float(value.count(".")), float(before[-1:] in {"/", ":", "@", "\\"}),
+        float(bool(re.fullmatch(r"[0-9a-fA-F]+", value))), float(before[-1:] in {'"', "'"} and before[-1:] == after[:1]), *neighbours.tolist(),
     ]
 
 
-def candidates(text: Column) -> Column:
-    """Place, length and features of every candidate in whole texts."""
+def candidates(text: Column, words: frozenset[str]) -> Column:
+    """Place, length and features of every candidate in whole texts, and whether its name is one of a credential."""
 
     @F.arrow_udf(FEATURES)
     def found(texts: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("values", pa.list_(pa.float64()))]))
+        parts = [("start", pa.int64()), ("length", pa.int64()), ("values", pa.list_(pa.float64())), ("named", pa.bool_())]
         rows = []
         for text in texts.to_pylist():
-            spans = [m.span() for m in CANDIDATE.finditer(text) if any(c.isdigit() for c in m[0])]
-            rows.append([{"start": a, "length": b - a, "values": finding_features(text, a, b)} for a, b in spans])
-        return pa.array(rows, kind)
+            row = []
+            for match in CANDIDATE.finditer(text):
+                if any(c.isdigit() for c in match[0]):
+                    start, end = match.span()
+                    before = text[max(0, start - 40) : start]
+                    named = bool(NAMED.search(before)) and not HARMLESS.search(before)
+                    row.append({"start": start, "length": end - start, "values": finding_features(text, start, end, words), "named": named})
+            rows.append(row)
+        return pa.array(rows, pa.list_(pa.struct(parts)))
 
     return found(F.coalesce(text, F.lit("")))
 
@@ -67,10 +100,12 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, most: int =
     harmless name or to none as false positives. Of more than `most` findings
     the ones of the smallest hashes are taken. If all are of one kind, so are all
     scores. Null and empty texts have no candidates; other columns are ignored.
+    The names themselves are no features: the forest finds out from reviewed or
+    named examples which words next to a candidate matter.
     """
-    rows = saved(docs.select("doc_id", F.explode(candidates(whole_text())).alias("c")).select("doc_id", "c.*"))
+    rows = saved(docs.select("doc_id", F.explode(candidates(whole_text(), common_words(whole_text(), docs))).alias("c")).select("doc_id", "c.*"))
     if findings is None:
-        known = rows.withColumn("secret", (F.col("values")[7] > F.col("values")[8]).cast("double"))
+        known = rows.withColumn("secret", F.col("named").cast("double"))
     else:
         known = rows.join(findings.where("secret is not null").select("doc_id", "start", F.col("secret").cast("double")), ["doc_id", "start"])
     known = known.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(most)
@@ -79,6 +114,6 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, most: int =
     if len(kinds) < 2:
         scored = rows.withColumn("score", F.lit(kinds[0] if kinds else 0.0))
     else:
-        forest = RandomForestClassifier(labelCol="secret", numTrees=20, maxDepth=6, seed=1).fit(known)
+        forest = RandomForestClassifier(labelCol="secret", numTrees=50, maxDepth=8, featureSubsetStrategy="onethird", seed=1).fit(known)
         scored = forest.transform(rows.withColumn("features", array_to_vector("values"))).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "start", "length", "score", (F.col("score") >= threshold).alias("is_secret"))

@@ -4,7 +4,7 @@ import hashlib
 
 from rows import odd_texts, prose, table
 
-from logpulse.llm.secrets import scan_secrets
+from logpulse.llm.secrets import dictionary_coverage, scan_secrets
 
 
 def made_up(i):
@@ -32,3 +32,23 @@ def test_reviewed_findings_decide(spark):
 def test_nothing_to_find(spark):
     assert scan_secrets(table(spark, [])).count() == 0
     assert scan_secrets(table(spark, [None, "", "word"])).count() == 0
+
+
+def test_unseen_findings_are_judged_by_shape_and_neighbours(spark):
+    """Made-up long file names and keys; reviewers saw the first half only."""
+    texts = []
+    for i in range(400):
+        key = hashlib.sha256(str(i).encode()).hexdigest()[:32]
+        path = f"/srv/{prose(i, 3).split()[0]}/garden-window-{i}.letter"
+        texts.append(f"{prose(i, 12)} value {key if i % 2 else path} {prose(i + 1, 5)} garden window letter ")
+    docs = table(spark, texts)
+    reviewed = spark.createDataFrame([(r.doc_id, r.start, r.doc_id % 2) for r in scan_secrets(docs).collect() if r.doc_id < 200], "doc_id bigint, start bigint, secret int")
+    rows = [r for r in scan_secrets(docs, reviewed).collect() if r.doc_id >= 200]
+    assert len(rows) == 200 and sum(r.is_secret == (r.doc_id % 2 == 1) for r in rows) >= 196
+
+
+def test_dictionary_coverage():
+    words = frozenset(["garden", "gard", "window"])
+    assert dictionary_coverage("Garden-window/12", words) == 12 / 16
+    assert dictionary_coverage("f3a9gardx0", words) == 4 / 10
+    assert dictionary_coverage("0123456789abcdef", words) == 0
