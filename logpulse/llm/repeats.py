@@ -216,6 +216,11 @@ def _sort_edges(width: int):
     return sort
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """doc_id and text of documents with an id; joins by id over this same table share one shuffle of the texts."""
+    return docs.select("doc_id", whole_text().alias("text")).where("doc_id is not null")
+
+
 def _with_bytes(edges: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """gram, doc_id and place of anchors, with the size of their text and the bytes in reach of them."""
     reach = width - GRAM
@@ -254,7 +259,7 @@ def repeated_runs(docs: DataFrame, width: int = 100, group: int = GROUP) -> Data
     Runs of a document may overlap. No string spans two documents. Both ways to
     compare edges, of up to `group` for a gram and of more, find the same runs.
     """
-    texts = docs.select("doc_id", whole_text().alias("text")).where("doc_id is not null")
+    texts = _texts(docs)
     anchors = texts.mapInArrow(_find_anchors(width), COLUMNS)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -280,7 +285,7 @@ def without_repeats(docs: DataFrame, width: int = 100, group: int = GROUP) -> Da
     bytes left, which may be cut inside a character) for each row of docs. A byte
     goes if a string of width bytes over it also starts earlier; what counts is
     the texts as given. Null counts as empty, and texts shorter than width stay
-    whole. Other columns are ignored; an empty table gives an empty result.
+    whole, as do those without a doc_id. Other columns are ignored; an empty table gives an empty result.
     """
     runs = repeated_runs(docs, width, group).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
@@ -296,5 +301,6 @@ def without_repeats(docs: DataFrame, width: int = 100, group: int = GROUP) -> Da
         kinds = [pa.int64()] * 3 + [pa.binary()]
         return pa.StructArray.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names)
 
-    both = docs.select("doc_id", whole_text().alias("text")).join(runs.hint("shuffle_hash"), "doc_id", "left")
+    unnamed = docs.where("doc_id is null").select("doc_id", whole_text().alias("text"))
+    both = _texts(docs).join(runs.hint("shuffle_hash"), "doc_id", "left").unionByName(unnamed, allowMissingColumns=True)
     return both.select("doc_id", cut("text", "runs").alias("left")).select("doc_id", "left.*")

@@ -62,6 +62,12 @@ def test_long_texts_are_taken_in_pieces(spark):
     assert found(spark, texts) == plain_left(texts)
 
 
+def test_texts_without_an_id_stay_whole(spark):
+    rows = [(None, "ab" * 90), (None, "ab" * 90), (1, "ab" * 90), (2, "ab" * 90)]
+    left = without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in left) == [(0, 0), (0, 0), (1, 178), (2, 180)]
+
+
 def test_empty_table(spark):
     assert without_repeats(table(spark, [])).count() == 0
 
