@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import saved, whole_text
+from logpulse.llm.common import frequent_words, saved, whole_text
 
 #: Labelled findings that the forest learns from, at most.
 TRAINING_FINDINGS = 20_000
@@ -27,8 +27,8 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
 NAMED = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)s?\W{0,6}$")
 #: Names of things that look like credentials.
 HARMLESS = re.compile(r"(?i)(?:sha\d*|md5|checksum|digest|commit|revision|uuid|guid|etag|integrity|order|invoice|phone|isbn|example|placeholder)\W{0,6}$")
-#: Words of the dictionary, the most frequent ones of all texts; the list goes to every task.
-DICTIONARY_WORDS = 50_000
+#: Dictionary words make up one in so many of all texts' words or more, which bounds the list that every task gets.
+RAREST_WORD = 200_000
 #: Letters of a dictionary word; shorter ones turn up in random strings.
 SHORTEST, LONGEST = 4, 24
 #: Buckets into which the words next to a candidate are hashed.
@@ -37,11 +37,10 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 FEATURES = "array<struct<start:bigint,length:bigint,values:array<double>,named:boolean>>"
 
 
-def common_words(text: Column, rows: DataFrame, most: int = DICTIONARY_WORDS) -> frozenset[str]:
-    """The most frequent words of a text column that stand on their own, counted over all rows."""
+def common_words(text: Column, rows: DataFrame, rarest: int = RAREST_WORD) -> frozenset[str]:
+    """The frequent words of a text column that stand on their own, counted over all rows."""
     words = F.regexp_extract_all(F.lower(text), F.lit(rf"\b[a-z]{{{SHORTEST},{LONGEST}}}\b"), F.lit(0))
-    counts = rows.select(F.explode(words).alias("word")).groupBy("word").count()
-    return frozenset(r.word for r in counts.orderBy(F.desc("count"), "word").limit(most).collect())
+    return frozenset(frequent_words(rows.select(F.explode(words).alias("word")), rarest))
 
 
 def dictionary_coverage(value: str, words: frozenset[str]) -> float:

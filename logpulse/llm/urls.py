@@ -18,10 +18,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import saved
+from logpulse.llm.common import frequent_words, saved
 
-#: Words with which names are split, the most frequent ones; the list goes to every task.
-DICTIONARY_WORDS = 50_000
+#: Words with which names are split make up one in so many of all or more, which bounds the list that every task gets.
+RAREST_WORD = 200_000
 #: Words of unwanted hosts, by which addresses are labelled for training.
 UNWANTED = "casino bet bets poker pills viagra adult porn xxx spam ads track tracker malware phishing warez loan loans".split()
 #: Dimensions into which the words of an address are hashed.
@@ -93,11 +93,10 @@ def address_words(host: Column, path: Column, counts: dict[str, int]) -> Column:
     return words(host, path)
 
 
-def word_frequencies(text: Column, rows: DataFrame, most: int = DICTIONARY_WORDS) -> dict[str, int]:
-    """The most frequent words of two letters or more of a text column, counted over all rows."""
-    words = rows.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{2,24}"), F.lit(0))).alias("word"))
-    counts = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()
-    return {r.word: r["count"] for r in counts}
+def word_frequencies(text: Column, rows: DataFrame, rarest: int = RAREST_WORD) -> dict[str, int]:
+    """The frequent words of two letters or more of a text column, counted over all rows."""
+    words = F.regexp_extract_all(F.lower(text), F.lit("[a-z]{2,24}"), F.lit(0))
+    return frequent_words(rows.select(F.explode(words).alias("word")), rarest)
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], counts: dict[str, int], unwanted: list[str] = UNWANTED) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 
 from rows import odd_texts, prose, table
 
+from logpulse.llm.common import frequent_words
 from logpulse.llm.secrets import dictionary_coverage, scan_secrets
 
 
@@ -47,6 +48,13 @@ def test_unseen_findings_are_judged_by_shape_and_neighbours(spark):
     assert len(rows) == 200 and sum(r.is_secret == (r.doc_id % 2 == 1) for r in rows) >= 196
 
 
+def test_frequent_words_are_bounded_by_their_share(spark):
+    words = spark.createDataFrame([(w,) for w in ["river"] * 60 + ["stone"] * 30 + [f"w{i}" for i in range(10)]], "word string")
+    assert frequent_words(words, 4) == {"river": 60, "stone": 30}
+    assert len(frequent_words(words, 100)) == 12
+    assert frequent_words(words.limit(0), 4) == {}
+
+
 def test_dictionary_coverage():
     words = frozenset(["garden", "gard", "window"])
     assert dictionary_coverage("Garden-window/12", words) == 12 / 16
