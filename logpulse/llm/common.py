@@ -13,6 +13,8 @@ from logpulse.session import shared_root
 
 #: Rows up to which a side of a join may be sent to every executor.
 BROADCAST_ROWS = 20_000
+#: A key is frequent if it has one in so many of all rows or more.
+FREQUENT_KEYS = 1_000
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -44,6 +46,35 @@ def frequent_words(words: DataFrame, rarest: int) -> dict[str, int]:
     return {r.word: r.n for r in counts.where(F.col("n") * rarest >= total).collect()}
 
 
+def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """rows with the columns of table, which has each key once; rows without a match are left out.
+
+    Keys of many rows are sent to every task, so that no task gets all rows of
+    one. Both sides should be cheap to compute again.
+    """
+    counts = saved(rows.groupBy(key).agg(F.count("*").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    often = F.broadcast(counts.where(F.col("n") * FREQUENT_KEYS >= total).select(key))
+    common = rows.join(F.broadcast(table.join(often, key, "left_semi")), key)
+    return common.unionByName(rows.join(often, key, "left_anti").join(table, key))
+
+
+def words_inside(names: DataFrame, counts: DataFrame, shortest: int, longest: int) -> DataFrame:
+    """Each distinct name with the counted words that stand anywhere in it.
+
+    names: name; counts: word and times, each word once. Returns name and words,
+    an array of (word, times), for the names that have any.
+    """
+
+    @F.arrow_udf("array<string>")
+    def parts(names: pa.Array) -> pa.Array:
+        sizes = range(shortest, longest + 1)
+        return pa.array([list({n[a : a + k] for k in sizes for a in range(len(n) - k + 1)}) for n in names.to_pylist()], pa.list_(pa.string()))
+
+    pairs = names.select("name", F.explode(parts("name")).alias("word"))
+    return looked_up(pairs, counts, "word").groupBy("name").agg(F.collect_list(F.struct("word", "times")).alias("words"))
+
+
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of docs whose doc_id is in ids, with the columns of docs.
 

@@ -1,9 +1,10 @@
-"""Secret scan: long random-looking strings, sifted by a random forest.
+"""Secret scan: values that may be credentials, sifted by a random forest.
 
-Every run of key characters long enough to be a credential is a candidate. The
-forest tells credentials from ids, numbers and long words by the candidate's
-length, the way its characters change, how much of it dictionary words cover,
-whether it is part of a path, and which words stand next to it.
+Every long run of key characters with a digit is a candidate, and so is every
+value, of any length, that follows the name of a credential. The forest tells
+credentials from ids, numbers and words by the candidate's length, the way its
+characters change, how much of it dictionary words cover, whether it is part of
+a path, and which words stand next to it.
 """
 
 from __future__ import annotations
@@ -18,35 +19,49 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import frequent_words, saved, whole_text
+from logpulse.llm.common import looked_up, saved, whole_text, words_inside
 
 #: Labelled findings that the forest learns from, at most.
 TRAINING_FINDINGS = 20_000
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
+#: A candidate without the names and equals signs before it; those that pad its end stay.
+VALUE = re.compile(r"(?:[^=]*+=++)*(.{16,})")
+_NAMES = r"(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)s?"
 #: Names to which credentials are given.
-NAMED = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|bearer|credential)s?\W{0,6}$")
+NAMED = re.compile(rf"(?i){_NAMES}\W{{0,6}}$")
+#: What follows such a name: a value in quotes, or one up to white space or a mark that ends it.
+GIVEN = re.compile(
+    rf"""(?i){_NAMES}(?P<sign>(?=[\s"'`\])}}\\=:>!])["'`\])}}\\]*+\s*+(?:!?[=:>]++\s*+)?+)"""
+    r"""(?:(?P<quote>\\?["'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\r\n]))++)(?P=quote)"""
+    rf"""|["'`]?(?![\w.-]*{_NAMES}["'`]?\s*+[=:])(?P<plain>[^\s"'`<>&;,]*[^\s"'`<>&;,.:)\]}}]))"""
+)
+#: One of these stands in every text that has such a name.
+_HINTS = "token secret passw pwd key auth bearer credential".split()
 #: Names of things that look like credentials.
 HARMLESS = re.compile(r"(?i)(?:sha\d*|md5|checksum|digest|commit|revision|uuid|guid|etag|integrity|order|invoice|phone|isbn|example|placeholder)\W{0,6}$")
-#: Dictionary words make up one in so many of all texts' words or more, which bounds the list that every task gets.
-RAREST_WORD = 200_000
 #: Letters of a dictionary word; shorter ones turn up in random strings.
 SHORTEST, LONGEST = 4, 24
 #: Buckets into which the words next to a candidate are hashed.
 NEIGHBOURS = 64
 _LETTERS = re.compile(r"[^\W\d_]+")
-FEATURES = "array<struct<start:bigint,length:bigint,values:array<double>,named:boolean>>"
+FEATURES = "array<struct<start:bigint,length:bigint,values:array<double>,runs:array<string>,named:boolean>>"
 
 
-def common_words(text: Column, rows: DataFrame, rarest: int = RAREST_WORD) -> frozenset[str]:
-    """The frequent words of a text column that stand on their own, counted over all rows."""
+def word_counts(text: Column, rows: DataFrame) -> DataFrame:
+    """word and times of all dictionary words of a text column: those that stand on their own."""
     words = F.regexp_extract_all(F.lower(text), F.lit(rf"\b[a-z]{{{SHORTEST},{LONGEST}}}\b"), F.lit(0))
-    return frozenset(frequent_words(rows.select(F.explode(words).alias("word")), rarest))
+    return saved(rows.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("times")))
+
+
+def letter_runs(value: str) -> list[str]:
+    """The runs of letters that are long enough for a dictionary word."""
+    return re.findall(rf"[a-z]{{{SHORTEST},}}", value.lower())
 
 
 def dictionary_coverage(value: str, words: frozenset[str]) -> float:
     """Share of the characters that dictionary words cover, taking the longest word at each place."""
     covered = 0
-    for run in re.findall(rf"[a-z]{{{SHORTEST},}}", value.lower()):
+    for run in letter_runs(value):
         at = 0
         while at <= len(run) - SHORTEST:
             size = next((n for n in range(min(LONGEST, len(run) - at), SHORTEST - 1, -1) if run[at : at + n] in words), 0)
@@ -55,8 +70,19 @@ def dictionary_coverage(value: str, words: frozenset[str]) -> float:
     return covered / len(value)
 
 
-def finding_features(text: str, start: int, end: int, words: frozenset[str]) -> list[float]:
-    """Features of the candidate text[start:end] and its surroundings."""
+def covered_letters(runs: DataFrame, counts: DataFrame) -> DataFrame:
+    """name and covered, the letters that dictionary words cover, of each run of letters in column name that has any."""
+
+    @F.arrow_udf("double")
+    def covered(names: pa.Array, words: pa.Array) -> pa.Array:
+        return pa.array([len(n) * dictionary_coverage(n, frozenset(w)) for n, w in zip(names.to_pylist(), words.to_pylist())], pa.float64())
+
+    found = words_inside(runs.select("name").distinct(), counts, SHORTEST, LONGEST)
+    return saved(found.select("name", covered("name", F.col("words.word")).alias("covered")))
+
+
+def finding_features(text: str, start: int, end: int) -> list[float]:
+    """Features of the candidate text[start:end] and its surroundings, all but its dictionary coverage."""
     value, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 40]
     kinds = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in value])
     neighbours = np.zeros(NEIGHBOURS)
@@ -64,27 +90,49 @@ def finding_features(text: str, start: int, end: int, words: frozenset[str]) ->
         neighbours[zlib.crc32(word.encode()) % NEIGHBOURS] = 1
     return [
         float(len(value)), float(np.mean(kinds[1:] != kinds[:-1])), float(np.mean(kinds == 0)), len({*value}) / len(value),
-        dictionary_coverage(value, words), float(value.count("/")), float(value.count(".")), float(before[-1:] in {"/", ":", "@", "\\"}),
+        float(value.count("/")), float(value.count(".")), float(before[-1:] in {"/", ":", "@", "\\"}),
         float(bool(re.fullmatch(r"[0-9a-fA-F]+", value))), float(before[-1:] in {'"', "'"} and before[-1:] == after[:1]), *neighbours.tolist(),
     ]
 
 
-def candidates(text: Column, words: frozenset[str]) -> Column:
-    """Place, length and features of every candidate in whole texts, and whether its name is one of a credential."""
+def candidate_spans(text: str) -> list[tuple[int, int, bool]]:
+    """First and last place of each candidate, and whether it is given to the name of a credential.
+
+    A value after such a name and no more than white space counts as given to it
+    only if it is long and has a digit: most are words of a sentence.
+    """
+    given, rest, at = [], [], 0
+    lower = text.lower()
+    if any(hint in lower for hint in _HINTS):
+        for match in GIVEN.finditer(text):
+            start, end = match.span("quoted" if match["quoted"] else "plain")
+            value = text[start:end]
+            if match["sign"].strip():
+                given.append((start, end, True))
+            elif not re.search(r"\s", value):
+                given.append((start, end, len(value) >= 16 and any(c.isdigit() for c in value)))
+    for match in CANDIDATE.finditer(text):
+        start, end = VALUE.match(text, *match.span()).span(1)
+        while at < len(given) and given[at][1] <= start:
+            at += 1
+        if (at == len(given) or given[at][0] >= end) and any(c.isdigit() for c in text[start:end]):
+            before = text[max(0, start - 40) : start]
+            rest.append((start, end, bool(NAMED.search(before)) and not HARMLESS.search(before)))
+    return sorted(given + rest)
+
+
+def candidates(text: Column) -> Column:
+    """Place, length, features and runs of letters of every candidate in whole texts, and whether its name is one of a credential."""
 
     @F.arrow_udf(FEATURES)
     def found(texts: pa.Array) -> pa.Array:
-        parts = [("start", pa.int64()), ("length", pa.int64()), ("values", pa.list_(pa.float64())), ("named", pa.bool_())]
+        parts = [("start", pa.int64()), ("length", pa.int64()), ("values", pa.list_(pa.float64())), ("runs", pa.list_(pa.string())), ("named", pa.bool_())]
         rows = []
         for text in texts.to_pylist():
-            row = []
-            for match in CANDIDATE.finditer(text):
-                if any(c.isdigit() for c in match[0]):
-                    start, end = match.span()
-                    before = text[max(0, start - 40) : start]
-                    named = bool(NAMED.search(before)) and not HARMLESS.search(before)
-                    row.append({"start": start, "length": end - start, "values": finding_features(text, start, end, words), "named": named})
-            rows.append(row)
+            rows.append([
+                {"start": a, "length": b - a, "values": finding_features(text, a, b), "runs": letter_runs(text[a:b]), "named": named}
+                for a, b, named in candidate_spans(text)
+            ])
         return pa.array(rows, pa.list_(pa.struct(parts)))
 
     return found(F.coalesce(text, F.lit("")))
@@ -102,7 +150,12 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, most: int =
     The names themselves are no features: the forest finds out from reviewed or
     named examples which words next to a candidate matter.
     """
-    rows = saved(docs.select("doc_id", F.explode(candidates(whole_text(), common_words(whole_text(), docs))).alias("c")).select("doc_id", "c.*"))
+    rows = docs.select("doc_id", F.explode(candidates(whole_text())).alias("c")).select("doc_id", "c.*")
+    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()))
+    runs = rows.select("row", F.explode("runs").alias("name"))
+    covered = looked_up(runs, covered_letters(runs, word_counts(whole_text(), docs)), "name").groupBy("row").agg(F.sum("covered").alias("covered"))
+    coverage = F.coalesce(F.col("covered") / F.col("length"), F.lit(0.0))
+    rows = saved(rows.join(covered, "row", "left").withColumn("values", F.concat("values", F.array(coverage))).drop("row", "runs", "covered"))
     if findings is None:
         known = rows.withColumn("secret", F.col("named").cast("double"))
     else:

@@ -5,7 +5,7 @@ import hashlib
 from rows import odd_texts, prose, table
 
 from logpulse.llm.common import frequent_words
-from logpulse.llm.secrets import dictionary_coverage, scan_secrets
+from logpulse.llm.secrets import candidate_spans, dictionary_coverage, scan_secrets
 
 
 def made_up(i):
@@ -30,6 +30,30 @@ def test_reviewed_findings_decide(spark):
     assert all(r.is_secret == (r.doc_id % 4 == 1) for r in scan_secrets(docs, reviewed).collect())
 
 
+def test_values_given_to_a_name_are_candidates_of_their_own():
+    """Made-up credentials: after a name and an equals sign, short ones, and ones without a digit."""
+    key = "9f8e7d6c5b4a39281706f5e4"
+    texts = {
+        f"API_KEY={key}": key, f"http://x.org/?token={key}&page=1": key, 'password = "hunter2-Xy9"': "hunter2-Xy9",
+        'secret: "abcdEFghIJklMNopQRst"': "abcdEFghIJklMNopQRst", '{"pwd": "p@ss w!", "n": 1}': "p@ss w!", 'api_key = token = "abc"': "abc",
+    }
+    for text, value in texts.items():
+        assert [(text[a:b], named) for a, b, named in candidate_spans(text)] == [(value, True)]
+    text = f"the secret garden, COMMIT={key}"
+    assert [(text[a:b], named) for a, b, named in candidate_spans(text)] == [("garden", False), (key, False)]
+
+
+def test_assigned_and_short_credentials_are_found(spark):
+    """Made-up credentials and digests in the same form."""
+    texts = []
+    for i in range(400):
+        value = hashlib.sha256(str(i).encode()).hexdigest()
+        form = [f"API_KEY={value[:40]}", f"COMMIT={value[:40]}", f'password = "{value[:9]}-Xy"', f"call {10**18 + i}"][i % 4]
+        texts.append(f"{prose(i, 10)} {form} {prose(i + 1, 10)}")
+    rows = scan_secrets(table(spark, texts)).collect()
+    assert len(rows) == 400 and all(r.is_secret == (r.doc_id % 2 == 0) for r in rows)
+
+
 def test_nothing_to_find(spark):
     assert scan_secrets(table(spark, [])).count() == 0
     assert scan_secrets(table(spark, [None, "", "word"])).count() == 0
