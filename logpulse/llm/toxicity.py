@@ -26,23 +26,28 @@ ADDRESSED = "you your you're u du dich dein deine tu te ton toi vous tú ti uste
 #: Words before or after an insult among which one may address the reader.
 NEARBY = 5
 #: Digits and signs used in place of letters.
-DISGUISES = bytes.maketrans(b"013457@$!", b"oieastasi")
+DISGUISES = str.maketrans("013457@$!", "oieastasi")
 #: A word joins the lexicon if it is in so many toxic documents and share of them, and in few others.
 LEARNT_DOCUMENTS, LEARNT_SHARE, LEARNT_PURITY, LEARNT_WORDS = 5, 0.005, 0.7, 5_000
-_WORDS = re.compile(rb"[a-z\x80-\xff]+")
+_WORDS = re.compile(r"[^\W\d_]+")
 _ADDRESSED = frozenset(w.encode() for w in ADDRESSED)
 _KINDS = [np.isin(np.arange(256), list(x)) for x in (range(65, 91), range(97, 123), b"!?", b".,;:", b"*#$%&@0134578")]
 
 
+def letter_words(text: str) -> list[bytes]:
+    """The runs of letters of any script, as UTF-8."""
+    return " ".join(_WORDS.findall(text)).encode().split()
+
+
 def text_features(text: bytes, lexicon: frozenset[bytes]) -> list[float]:
     """Lexicon densities, insults near the second person, capitals, punctuation and disguises."""
     data = np.frombuffer(text, np.uint8)
     upper, lower, calls, stops, signs = (np.count_nonzero(kind[data]) for kind in _KINDS)
-    plain = text.decode(errors="replace").lower().encode()
-    words = _WORDS.findall(plain)
+    plain = text.decode(errors="replace").lower()
+    words = letter_words(plain)
     found = [i for i, w in enumerate(words) if w in lexicon]
     address = sum(not _ADDRESSED.isdisjoint(words[max(0, i - NEARBY) : i + NEARBY + 1]) for i in found)
-    hidden = sum(w in lexicon for w in _WORDS.findall(plain.translate(DISGUISES))) - len(found)
+    hidden = sum(w in lexicon for w in letter_words(plain.translate(DISGUISES))) - len(found)
     share = 100 / max(1, len(words))
     return [
         float(len(found)), share * len(found), float(len({words[i] for i in found})), share * address,

@@ -31,3 +31,11 @@ def test_features_see_disguises_and_address():
     lexicon = frozenset([b"idiot"])
     plain, hidden, none = (text_features(t, lexicon) for t in (b"You IDIOT!", b"an 1d10t there", b""))
     assert plain[0] == 1 and plain[3] > 0 and hidden[0] == 0 and hidden[-1] > 0 and none == [0.0] * 9
+
+
+def test_typographic_marks_are_no_letters():
+    """Made-up insults next to curly quotes, an ellipsis and a no-break space."""
+    for text in ("you \u201cidiot\u201d", "you idiot\u2026", "tu idiot\u00a0!"):
+        found = text_features(text.encode(), frozenset([b"idiot"]))
+        assert found[0] == 1 and found[3] > 0
+    assert text_features("un crétin".encode(), frozenset(["crétin".encode()]))[0] == 1
