@@ -36,16 +36,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def frequent_words(words: DataFrame, rarest: int) -> dict[str, int]:
-    """Counts of the words in column word that make up one in `rarest` of all or more.
-
-    There are at most `rarest` of them however large the table is, and only they reach the driver.
-    """
-    counts = saved(words.groupBy("word").agg(F.count("*").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return {r.word: r.n for r in counts.where(F.col("n") * rarest >= total).collect()}
-
-
 def looked_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """rows with the columns of table, which has each key once; rows without a match are left out.
 

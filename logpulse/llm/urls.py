@@ -18,10 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import frequent_words, saved
+from logpulse.llm.common import looked_up, saved, words_inside
 
-#: Words with which names are split make up one in so many of all or more, which bounds the list that every task gets.
-RAREST_WORD = 200_000
 #: Words of unwanted hosts, by which addresses are labelled for training.
 UNWANTED = "casino bet bets poker pills viagra adult porn xxx spam ads track tracker malware phishing warez loan loans".split()
 #: Dimensions into which the words of an address are hashed.
@@ -49,13 +47,14 @@ def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def word_splitter(counts: dict[str, int]) -> Callable[[str], list[str]]:
+def word_splitter(counts: dict[str, int], times: int | None = None) -> Callable[[str], list[str]]:
     """A function that cuts a run of letters into its likeliest words.
 
     A word costs its negative log frequency. Letters outside of any word cost as
     much as a rare word each, so names are left whole only if nothing fits.
+    times: the sum of all counts, if counts has only the words that a name may need.
     """
-    total, longest = math.log(sum(counts.values()) + 1), max(map(len, counts), default=1)
+    total, longest = math.log((sum(counts.values()) if times is None else times) + 1), max(map(len, counts), default=1)
     cost = {w: total - math.log(n) for w, n in counts.items()}
 
     def split(name: str) -> list[str]:
@@ -77,41 +76,69 @@ def word_splitter(counts: dict[str, int]) -> Callable[[str], list[str]]:
     return split
 
 
-def address_words(host: Column, path: Column, counts: dict[str, int]) -> Column:
-    """The words of an address: those of its host, and those of its path marked by a slash."""
+def letter_runs(host: Column, path: Column) -> Column:
+    """The runs of letters of host and path in order, as name and whether it is of the path."""
 
-    @F.arrow_udf("array<string>")
-    def words(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        split, known = word_splitter(counts), {}
+    @F.arrow_udf("array<struct<name:string,in_path:boolean>>")
+    def runs(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         rows = []
         for h, p in zip(hosts.to_pylist(), paths.to_pylist()):
-            if h not in known:
-                known[h] = [w for run in re.findall(r"[^\W\d_]+", h) for w in split(run)]
-            rows.append(known[h] + ["/" + w for run in re.findall(r"[^\W\d_]+", p.lower()) for w in split(run)])
+            rows.append([{"name": r, "in_path": of} for text, of in ((h, False), (p.lower(), True)) for r in re.findall(r"[^\W\d_]+", text)])
+        return pa.array(rows, pa.list_(pa.struct([("name", pa.string()), ("in_path", pa.bool_())])))
+
+    return runs(host, path)
+
+
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """name and parts, its likeliest words, of each distinct name; each is split with the counted words inside it."""
+    times, shortest, longest = counts.agg(F.sum("times"), F.min(F.length("word")), F.max(F.length("word"))).first()
+
+    @F.arrow_udf("array<string>")
+    def split(names: pa.Array, words: pa.Array) -> pa.Array:
+        rows = [word_splitter({w["word"]: w["times"] for w in ws or []}, times or 0)(n) for n, ws in zip(names.to_pylist(), words.to_pylist())]
         return pa.array(rows, pa.list_(pa.string()))
 
-    return words(host, path)
+    names = saved(names.select("name").distinct())
+    found = words_inside(names, counts, shortest or 1, longest or 0)
+    return saved(names.join(found, "name", "left").select("name", split("name", "words").alias("parts")))
+
+
+def with_address_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """urls with words: those of the host, and those of the path marked by a slash."""
+    rows = saved(urls.withColumn("runs", letter_runs(F.col("host"), F.col("path"))).withColumn("row", F.monotonically_increasing_id()))
+    runs = rows.select("row", F.posexplode("runs").alias("at", "run")).select("row", "at", "run.*")
+    parts = F.when(F.col("in_path"), F.transform("parts", lambda w: F.concat(F.lit("/"), w))).otherwise(F.col("parts"))
+    words = looked_up(runs, split_names(runs, counts), "name").select("row", F.struct("at", parts.alias("parts")).alias("one"))
+    words = words.groupBy("row").agg(F.flatten(F.array_sort(F.collect_list("one")).getField("parts")).alias("words"))
+    none = F.array().cast("array<string>")
+    return rows.join(words, "row", "left").withColumn("words", F.coalesce("words", none)).drop("row", "runs")
 
 
-def word_frequencies(text: Column, rows: DataFrame, rarest: int = RAREST_WORD) -> dict[str, int]:
-    """The frequent words of two letters or more of a text column, counted over all rows."""
+def word_frequencies(text: Column, rows: DataFrame) -> DataFrame:
+    """word and times of all words of two letters or more of a text column."""
     words = F.regexp_extract_all(F.lower(text), F.lit("[a-z]{2,24}"), F.lit(0))
-    return frequent_words(rows.select(F.explode(words).alias("word")), rarest)
+    return saved(rows.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("times")))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], counts: dict[str, int], unwanted: list[str] = UNWANTED) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], counts: DataFrame | dict[str, int], unwanted: list[str] = UNWANTED) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) of each row of pages.
 
     The longest rule that fits decides. All other addresses are judged by the
     model, trained on addresses of pages with an unwanted word in their host as
     those to block; a null url, or one without ://, has no words and gets the
     commoner verdict. Without an example of both kinds the model allows all.
+    Names are split by counts, a table of word and times or a dictionary.
     Other columns are ignored; an empty table gives an empty result.
     """
-    counts = counts | {w: max(counts.get(w, 0), sum(counts.values()) // 10_000 + 1) for w in unwanted}
+    spark, kinds = pages.sparkSession, "word string, times bigint"
+    if isinstance(counts, dict):
+        counts = spark.createDataFrame(list(counts.items()), kinds)
+    least = (counts.agg(F.sum("times")).first()[0] or 0) // 10_000 + 1
+    counts = counts.unionByName(spark.createDataFrame([(w, least) for w in unwanted], kinds))
+    counts = saved(counts.groupBy("word").agg(F.max("times").alias("times")))
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     urls = urls.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
-    rows = saved(urls.withColumn("words", address_words(F.col("host"), F.col("path"), counts)))
+    rows = saved(with_address_words(urls, counts))
     hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=DIMENSIONS)
     bad = F.arrays_overlap("words", F.array(*map(F.lit, unwanted))).cast("double")
     known = hashed.transform(rows.where(F.size("words") > 0).withColumn("label", bad))

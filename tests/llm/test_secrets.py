@@ -4,7 +4,7 @@ import hashlib
 
 from rows import odd_texts, prose, table
 
-from logpulse.llm.common import frequent_words
+from logpulse.llm.common import words_inside
 from logpulse.llm.secrets import candidate_spans, dictionary_coverage, scan_secrets
 
 
@@ -72,11 +72,12 @@ def test_unseen_findings_are_judged_by_shape_and_neighbours(spark):
     assert len(rows) == 200 and sum(r.is_secret == (r.doc_id % 2 == 1) for r in rows) >= 196
 
 
-def test_frequent_words_are_bounded_by_their_share(spark):
-    words = spark.createDataFrame([(w,) for w in ["river"] * 60 + ["stone"] * 30 + [f"w{i}" for i in range(10)]], "word string")
-    assert frequent_words(words, 4) == {"river": 60, "stone": 30}
-    assert len(frequent_words(words, 100)) == 12
-    assert frequent_words(words.limit(0), 4) == {}
+def test_rare_words_are_found_inside_names(spark):
+    counts = spark.createDataFrame([("river", 10**9), ("stone", 1), ("ton", 2)], "word string, times bigint")
+    names = spark.createDataFrame([("riverstone",), ("xriver",), ("none",), ("",)], "name string")
+    found = {r.name: {tuple(w) for w in r.words} for r in words_inside(names, counts, 3, 5).collect()}
+    assert found == {"riverstone": {("river", 10**9), ("stone", 1), ("ton", 2)}, "xriver": {("river", 10**9)}}
+    assert words_inside(names, counts.limit(0), 3, 5).count() == 0
 
 
 def test_dictionary_coverage():

@@ -1,6 +1,8 @@
 """Listed rules, host words and the address classifier, on made-up addresses."""
 
-from logpulse.llm.urls import judge_urls, word_splitter
+from pyspark.sql import functions as F
+
+from logpulse.llm.urls import judge_urls, word_frequencies, word_splitter
 
 RULES = {"org/": "allow", "example.org/es/": "block", "com/fr/": "allow"}
 COUNTS = {"garden": 50, "paper": 40, "street": 30, "market": 30, "the": 90, "win": 5}
@@ -23,3 +25,12 @@ def test_rules_come_first_and_the_model_judges_the_rest(spark):
     assert all((rows[len(urls) + i].verdict == "block") == (i % 5 == 0) for i in range(100))
     assert judge_urls(pages.limit(0), RULES, {}).count() == 0
     assert {r.verdict for r in judge_urls(pages.where("url is null"), RULES, {}).collect()} == {"allow"}
+
+
+def test_a_rare_word_keeps_its_host_whole_in_a_large_table(spark):
+    title = F.when(F.col("id") == 0, "alphabet").when(F.col("id") < 100, "alpha").when(F.col("id") < 200, "bet").otherwise("garden")
+    titles = spark.range(300_000).select(title.alias("title"))
+    urls = ["http://alphabet.com/"] * 5 + ["http://betpoker.net/"] * 5 + ["http://garden.com/"] * 5
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    rows = judge_urls(pages, RULES, word_frequencies(F.col("title"), titles)).collect()
+    assert all((r.verdict == "block") == (r.host == "betpoker.net") for r in rows)
