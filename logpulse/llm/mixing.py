@@ -4,7 +4,8 @@ The mix is a row of slots of equally many words. Slot n belongs to the source
 whose share of the targets holds the n-th point of the golden-ratio sequence,
 so every source is spread evenly and gets its share of any stretch of slots.
 A source's documents stand in shuffled order, repeated end to end; its first
-slot takes the first words of that row, its next slot the next ones.
+slot takes the first words of that row, its next slot the next ones. The last
+one is cut or completed, so that the source gives exactly its target.
 """
 
 from __future__ import annotations
@@ -92,10 +93,11 @@ def slot_schedule(sources: DataFrame, slots: int) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How many of each document's words the mix of all sources takes.
 
-    Returns doc_id, source, size, source_size, target and taken for each row of
-    docs; sizes are in words. A document's order within its source depends only
-    on its doc_id, so reruns agree. Taken words come within a few slots of the
-    source's target, and no document is taken more than max_repeats times. Null
+    Returns doc_id, source, size, source_size, target, taken and slot, the first
+    slot in which the document stands, for each row of docs; sizes are in words.
+    Slot is null for documents that only complete a target after the last slot. A document's order within its source depends only
+    on its doc_id, so reruns agree. Taken words add up to the
+    source's target, rounded to whole words, and no document is taken more than max_repeats times. Null
     is a source of its own; texts without words take nothing. Other columns are
     ignored, and an empty table gives an empty result.
     """
@@ -115,10 +117,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     full = full.withColumn("begin", F.col("round") * F.col("source_size") + F.col("start")).withColumn("end", F.col("begin") + F.col("size"))
     cuts = full.withColumn("turn", F.explode(F.sequence(F.floor(F.col("begin") / words), F.floor((F.col("end") - 1) / words))))
     cuts = cuts.join(slots, ["number", "turn"], "left")
-    part = F.least("end", (F.col("turn") + 1) * words) - F.greatest("begin", F.col("turn") * words)
+    until = F.least("end", (F.col("turn") + 1) * words, F.round("target").cast("bigint"))
+    part = F.greatest(F.lit(0), until - F.greatest("begin", F.col("turn") * words))
     columns = ["doc_id", "source", "size", "source_size", "target"]
-    taken = cuts.groupBy(*columns, "start").agg(F.sum(F.when(F.col("slot").isNotNull(), part).otherwise(0)).alias("taken"))
-    return taken.drop("start").unionByName(rows.where("size = 0").select(*columns, F.lit(0).cast("bigint").alias("taken")))
+    taken = cuts.groupBy(*columns, "start").agg(F.sum(part).alias("taken"), F.min(F.when(part > 0, F.col("slot"))).alias("slot"))
+    none = rows.where("size = 0").select(*columns, F.lit(0).cast("bigint").alias("taken"), F.lit(None).cast("bigint").alias("slot"))
+    return taken.drop("start").unionByName(none)
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:

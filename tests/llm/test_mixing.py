@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 from rows import odd_texts, prose, table
 
+from logpulse.llm import mixing
 from logpulse.llm.mixing import mix_sources, mixed_documents
 
 
@@ -56,3 +57,10 @@ def test_documents_stand_in_the_mix_as_often_as_taken(spark):
 def test_tables_without_rows_or_words(spark):
     assert mix_sources(table(spark, [])).count() == 0
     assert [r.taken for r in mix_sources(table(spark, ["", None, " "])).collect()] == [0, 0, 0]
+
+
+def test_small_sources_get_their_targets_from_large_slots(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS", 8)
+    texts = [("large", 20_000), *((f"small{i}", 20 + i) for i in range(6))]
+    docs = spark.createDataFrame([(i, prose(i, n), s) for i, (s, n) in enumerate(texts)], "doc_id bigint, text string, source string")
+    assert all(r.taken == round(r.target) > 0 for r in mix_sources(docs).collect())
