@@ -3,7 +3,8 @@
 The mix is a row of slots of equally many words. Slot n belongs to the source
 whose share of the targets holds the n-th point of the golden-ratio sequence,
 so every source is spread evenly and gets its share of any stretch of slots.
-A source's documents stand in shuffled order, repeated end to end; its first
+A source's documents stand in shuffled order, repeated end to end, those first
+that fit whole into what its target leaves after full repeats; its first
 slot takes the first words of that row, its next slot the next ones. The last
 one is cut or completed, so that the source gives exactly its target.
 """
@@ -90,6 +91,31 @@ def slot_schedule(sources: DataFrame, slots: int) -> DataFrame:
     return turns.withColumnRenamed("start", "turn")
 
 
+def _fitting_first(rows: DataFrame) -> DataFrame:
+    """rows with fits: whether the document is one of those that fill what the target leaves after full repeats.
+
+    They are the first ones in shuffled order, then the longest that fit the
+    rest, so that in the end every other document is longer than what is left.
+    """
+    part, order = F.shiftrightunsigned("place", 52), ["place", "doc_id", "size", "row"]
+    rows = rows.withColumn("room", F.round("target").cast("bigint") % F.col("source_size"))
+    small = F.when(F.col("size") <= F.col("room"), F.col("size")).otherwise(0)
+    rows = _with_start(rows, part, order, small)
+    rows = saved(rows.withColumn("ahead", (F.col("size") <= F.col("room")) & (F.col("start") + F.col("size") <= F.col("room"))).drop("start"))
+    rest = rows.groupBy("number").agg((F.first("room") - F.sum(F.when(F.col("ahead"), F.col("size")).otherwise(0))).alias("rest"))
+    others = rows.where("not ahead").join(small_side(saved(rest)), "number").where("size <= rest")
+    sizes = others.groupBy("number", "rest", "size").agg(F.count("*").alias("n")).groupBy("number", "rest")
+    sizes = sizes.agg(F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("sizes"))
+    picks = sizes.select("number", F.explode(F.expr("""
+        aggregate(sizes, named_struct('rest', rest, 'picks', cast(array() as array<struct<size:bigint,times:bigint>>)), (s, x) -> named_struct(
+            'rest', s.rest - x.size * least(x.n, s.rest div x.size),
+            'picks', if(s.rest < x.size, s.picks, concat(s.picks, array(named_struct('size', x.size, 'times', least(x.n, s.rest div x.size)))))
+        ), s -> s.picks)""")).alias("pick")).select("number", "pick.*")
+    chosen = others.join(small_side(saved(picks)), ["number", "size"]).withColumn("number", F.struct("number", "size"))
+    chosen = _with_start(chosen, part, order, F.lit(1)).where("start < times").select("row", F.lit(True).alias("chosen"))
+    return rows.join(chosen, "row", "left").withColumn("fits", F.col("ahead") | F.coalesce("chosen", F.lit(False))).drop("room", "ahead", "chosen", "row")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """How many of each document's words the mix of all sources takes.
 
@@ -101,7 +127,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     is a source of its own; texts without words take nothing. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    rows = saved(docs.select("doc_id", "source", word_count(whole_text()).alias("size")))
+    rows = docs.select("doc_id", "source", word_count(whole_text()).alias("size"))
+    rows = saved(rows.withColumn("row", F.monotonically_increasing_id()))
     sources = saved(source_targets(rows, weights, max_repeats))
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     words = max(1, min(SLOT_WORDS, total // SLOTS))
@@ -110,8 +137,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     side = small_side(sources.withColumnRenamed("source", "of"))
     rows = rows.join(side, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     shuffled = F.xxhash64(F.lit("mix"), "doc_id")
-    full = rows.where("size > 0").withColumn("place", shuffled)
-    full = _with_start(full, F.shiftrightunsigned("place", 52), ["place", "doc_id", "size"], F.col("size"))
+    full = _fitting_first(rows.where("size > 0").withColumn("place", shuffled))
+    part = F.shiftrightunsigned("place", 52) + F.when(F.col("fits"), 0).otherwise(PARTS)
+    full = _with_start(full, part, ["place", "doc_id", "size"], F.col("size"))
     # Each time that the document comes round, cut where slots end.
     full = full.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
     full = full.withColumn("begin", F.col("round") * F.col("source_size") + F.col("start")).withColumn("end", F.col("begin") + F.col("size"))
@@ -128,7 +156,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The documents of the mix, each as often as it is taken, to the nearest whole time.
 
-    Only the last document that a source gives can be taken in part.
+    Only one document of a source can be taken in part, and it is longer than
+    what the whole ones leave of the target.
     """
     times = mix_sources(docs, weights, max_repeats).where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
     times = times.where("times > 0").groupBy("doc_id").agg(F.max("times").alias("times"))

@@ -64,3 +64,13 @@ def test_small_sources_get_their_targets_from_large_slots(spark, monkeypatch):
     texts = [("large", 20_000), *((f"small{i}", 20 + i) for i in range(6))]
     docs = spark.createDataFrame([(i, prose(i, n), s) for i, (s, n) in enumerate(texts)], "doc_id bigint, text string, source string")
     assert all(r.taken == round(r.target) > 0 for r in mix_sources(docs).collect())
+
+
+def test_long_documents_do_not_displace_those_that_fit(spark):
+    sizes = [12_000] + [5_000] * 5 + [50 + 37 * i % 800 for i in range(40)]
+    docs = spark.createDataFrame([(i, prose(i, n), "b" if i else "a") for i, n in enumerate(sizes)], "doc_id bigint, text string, source string")
+    rows = [r for r in mix_sources(docs, weights=(9, 1)).collect() if r.source == "b"]
+    left = round(rows[0].target) - sum(r.taken for r in rows if r.taken == r["size"])
+    assert 0 <= left < min(r["size"] for r in rows if r.taken < r["size"])
+    mixed = {r.doc_id for r in mixed_documents(docs, weights=(9, 1)).collect()}
+    assert mixed >= {r.doc_id for r in rows if r.taken == r["size"]} and len(mixed) > 2
