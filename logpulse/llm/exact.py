@@ -62,13 +62,14 @@ def exact_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
     Texts are equal if they are so without the characters [\\x20\\x09-\\x0D];
     null counts as empty, and empty texts are equal. The text with most code
-    points stays, of several the one with the smallest doc_id. Returns doc_id,
+    points stays, of several the one with the smallest doc_id. Texts without a
+    doc_id stay only if no text of their group has one, and then all together. Returns doc_id,
     keep_id, group_size, kept and text_sha256 for each row of docs; rows that
     repeat a doc_id stay or go together. Other columns are ignored.
     """
     bare = F.translate(whole_text(), " \t\n\x0b\x0c\r", "")
     rows = saved(docs.select("doc_id", F.unhex(F.sha2(bare, 256)).alias("digest"), F.length(whole_text()).alias("n_chars")))
-    best = (F.count("*").alias("group_size"), F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus_id"))).alias("best"))
+    best = (F.count("*").alias("group_size"), F.max(F.struct(F.col("doc_id").isNotNull().alias("has_id"), "n_chars", (-F.col("doc_id")).alias("minus_id"))).alias("best"))
     often = F.broadcast(saved(frequent_digests(rows, counters)))
     winners = F.broadcast(rows.join(often, "digest", "left_semi").groupBy("digest").agg(*best))
     settled = rows.join(winners, "digest")
@@ -76,10 +77,10 @@ def exact_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     grouped = rest.join(rest.groupBy("digest").agg(*best), "digest")
     keep = -F.col("best.minus_id")
     return settled.unionByName(grouped).select(
-        "doc_id", keep.alias("keep_id"), "group_size", (F.col("doc_id") == keep).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
+        "doc_id", keep.alias("keep_id"), "group_size", F.col("doc_id").eqNullSafe(keep).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")
     )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """docs with one document of each group of equal texts."""
-    return only_ids(docs, exact_groups(docs).where("kept"))
+    """docs with one document of each group of equal texts; those without a doc_id can't be told apart and all stay."""
+    return only_ids(docs, exact_groups(docs).where("kept")).unionByName(docs.where("doc_id is null"))

@@ -41,3 +41,9 @@ def test_one_of_each_stays_with_its_columns(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in plain_groups(odd_texts()).values()}
     assert exact_groups(docs.limit(0)).count() == 0
+
+
+def test_texts_without_an_id_displace_none_with_one(spark):
+    docs = spark.createDataFrame([(None, "a b  "), (1, "a b"), (2, "ab"), (None, "c")], "doc_id bigint, text string")
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.kept) for r in exact_groups(docs).collect()) == [(0, 0, True), (0, 1, False), (1, 1, True), (2, 1, False)]
+    assert sorted(r.doc_id or 0 for r in drop_exact_duplicates(docs).collect()) == [0, 0, 1]
