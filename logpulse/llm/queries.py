@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import bpe, exact, mixing, quality, repeats, secrets, simhash, toxicity, urls
+from logpulse.llm import archives, bpe, codes, exact, infill, mixing, quality, repeats, secrets, simhash, toxicity, urls
 from logpulse.llm.chain import LineChain
+from logpulse.llm.common import looked_up, saved
+from logpulse.session import new_run_dir
 
 #: Listed hosts, with the start of a path, and what happens to pages under them.
 URL_RULES = {
@@ -94,3 +97,37 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document is left once passages of 100 repeated bytes are cut out."""
     left = repeats.without_repeats(_table(spark, folder, "documents"), width=100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives of all pages hold, after they are written and read back.
+
+    Pages with the html of another one are kept as references to it.
+    """
+    packages = archives.write_packages(archives.page_records(_table(spark, folder, "pages")), new_run_dir(spark, "web-archives"))
+    records = archives.read_packages(packages)
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(F.coalesce(column, F.lit("")), r"^urn:page:(.*)$", 1).try_cast("bigint")
+
+    # The digest of a stored payload is that of the bytes as read.
+    digest = F.coalesce(F.sha1("payload"), "payload_digest")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
+
+
+def infill_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result and of the text rebuilt from it."""
+    rows = infill.fill_in_middle(_table(spark, folder, "documents"), seed=1)
+    restored = infill.restored_text(F.col("output"), F.col("form"))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all vectors with their errors, the error of each label, and a digest of the codebooks."""
+    rows, books = codes.compress_vectors(_table(spark, folder, "embeddings"), parts=16, entries=64, rounds=2)
+    rows = saved(rows.withColumn("labelled", F.struct("label")))
+    labels = rows.groupBy("labelled").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    found = looked_up(rows, labels, "labelled")
+    return found.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
