@@ -40,6 +40,26 @@ def brand_action_counts(actions: DataFrame) -> DataFrame:
     return action_counts(actions, "brand_id")
 
 
+def merchant_and_brand_counts(actions: DataFrame, names: dict[str, str] = ACTION_NAMES) -> DataFrame:
+    """Both counter tables from one pass over the actions: ``counter`` (merchant or brand), ``id`` and the counters.
+
+    Each task first adds up its actions per merchant and per brand, and only
+    those sums are exchanged.
+    """
+    sets = [["merchant_id"], ["brand_id"]]
+    counted = actions.groupingSets(sets, "merchant_id", "brand_id").agg(
+        F.grouping("merchant_id").alias("by_brand"),
+        *[F.count_if(F.col("action_type") == code).alias(name) for code, name in names.items()])
+    by_brand = F.col("by_brand") == 1
+    return counted.select(F.when(by_brand, "brand").otherwise("merchant").alias("counter"),
+                          F.when(by_brand, F.col("brand_id")).otherwise(F.col("merchant_id")).alias("id"), *names.values())
+
+
+def counts_of(both: DataFrame, counter: str) -> DataFrame:
+    """One of the two tables of :func:`merchant_and_brand_counts`, keyed by ``merchant_id`` or ``brand_id``."""
+    return both.where(F.col("counter") == counter).withColumnRenamed("id", f"{counter}_id").drop("counter")
+
+
 def action_totals(actions: DataFrame) -> DataFrame:
     """Number of valid actions per action code, with the counter name."""
     names = F.create_map(*[F.lit(x) for kv in ACTION_NAMES.items() for x in kv])
@@ -55,6 +75,19 @@ def daily_action_totals(actions: DataFrame) -> DataFrame:
             .select("day", "action_type", names[F.col("action_type")].alias("action_name"), "actions"))
 
 
+def typed_counts(counts: DataFrame, key: str) -> DataFrame:
+    """The key as text and the counters as ``bigint``, without other columns."""
+    return counts.select(F.col(key).cast("string").alias(key),
+                         *[F.col(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS])
+
+
+def summed_counts(counts: DataFrame, key: str) -> DataFrame:
+    """One row per key with the sum of each counter; where one is null, the sum is unknown and null too."""
+    return counts.groupBy(key).agg(
+        *[F.when(F.bool_or(F.col(c).isNull()), F.lit(None).cast("bigint"))
+          .otherwise(F.sum(c)).alias(c) for c in COUNTER_COLUMNS])
+
+
 def merge_counts(stored: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Stored counters plus new counts, per key.
 
@@ -63,14 +96,7 @@ def merge_counts(stored: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     counts of any split of the input one part after another gives the same
     table as one merge of all of it.
     """
-    def side(df: DataFrame) -> DataFrame:
-        return df.select(F.col(key).cast("string").alias(key),
-                         *[F.col(c).cast("bigint").alias(c) for c in COUNTER_COLUMNS])
-
-    both = side(stored).unionByName(side(delta))
-    return both.groupBy(key).agg(
-        *[F.when(F.bool_or(F.col(c).isNull()), F.lit(None).cast("bigint"))
-          .otherwise(F.sum(c)).alias(c) for c in COUNTER_COLUMNS])
+    return summed_counts(typed_counts(stored, key).unionByName(typed_counts(delta, key)), key)
 
 
 def counter_totals(valid_lines: DataFrame, merchant_counts: DataFrame,

@@ -55,11 +55,8 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
     Copies are identical, so their lines agree position by position and a
     hash aggregate over all columns drops them. Running this after the
-    narrow per-line work keeps the shuffle to the columns still needed. On a
-    stream the copies are matched by key in the state store.
+    narrow per-line work keeps the shuffle to the columns still needed.
     """
-    if lines.isStreaming:
-        return lines.dropDuplicates(LINE_KEY)
     return lines.distinct()
 
 

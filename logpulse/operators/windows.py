@@ -63,8 +63,34 @@ def tumbling_action_count(actions: DataFrame, size: int = DEFAULT_SIZE,
 
 def sliding_action_count(actions: DataFrame, size: int = DEFAULT_SIZE, slide: int = 5,
                          action: str = DEFAULT_ACTION) -> DataFrame:
-    """Actions of one code per overlapping window of ``size`` seconds every ``slide`` seconds."""
-    return _count_in_windows(actions.where(F.col("action_type") == action), size, slide, [], "actions")
+    """Actions of one code per overlapping window of ``size`` seconds every ``slide`` seconds.
+
+    Where windows are made of whole slides, actions are counted once per slide,
+    and each of these counts is then added to the windows that hold it.
+    """
+    chosen = actions.where(F.col("action_type") == action)
+    size_s, slide_s = seconds(size), seconds(slide)
+    if size_s % slide_s:
+        return _count_in_windows(chosen, size, slide, [], "actions")
+    panes = chosen.groupBy(F.floor(F.unix_seconds("ts") / slide_s).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+    first = F.explode(F.sequence(F.col("pane") - (size_s // slide_s - 1), F.col("pane")))
+    counts = panes.select(first.alias("first"), "n").groupBy("first").agg(F.sum("n").alias("actions"))
+    return counts.select(F.timestamp_seconds(F.col("first") * slide_s).alias("window_start"),
+                         F.timestamp_seconds(F.col("first") * slide_s + size_s).alias("window_end"), "actions")
+
+
+def missed_actions(counts: DataFrame, streamed: DataFrame, closed_until: str) -> DataFrame:
+    """Windows of which a stream left out actions that came after the window had closed.
+
+    ``counts`` are those of all actions and ``streamed`` those that the stream
+    wrote. Windows that end after ``closed_until``, the stream's last watermark,
+    may still get more and aren't compared.
+    """
+    closed = counts.where(F.col("window_end") <= F.lit(closed_until).cast("timestamp"))
+    written = streamed.select("window_start", F.col("actions").alias("counted"))
+    compared = closed.join(written, "window_start", "left").withColumn("counted", F.coalesce("counted", F.lit(0)))
+    return (compared.where("counted < actions")
+            .select("window_start", "window_end", "actions", "counted", (F.col("actions") - F.col("counted")).alias("late")))
 
 
 def window_labels(counts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logpulse.operators.archive import structured_cells_of
 from logpulse.operators.audits import archive_differences, delivery_audit, merchant_customers
-from logpulse.operators.counts import action_counts
+from logpulse.operators.counts import merchant_and_brand_counts
 from logpulse.operators.lines import split_lines
 from logpulse.operators.records import project_user_actions, valid_user_lines, value_fields
 from logpulse.plans.from_tables import raw_messages, table, with_row_key
@@ -40,10 +40,5 @@ def archive_rebuild_job(spark: SparkSession, folder: str) -> DataFrame:
     valid = valid_user_lines(table(spark, folder, "raw_cells").select("row_key", F.col("value").alias("line")))
     structured_cells_of(valid).write.parquet(f"{root}/structured")
     actions = valid.select(*value_fields(F.col("line")))
-    tables = []
-    for counter in ("merchant", "brand"):
-        action_counts(actions, f"{counter}_id").write.parquet(f"{root}/{counter}")
-        rebuilt = spark.read.parquet(f"{root}/{counter}")
-        tables.append(rebuilt.select(F.lit(counter).alias("counter"), F.col(f"{counter}_id").alias("id"),
-                                     "click", "add", "buy", "favor"))
-    return tables[0].union(tables[1])
+    merchant_and_brand_counts(actions).write.partitionBy("counter").parquet(f"{root}/counters")
+    return spark.read.parquet(f"{root}/counters").select("counter", "id", "click", "add", "buy", "favor")

@@ -363,6 +363,7 @@ def new_stores(spark: SparkSession, folder: str, *, with_errors: bool = True) ->
         merchant_counts=new_run_dir(spark, "merchant-counts"),
         brand_counts=new_run_dir(spark, "brand-counts"),
         peak=new_run_dir(spark, "peak"),
+        windows=new_run_dir(spark, "purchases"),
         errors=new_run_dir(spark, "error-topic") if with_errors else None,
         outcomes=new_run_dir(spark, "outcomes"),
     )

@@ -2,9 +2,9 @@
 
 ``run_log_batch`` is what each micro-batch of the streaming job runs and
 what a batch run over a whole table runs once. Its outputs are safe to
-replay: archives append only absent cells, counters and error files apply a
-batch id at most once, and the peak is written only when beaten. A Kafka
-error topic is at least once.
+replay: archives append only absent cells, a batch replaces the counts and
+error lines it has written before, and the peak is written only when beaten. A
+Kafka error topic is at least once.
 
 The deduplicated lines of the batch are persisted once and read by every
 output, instead of re-reading and re-splitting the source for each.
@@ -19,16 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.operators.archive import keyed_lines, keyed_valid_lines, raw_cells_of, structured_cells_of
-from logpulse.operators.counts import brand_action_counts, merchant_action_counts
+from logpulse.operators.counts import counts_of, merchant_and_brand_counts
 from logpulse.operators.lines import distinct_lines, route_error, route_user, split_lines
 from logpulse.operators.records import line_outcomes, outcome_counts, project_user_actions
-from logpulse.operators.windows import peak_window, tumbling_action_count
+from logpulse.operators.windows import tumbling_action_count
 from logpulse.schemas import COUNTER_COLUMNS, LINE_KEY, OUTCOME_COUNTS, PEAK_KEY
-from logpulse.sinks.batches import read_batches, write_batch_once
+from logpulse.sinks.batches import read_batches, write_batch
 from logpulse.sinks.cells import append_new_cells, days_of, read_cell_store
-from logpulse.sinks.counters import apply_counts, compact_if_due, read_counter_store
+from logpulse.sinks.counters import apply_counts, read_counter_store
 from logpulse.sinks.outputs import error_records, forward_errors
-from logpulse.sinks.peak import read_peak_store, update_peak_store
+from logpulse.sinks.peak import read_peak_store
+from logpulse.sinks.windows import count_towards_peak
 
 
 @dataclass(frozen=True)
@@ -40,18 +41,17 @@ class Targets:
     merchant_counts: str | None = None
     brand_counts: str | None = None
     peak: str | None = None
+    # Purchases per window, by day, from which the peak is found; needed with it.
+    windows: str | None = None
     errors: str | None = None
     error_kafka_servers: str | None = None
     # Lines per outcome of each batch, to watch the share of invalid lines.
     outcomes: str | None = None
     window_size: int = 15
-    # Compact a counter store once this many applied batches sit outside
-    # its newest snapshot; None leaves compaction to the caller.
-    compact_counters_every: int | None = None
 
 
-def run_user_lines(user_lines: DataFrame, targets: Targets, batch_id: str, *, update_peak: bool = True,
-                   days: list | None = None, run: str | None = None, new_to_run: bool = False) -> None:
+def run_user_lines(user_lines: DataFrame, targets: Targets, batch_id: str, *, days: list | None = None,
+                   run: str | None = None, new_to_run: bool = False) -> None:
     """Archive user lines raw, validate them, then update archives, counters and peak.
 
     ``user_lines`` must already be free of redelivered copies. ``days``
@@ -68,26 +68,27 @@ def run_user_lines(user_lines: DataFrame, targets: Targets, batch_id: str, *, up
         append_new_cells(keyed_valid_lines(user_lines), targets.structured_archive,
                          structured_cells_of, days=days, **filed)
     actions = project_user_actions(user_lines).persist()
+    counts = merchant_and_brand_counts(actions).persist()
     try:
-        for root, key, delta in ((targets.merchant_counts, "merchant_id", merchant_action_counts),
-                                 (targets.brand_counts, "brand_id", brand_action_counts)):
-            if root:
-                apply_counts(delta(actions), root, key, batch_id)
-                if targets.compact_counters_every:
-                    compact_if_due(actions.sparkSession, root, key, targets.compact_counters_every)
-        if targets.peak and update_peak:
-            update_peak_store(targets.peak, peak_window(tumbling_action_count(actions, targets.window_size)))
+        if targets.merchant_counts:
+            apply_counts(counts_of(counts, "merchant"), targets.merchant_counts, "merchant_id", batch_id)
+        if targets.brand_counts:
+            apply_counts(counts_of(counts, "brand"), targets.brand_counts, "brand_id", batch_id)
+        if targets.peak:
+            count_towards_peak(tumbling_action_count(actions, targets.window_size), targets.windows, targets.peak,
+                               batch_id, run)
     finally:
+        counts.unpersist()
         actions.unpersist()
 
 
-def run_log_batch(messages: DataFrame, targets: Targets, batch_id: str, *, update_peak: bool = True,
+def run_log_batch(messages: DataFrame, targets: Targets, batch_id: str, *,
                   run: str | None = None, new_to_run: bool = False) -> None:
     """Split, route and drive every output for one batch of messages.
 
     Redelivered copies inside the batch are dropped here; copies across
     batches are dropped by the archives' keys and, for all other outputs, by
-    the deduplication of the stream that the batch comes from. ``run`` and
+    the stream that the batch comes from. ``run`` and
     ``new_to_run`` are those of :func:`run_user_lines`.
     """
     lines = distinct_lines(split_lines(messages)).persist()
@@ -96,10 +97,9 @@ def run_log_batch(messages: DataFrame, targets: Targets, batch_id: str, *, updat
             forward_errors(error_records(route_error(lines)),
                            kafka_servers=targets.error_kafka_servers, path=targets.errors,
                            batch_id=batch_id)
-        run_user_lines(route_user(lines), targets, batch_id, update_peak=update_peak,
-                       days=days_of(lines), run=run, new_to_run=new_to_run)
+        run_user_lines(route_user(lines), targets, batch_id, days=days_of(lines), run=run, new_to_run=new_to_run)
         if targets.outcomes:
-            write_batch_once(outcome_counts(line_outcomes(lines)), targets.outcomes, batch_id)
+            write_batch(outcome_counts(line_outcomes(lines)), targets.outcomes, batch_id)
     finally:
         lines.unpersist()
 

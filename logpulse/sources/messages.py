@@ -17,6 +17,9 @@ from logpulse.schemas import ENVELOPE, MESSAGE_KEY
 # Default intake cap, in messages per second per partition.
 DEFAULT_RATE_PER_PARTITION = 5000
 
+# Default intake cap of file streams, in bytes per core and trigger: some ten seconds of work.
+DEFAULT_BYTES_PER_CORE = 4 << 20
+
 
 class EnvelopeError(ValueError):
     """Input whose columns or types do not match the message envelope."""
@@ -44,6 +47,7 @@ TYPED_FORMATS = ("parquet", "orc")
 def read_message_files(spark: SparkSession, path: str, *, fmt: str = "parquet",
                        streaming: bool = False,
                        max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: int | None = None,
                        file_pattern: str | None = None) -> DataFrame:
     """Read message files (one file, a folder or a glob) with the envelope schema.
 
@@ -51,8 +55,11 @@ def read_message_files(spark: SparkSession, path: str, *, fmt: str = "parquet",
     before reading, so a type mismatch fails the read instead of producing
     nulls; text formats such as JSON are parsed in fail-fast mode, so a row
     that does not fit the envelope fails the read. Streaming reads take a
-    folder and pick files up in arrival order, ``max_files_per_trigger`` at a
-    time; ``file_pattern`` limits either read to the matching file names.
+    folder and pick files up in arrival order, at most ``max_files_per_trigger``
+    or ``max_bytes_per_trigger`` at a time, and one at least. Without either, a
+    trigger takes DEFAULT_BYTES_PER_CORE for each core, so that a backlog of any
+    size is worked off in batches that the cluster can hold. ``file_pattern``
+    limits either read to the matching file names.
     """
     def reader(base):
         base = base.format(fmt)
@@ -71,20 +78,9 @@ def read_message_files(spark: SparkSession, path: str, *, fmt: str = "parquet",
         return spread_small_input(reader(spark.read).schema(ENVELOPE).load(path))
     stream = reader(spark.readStream).schema(ENVELOPE)
     if max_files_per_trigger:
-        stream = stream.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return stream.load(path)
-
-
-def read_messages_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """Messages of Parquet files with their ``arrival``, which sorts them as a file stream takes them.
-
-    It holds the time of the file, its path and the row in it.
-    """
-    found = spark.read.parquet(path)
-    check_envelope(found.schema)
-    arrival = F.struct(F.col("_metadata.file_modification_time").alias("modified"),
-                       F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    return spread_small_input(found.select(*ENVELOPE.names, arrival.alias("arrival")))
+        return stream.option("maxFilesPerTrigger", str(max_files_per_trigger)).load(path)
+    most = max_bytes_per_trigger or DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return stream.option("maxBytesPerTrigger", str(most)).load(path)
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
@@ -145,26 +141,16 @@ def read_kafka_messages(spark: SparkSession, options: dict[str, str], *,
     return from_kafka_records(reader.format("kafka").options(**options).load())
 
 
-def distinct_messages(messages: DataFrame, *, lateness: str | None = None) -> DataFrame:
-    """One row per source position; redelivered copies are dropped.
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One row per source position of a table; redelivered copies are dropped.
 
-    Copies of a message are identical, so any copy may be kept. On a stream,
-    ``lateness`` bounds the deduplication state: copies further apart in
-    event time than that are no longer recognised. Without it the state
-    keeps every key seen.
+    Copies of a message are identical rows, so a hash aggregate over all columns
+    drops them. Streams leave out what they have taken before by
+    :mod:`logpulse.streaming.seen`.
     """
-    if messages.isStreaming:
-        if lateness:
-            return messages.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-        return messages.dropDuplicates(MESSAGE_KEY)
-    # Copies are identical rows, so a hash aggregate over all columns drops them.
     return messages.distinct()
 
 
-def read_messages(spark: SparkSession, path: str, *, fmt: str = "parquet",
-                  streaming: bool = False, max_files_per_trigger: int | None = None,
-                  lateness: str | None = None) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, *, fmt: str = "parquet") -> DataFrame:
     """Read message files and drop redelivered copies."""
-    messages = read_message_files(spark, path, fmt=fmt, streaming=streaming,
-                                  max_files_per_trigger=max_files_per_trigger)
-    return distinct_messages(messages, lateness=lateness)
+    return distinct_messages(read_message_files(spark, path, fmt=fmt))

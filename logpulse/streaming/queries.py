@@ -4,19 +4,21 @@ Each output runs as its own query with its own checkpoint, so a slow or
 failed output does not hold back the others and each resumes from its
 own saved progress:
 
-* counters and archives write through ``foreachBatch`` into replay-safe
-  stores (a re-run batch writes nothing new); redelivered copies are dropped
-  by streaming deduplication, whose state keeps every key, so long runs should
-  set the RocksDB state store;
+* counters, archives and the whole job take each micro-batch in
+  ``foreachBatch``. Messages that an earlier batch has taken are left out, by
+  the ranges of offsets kept beside the checkpoint (:mod:`logpulse.streaming.seen`),
+  and a batch that runs again replaces what it wrote. These queries keep no
+  stream state, and count every message however late;
 * error lines go to a topic or to Spark's exactly-once file sink;
 * windowed outputs carry a watermark on the message time and emit each
   window once, when it closes; the peak and the top merchant are ranked
-  inside ``foreachBatch`` over the windows that closed in that batch.
+  inside ``foreachBatch`` over the windows that closed in that batch. Their
+  state holds open windows only.
 
 Batch ids restart at 0 with a new checkpoint, so the store keys of a
-query combine a stream id with the micro-batch id. Unless given, the stream
-id is the query's own id, which Spark keeps in the checkpoint: it survives a
-restart and is new with a new checkpoint, also at an old path.
+query combine the query's own id with the micro-batch id. Spark keeps that id
+in the checkpoint: it survives a restart and is new with a new checkpoint,
+also at an old path.
 """
 
 from __future__ import annotations
@@ -33,14 +35,15 @@ from logpulse.operators import lines as L
 from logpulse.operators import records as R
 from logpulse.operators import windows as W
 from logpulse.operators.archive import keyed_lines, keyed_valid_lines, raw_cells_of, structured_cells_of
-from logpulse.plans.jobs import Targets, run_log_batch
+from logpulse.plans.jobs import Targets, run_log_batch, user_actions_of
 from logpulse.schemas import LINE_KEY
-from logpulse.sinks.batches import write_batch_once
+from logpulse.sinks.batches import write_batch
 from logpulse.sinks.cells import append_new_cells
 from logpulse.sinks.counters import apply_counts
 from logpulse.sinks.outputs import error_records, kafka_sink_options
 from logpulse.sinks.peak import update_peak_store
-from logpulse.sources.messages import distinct_messages
+from logpulse.sinks.windows import count_towards_peak
+from logpulse.streaming.seen import take_new_messages
 
 # Default lateness after which a window closes.
 DEFAULT_LATENESS = "1 minute"
@@ -59,15 +62,11 @@ class MicroBatch:
         return f"{self.run}-{self.number}"
 
 
-def _materialized(batch_fn: Callable[[DataFrame, MicroBatch], None],
-                  stream_id: str | None) -> Callable[[DataFrame, int], None]:
-    """Run ``batch_fn`` on a persisted, fully computed micro-batch.
+BatchFunction = Callable[[DataFrame, MicroBatch], None]
 
-    Every partition of the batch is computed before the sink runs, so the
-    query's state (deduplication, windows) is committed even when the sink
-    finds the batch already applied and writes nothing; the sink's several
-    reads of the batch then come from the cache.
-    """
+
+def _start(df: DataFrame, checkpoint: str, trigger: dict | None, batch_fn: BatchFunction) -> StreamingQuery:
+    """Run ``batch_fn`` on every micro-batch, persisted."""
     first = None
 
     def run(batch: DataFrame, number: int) -> None:
@@ -76,63 +75,58 @@ def _materialized(batch_fn: Callable[[DataFrame, MicroBatch], None],
         own = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = batch.persist()
         try:
-            batch.count()
-            batch_fn(batch, MicroBatch(stream_id or own, number, may_repeat=number == first))
+            batch_fn(batch, MicroBatch(own, number, may_repeat=number == first))
         finally:
             batch.unpersist()
-    return run
 
-
-def _start(df: DataFrame, checkpoint: str, *, trigger: dict | None,
-           batch_fn: Callable[[DataFrame, MicroBatch], None], stream_id: str | None = None,
-           output_mode: str = "append") -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
+    writer = df.writeStream.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.foreachBatch(_materialized(batch_fn, stream_id)).start()
+    return writer.foreachBatch(run).start()
 
 
-def stream_user_actions(messages: DataFrame) -> DataFrame:
-    """Valid user actions of a message stream, each source line once, however late.
+def start_message_stream(messages: DataFrame, checkpoint: str, batch_fn: BatchFunction, *,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Run ``batch_fn`` on the messages of each micro-batch that no earlier one has taken.
 
-    The deduplication state keeps one key per valid line with no expiry, so
-    no row is dropped for its age. Dropping copies after parsing keeps non-user
-    lines and payload text out of the state store.
+    Copies inside a micro-batch are left to ``batch_fn``, which drops them
+    where that is cheapest.
     """
-    return L.distinct_lines(R.project_user_actions(L.split_lines(messages)))
+    seen = f"{checkpoint.rstrip('/')}/seen-offsets"
+
+    def take(batch: DataFrame, at: MicroBatch) -> None:
+        batch_fn(take_new_messages(batch, seen, at.number), at)
+
+    return _start(messages, checkpoint, trigger, take)
 
 
 def start_counter_stream(messages: DataFrame, store: str, key: str, checkpoint: str, *,
-                         stream_id: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None) -> StreamingQuery:
     """Keep the counter store at ``store`` (merchant_id or brand_id) current."""
-    actions = stream_user_actions(messages).select(*LINE_KEY, key, "action_type")
-
     def apply(batch: DataFrame, at: MicroBatch) -> None:
-        apply_counts(C.action_counts(batch, key), store, key, at.key)
+        apply_counts(C.action_counts(user_actions_of(batch, [key, "action_type"]), key), store, key, at.key)
 
-    return _start(actions, checkpoint, trigger=trigger, batch_fn=apply, stream_id=stream_id)
+    return start_message_stream(messages, checkpoint, apply, trigger=trigger)
 
 
 def start_raw_archive_stream(messages: DataFrame, archive: str, checkpoint: str, *,
                              trigger: dict | None = None) -> StreamingQuery:
     """Archive every user line as it arrives; copies and replays add no cell."""
-    user = keyed_lines(L.route_user(L.split_lines(distinct_messages(messages))))
-
     def apply(batch: DataFrame, at: MicroBatch) -> None:
-        append_new_cells(batch, archive, raw_cells_of, run=at.run, new_to_run=not at.may_repeat)
+        user = keyed_lines(L.route_user(L.split_lines(batch))).distinct()
+        append_new_cells(user, archive, raw_cells_of, run=at.run, new_to_run=not at.may_repeat)
 
-    return _start(user, checkpoint, trigger=trigger, batch_fn=apply)
+    return start_message_stream(messages, checkpoint, apply, trigger=trigger)
 
 
 def start_structured_archive_stream(messages: DataFrame, archive: str, checkpoint: str, *,
                                     trigger: dict | None = None) -> StreamingQuery:
     """Archive the per-label cells of every valid user line as it arrives."""
-    valid = keyed_valid_lines(L.route_user(L.split_lines(distinct_messages(messages))))
-
     def apply(batch: DataFrame, at: MicroBatch) -> None:
-        append_new_cells(batch, archive, structured_cells_of, run=at.run, new_to_run=not at.may_repeat)
+        valid = keyed_valid_lines(L.route_user(L.split_lines(batch))).distinct()
+        append_new_cells(valid, archive, structured_cells_of, run=at.run, new_to_run=not at.may_repeat)
 
-    return _start(valid, checkpoint, trigger=trigger, batch_fn=apply)
+    return start_message_stream(messages, checkpoint, apply, trigger=trigger)
 
 
 def start_error_stream(messages: DataFrame, checkpoint: str, *, path: str | None = None,
@@ -150,36 +144,19 @@ def start_error_stream(messages: DataFrame, checkpoint: str, *, path: str | None
     return writer.format("parquet").option("path", path).start()
 
 
-def purchase_windows(messages: DataFrame, *, size: int = W.DEFAULT_SIZE,
-                            action: str = W.DEFAULT_ACTION, lateness: str | None = DEFAULT_LATENESS,
-                            by_merchant: bool = False, arrival_time: bool = False) -> DataFrame:
+def purchase_windows(messages: DataFrame, *, size: int = W.DEFAULT_SIZE, action: str = W.DEFAULT_ACTION,
+                     lateness: str = DEFAULT_LATENESS, by_merchant: bool = False) -> DataFrame:
     """Windowed counts of one action code, emitted once per window when it closes.
 
-    Without ``lateness`` no window ever closes: each batch emits the totals it
-    changed (update mode), however late its rows, and the state keeps one count
-    per window and one key per line for good.
-
     Rows whose window has closed when they arrive are dropped; a late row of an
     open window still counts. Copies of a line count once: their keys are kept
-    for as long as their window is open. With ``arrival_time`` the
-    windows follow the time each micro-batch is processed instead of the
-    message time, and close as soon as the clock passes them.
+    for as long as their window is open.
     """
-    actions = R.filter_action(R.project_user_actions(L.split_lines(messages)), action)
-    if arrival_time:
-        actions = (L.distinct_lines(actions).withColumn("ts", F.current_timestamp())
-                   .withWatermark("ts", "0 seconds"))
-    elif lateness is None:
-        actions = L.distinct_lines(actions)
-    else:
-        actions = actions.withWatermark("ts", lateness)
-    actions = actions.withColumn("window", W.window_column(F.col("ts"), size))
-    if lateness and not arrival_time:
-        actions = actions.dropDuplicates([*LINE_KEY, "window"])
+    actions = R.filter_action(R.project_user_actions(L.split_lines(messages)), action).withWatermark("ts", lateness)
+    actions = actions.withColumn("window", W.window_column(F.col("ts"), size)).dropDuplicates([*LINE_KEY, "window"])
     keys = ["merchant_id"] if by_merchant else []
     name = "buys" if by_merchant else "actions"
-    counted = actions.groupBy("window", *keys).agg(
-        F.count(F.lit(1)).alias(name))
+    counted = actions.groupBy("window", *keys).agg(F.count(F.lit(1)).alias(name))
     return counted.select(F.col("window.start").alias("window_start"),
                           F.col("window.end").alias("window_end"), *keys, name)
 
@@ -195,68 +172,73 @@ def start_window_count_stream(messages: DataFrame, path: str, checkpoint: str, *
     return writer.format("parquet").option("path", path).start()
 
 
+def _start_on_windows(windows: DataFrame, checkpoint: str, trigger: dict | None,
+                      batch_fn: BatchFunction) -> StreamingQuery:
+    """Run ``batch_fn`` on the windows that each micro-batch closes.
+
+    Every partition is computed first, since the windows' state is only saved
+    for those that are.
+    """
+    def apply(batch: DataFrame, at: MicroBatch) -> None:
+        if batch.count():
+            batch_fn(batch, at)
+
+    return _start(windows, checkpoint, trigger, apply)
+
+
 def start_peak_stream(messages: DataFrame, peak_store: str, checkpoint: str, *,
-                      size: int = W.DEFAULT_SIZE, lateness: str | None = DEFAULT_LATENESS,
-                      arrival_time: bool = False,
+                      size: int = W.DEFAULT_SIZE, lateness: str = DEFAULT_LATENESS,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep the stored purchase peak current as windows close.
 
     Windows close in time order, so the best window of each batch, merged
     with the stored record (a tie keeps the stored one), is the all-time
-    peak of the closed windows. ``arrival_time`` cuts windows by the time
-    the job processes each batch, as a processing-time deployment would;
-    such windows are emitted with their running counts on every batch
-    (update mode), since the last one never closes while the job runs, and
-    merging running counts keeps the highest. So it is without ``lateness``,
-    which counts every purchase, however late.
+    peak of the closed windows. Purchases that arrive after their window has
+    closed don't count; the peak of :func:`start_log_job_stream` counts them.
     """
-    windows = purchase_windows(messages, size=size, lateness=lateness,
-                                      arrival_time=arrival_time)
+    def apply(batch: DataFrame, at: MicroBatch) -> None:
+        update_peak_store(peak_store, W.peak_window(batch), run=at.run)
+
+    return _start_on_windows(purchase_windows(messages, size=size, lateness=lateness), checkpoint, trigger, apply)
 
+
+def start_arrival_peak_stream(messages: DataFrame, peak_store: str, windows: str, checkpoint: str, *,
+                              size: int = W.DEFAULT_SIZE, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the stored purchase peak of windows cut by the time at which the job takes each micro-batch.
+
+    That time is saved with the batch, so one that runs again counts in the
+    same window. ``windows`` holds the counts of all windows so far.
+    """
     def apply(batch: DataFrame, at: MicroBatch) -> None:
-        if not batch.isEmpty():
-            update_peak_store(peak_store, W.peak_window(batch), run=at.run)
+        actions = user_actions_of(batch, ["ts", "action_type"])
+        count_towards_peak(W.tumbling_action_count(actions, size), windows, peak_store, at.key, at.run)
 
-    return _start(windows, checkpoint, trigger=trigger, batch_fn=apply,
-                  output_mode="append" if lateness and not arrival_time else "update")
+    return start_message_stream(messages.withColumn("ts", F.current_timestamp()), checkpoint, apply, trigger=trigger)
 
 
 def start_top_merchant_stream(messages: DataFrame, path: str, checkpoint: str, *,
-                              stream_id: str | None = None, size: int = W.DEFAULT_SIZE,
-                              lateness: str = DEFAULT_LATENESS,
+                              size: int = W.DEFAULT_SIZE, lateness: str = DEFAULT_LATENESS,
                               trigger: dict | None = None) -> StreamingQuery:
     """Write the top merchant of each closed window, once per window.
 
     All merchants of a window close together, so each batch ranks complete
-    windows; each batch is written once under its batch id.
+    windows.
     """
-    per_merchant = purchase_windows(messages, size=size, lateness=lateness, by_merchant=True)
-
     def apply(batch: DataFrame, at: MicroBatch) -> None:
-        write_batch_once(W.top_merchant_per_window(batch), path, at.key)
+        write_batch(W.top_merchant_per_window(batch), path, at.key)
 
-    return _start(per_merchant, checkpoint, trigger=trigger, batch_fn=apply, stream_id=stream_id)
+    per_merchant = purchase_windows(messages, size=size, lateness=lateness, by_merchant=True)
+    return _start_on_windows(per_merchant, checkpoint, trigger, apply)
 
 
-def start_log_job_stream(messages: DataFrame, targets: Targets, checkpoint_root: str, *,
-                         stream_id: str | None = None,
-                         trigger: dict | None = None) -> list[StreamingQuery]:
-    """Run the whole log job on a stream: two queries with separate checkpoints.
+def start_log_job_stream(messages: DataFrame, targets: Targets, checkpoint: str, *,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Run the whole log job on a stream: archives, error lines, counters and the peak.
 
-    The first drops redelivered messages with deduplication state and runs
-    the per-batch job (archives, error lines, counters) on each micro-batch;
-    the second counts purchases per window and keeps the stored peak. Late
-    messages count everywhere, so the stores don't depend on how the messages
-    are split into batches.
+    Late messages count everywhere, so the stores don't depend on how the
+    messages are split into batches.
     """
-    root = checkpoint_root.rstrip("/")
-
     def apply(batch: DataFrame, at: MicroBatch) -> None:
-        run_log_batch(batch, targets, at.key, update_peak=False, run=at.run, new_to_run=not at.may_repeat)
-
-    queries = [_start(distinct_messages(messages), f"{root}/job", trigger=trigger, batch_fn=apply,
-                      stream_id=stream_id)]
-    if targets.peak:
-        queries.append(start_peak_stream(messages, targets.peak, f"{root}/peak",
-                                         size=targets.window_size, lateness=None, trigger=trigger))
-    return queries
+        run_log_batch(batch, targets, at.key, run=at.run, new_to_run=not at.may_repeat)
+
+    return start_message_stream(messages, checkpoint, apply, trigger=trigger)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of_spark
@@ -23,7 +21,7 @@ def fresh_targets(spark, folder):
     targets = Targets(raw_archive=new_run_dir(spark, "raw"), structured_archive=new_run_dir(spark, "st"),
                       merchant_counts=new_run_dir(spark, "mc"), brand_counts=new_run_dir(spark, "bc"),
                       peak=new_run_dir(spark, "peak"), errors=new_run_dir(spark, "err"),
-                      outcomes=new_run_dir(spark, "outcomes"))
+                      outcomes=new_run_dir(spark, "outcomes"), windows=new_run_dir(spark, "windows"))
     create_cell_store(jobs.table(spark, folder, "raw_cells"), targets.raw_archive)
     create_cell_store(None, targets.structured_archive)
     create_counter_store(jobs.table(spark, folder, "merchant_counts"), targets.merchant_counts, "merchant_id")
@@ -46,10 +44,8 @@ def test_stream_and_batch_runs_agree(spark):
     run_log_batch(jobs.raw_messages(spark, folder), batch_targets, "all")
     assert rows_of_spark(read_outcome_totals(spark, batch_targets.outcomes)) == rows_of_spark(jobs.outcome_counts(spark, folder))
     stream_targets = fresh_targets(spark, folder)
-    for query in start_log_job_stream(message_stream(spark, folder), stream_targets,
-                                      new_run_dir(spark, "checkpoints"),
-                                      trigger={"availableNow": True}):
-        run_until_caught_up(query)
+    run_until_caught_up(start_log_job_stream(message_stream(spark, folder), stream_targets,
+                                             new_run_dir(spark, "checkpoints"), trigger={"availableNow": True}))
     assert stores(spark, stream_targets) == stores(spark, batch_targets)
     assert rows_of_spark(read_peak_store(spark, stream_targets.peak)) == rows_of_spark(
         read_peak_store(spark, batch_targets.peak))
@@ -70,23 +66,7 @@ def test_any_split_of_the_messages_leaves_the_same_stores(spark):
     for part in range(3):
         numbered.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(landing)
         messages = read_message_files(spark, landing, streaming=True)
-        for query in start_log_job_stream(messages, parts, progress, trigger={"availableNow": True}):
-            run_until_caught_up(query)
+        run_until_caught_up(start_log_job_stream(messages, parts, progress, trigger={"availableNow": True}))
     assert stores(spark, parts) == stores(spark, whole)
     assert rows_of_spark(read_peak_store(spark, parts.peak)) == rows_of_spark(read_peak_store(spark, whole.peak))
     assert rows_of_spark(read_outcome_totals(spark, parts.outcomes)) == rows_of_spark(jobs.outcome_counts(spark, folder))
-
-
-def test_batches_with_compaction_keep_the_counters(spark):
-    folder = data_dir("odd")
-    whole = fresh_targets(spark, folder)
-    run_log_batch(jobs.raw_messages(spark, folder), whole, "all")
-    pieces = replace(fresh_targets(spark, folder), compact_counters_every=2)
-    messages = jobs.raw_messages(spark, folder)
-    # Copies of a message share its source position, so each piece keeps them together.
-    piece = F.pmod(F.hash("src_topic", "src_partition", "src_offset"), F.lit(3))
-    for n in range(3):
-        run_log_batch(messages.where(piece == n), pieces, f"piece-{n}")
-    assert stores(spark, pieces)[2:4] == stores(spark, whole)[2:4]
-    for root in (pieces.merchant_counts, pieces.brand_counts):
-        assert spark.read.parquet(f"{root}/snapshots/manifests").count() >= 1

@@ -10,9 +10,10 @@ from logpulse.operators import counts as C
 from logpulse.operators.archive import raw_cells_of
 from logpulse.schemas import CELL, PEAK, counter_schema
 from logpulse.sinks.cells import append_new_cells, create_cell_store, days_of, read_cell_store
-from logpulse.sinks.counters import apply_counts, compact_counter_store, create_counter_store, read_counter_store
+from logpulse.sinks.counters import apply_counts, create_counter_store, read_counter_store
 from logpulse.sinks.outputs import kafka_sink_options
 from logpulse.sinks.peak import create_peak_store, read_peak_store, update_peak_store
+from logpulse.sinks.windows import count_towards_peak
 from logpulse.sources.messages import EnvelopeError, kafka_options, read_message_files
 
 import pytest
@@ -31,16 +32,37 @@ def as_dict(df):
     return {r[0]: tuple(r[1:]) for r in df.collect()}
 
 
-def test_counter_store_applies_a_batch_once(spark):
+def test_counter_store_counts_a_batch_once(spark):
     root = scratch()
     create_counter_store(counters(spark, [("1", 1, 1, 1, None), ("2", 5, 0, 0, 0)]), root, "merchant_id")
     delta = counters(spark, [("1", 1, 2, 3, 4), ("3", 1, 0, 0, 0)])
-    assert apply_counts(delta, root, "merchant_id", "b1")
-    assert not apply_counts(delta, root, "merchant_id", "b1")
-    assert not apply_counts(delta.where("false"), root, "merchant_id", "b2")
-    assert not os.path.exists(os.path.join(root, "batches", "batch_id=b2"))
-    assert as_dict(read_counter_store(spark, root, "merchant_id")) == {
-        "1": (2, 3, 4, None), "2": (5, 0, 0, 0), "3": (1, 0, 0, 0)}
+    # The first attempt at the batch wrote something else, as if it had been cut short.
+    apply_counts(delta.limit(1), root, "merchant_id", "b1")
+    for _ in range(2):
+        apply_counts(delta, root, "merchant_id", "b1")
+        apply_counts(delta.where("false"), root, "merchant_id", "b2")
+        assert as_dict(read_counter_store(spark, root, "merchant_id")) == {
+            "1": (2, 3, 4, None), "2": (5, 0, 0, 0), "3": (1, 0, 0, 0)}
+    apply_counts(delta, root, "merchant_id", "b3")
+    assert as_dict(read_counter_store(spark, root, "merchant_id"))["3"] == (2, 0, 0, 0)
+
+
+def test_late_purchases_can_still_set_the_peak(spark):
+    root = scratch()
+    create_peak_store(spark.createDataFrame([("mom_most_tran", 1, "0", "0")], PEAK), f"{root}/peak")
+
+    def add(batch, *counts):
+        rows = [(dt.datetime(2024, 1, day, 12, tzinfo=dt.timezone.utc), dt.datetime(2024, 1, day, 12, 0, 15, tzinfo=dt.timezone.utc), n)
+                for day, n in counts]
+        counts = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, actions bigint")
+        count_towards_peak(counts, f"{root}/windows", f"{root}/peak", batch, "run")
+        return as_dict(read_peak_store(spark, f"{root}/peak"))["mom_most_tran"][:2]
+
+    assert add("0", (1, 2), (2, 3)) == (3, "20240102-120000")
+    assert add("1", (1, 1)) == (3, "20240101-120000")  # the earliest of the run's best windows
+    for _ in range(2):  # the second time, the batch is one that runs again
+        assert add("2", (2, 1), (3, 1)) == (4, "20240102-120000")
+    assert add("3") == (4, "20240102-120000")
 
 
 def test_merging_parts_one_after_another_equals_one_merge(spark):
@@ -136,21 +158,6 @@ def test_kafka_options_cap_intake_per_partition():
     assert kafka_sink_options("h:9092")["kafka.acks"] == "all"
 
 
-def test_compaction_keeps_the_counts_and_replay_protection(spark):
-    from logpulse.sinks.counters import compact_counter_store
-    root = scratch()
-    create_counter_store(counters(spark, [("1", 1, 1, 1, None)]), root, "merchant_id")
-    apply_counts(counters(spark, [("1", 1, 0, 0, 0)]), root, "merchant_id", "b1")
-    apply_counts(counters(spark, [("2", 0, 1, 0, 0)]), root, "merchant_id", "b2")
-    before = as_dict(read_counter_store(spark, root, "merchant_id"))
-    assert compact_counter_store(spark, root, "merchant_id") == 0
-    assert as_dict(read_counter_store(spark, root, "merchant_id")) == before
-    assert not apply_counts(counters(spark, [("1", 9, 9, 9, 9)]), root, "merchant_id", "b1")
-    apply_counts(counters(spark, [("1", 0, 0, 1, 0)]), root, "merchant_id", "b3")
-    assert compact_counter_store(spark, root, "merchant_id") == 1
-    assert as_dict(read_counter_store(spark, root, "merchant_id")) == {"1": (2, 1, 2, None), "2": (0, 1, 0, 0)}
-
-
 def test_json_messages_read_with_the_envelope_and_fail_on_bad_rows(spark):
     root = scratch()
     os.makedirs(root)
@@ -177,42 +184,3 @@ def test_kafka_records_map_to_the_envelope(spark):
     assert messages.columns == ENVELOPE.names
     row = messages.first()
     assert (row.src_topic, row.src_partition, row.src_offset, row.value) == ("shop-logs", 3, 42, "用户ID:1,i:2")
-
-
-def test_compaction_runs_once_enough_batches_are_pending(spark):
-    from logpulse.sinks.counters import compact_if_due, pending_batches
-    root = scratch()
-    create_counter_store(None, root, "merchant_id")
-    apply_counts(counters(spark, [("1", 1, 0, 0, 0)]), root, "merchant_id", "b1")
-    assert compact_if_due(spark, root, "merchant_id", 2) is None
-    apply_counts(counters(spark, [("1", 0, 1, 0, 0)]), root, "merchant_id", "b2")
-    assert compact_if_due(spark, root, "merchant_id", 2) == 0
-    assert pending_batches(spark, root, "merchant_id") == 0
-    apply_counts(counters(spark, [("2", 0, 0, 1, 0)]), root, "merchant_id", "b3")
-    assert pending_batches(spark, root, "merchant_id") == 1
-    assert compact_if_due(spark, root, "merchant_id", 2) is None
-    assert as_dict(read_counter_store(spark, root, "merchant_id")) == {"1": (1, 1, 0, 0), "2": (0, 0, 1, 0)}
-    with pytest.raises(ValueError):
-        compact_if_due(spark, root, "merchant_id", 0)
-
-
-def test_snapshots_survive_second_attempts_and_crashes(spark, tmp_path):
-    store = str(tmp_path / "store")
-    batch = spark.createDataFrame([("m", 0, 0, 1, 0)], "merchant_id string, click long, add long, buy long, favor long")
-
-    def total():
-        return read_counter_store(spark, store, "merchant_id").first().buy
-
-    create_counter_store(None, store, "merchant_id")
-    assert apply_counts(batch, store, "merchant_id", "a")
-    (tmp_path / "store" / "snapshots" / "0-left-by-a-crash" / "counts").mkdir(parents=True)
-    compact_counter_store(spark, store, "merchant_id")
-    assert apply_counts(batch, store, "merchant_id", "b") and total() == 2
-    # A second attempt at a held batch, and one at a new batch that was never finished.
-    batch.write.parquet(f"{store}/batches/rows/batch_id=a/attempt=9")
-    spark.createDataFrame([("9",)], "attempt string").write.mode("append").parquet(f"{store}/batches/done/batch_id=a")
-    batch.write.parquet(f"{store}/batches/rows/batch_id=c/attempt=9")
-    assert total() == 2
-    compact_counter_store(spark, store, "merchant_id")
-    assert total() == 2 and not apply_counts(batch, store, "merchant_id", "a")
-    assert apply_counts(batch, store, "merchant_id", "c") and total() == 3
