@@ -22,9 +22,10 @@ from logpulse.operators import windows as W
 from logpulse.operators.archive import keyed_lines, keyed_valid_lines, raw_cells_of, structured_cells_of
 from logpulse.plans.jobs import Targets, run_user_lines, user_actions_of
 from logpulse.schemas import CELL, LINE_KEY
-from logpulse.session import new_run_dir
+from logpulse.session import new_run_dir, new_table_name
 from logpulse.sinks.cells import create_cell_store
 from logpulse.sinks.counters import apply_counts, create_counter_store, read_counter_store
+from logpulse.sinks.keyed import append_absent_rows, create_keyed_table, merged_with_keyed_counts
 from logpulse.sinks.outputs import error_records, forward_errors, write_lines_by_route, write_quarantine
 from logpulse.sinks.peak import create_peak_store, read_peak_store, update_peak_store
 from logpulse.sources.messages import distinct_messages, read_message_files
@@ -214,16 +215,21 @@ def counter_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         actions.unpersist()
 
 
+def _merged_counts(spark: SparkSession, folder: str, key: str, stored_name: str) -> DataFrame:
+    """The stored counters, kept in buckets of their key, plus those of the message table; only the latter are exchanged."""
+    name = new_table_name(stored_name)
+    create_keyed_table(table(spark, folder, stored_name), name, key)
+    return merged_with_keyed_counts(C.action_counts(_actions(spark, folder, key, "action_type"), key), name, key)
+
+
 def merge_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored merchant counters plus the counts of the message table."""
-    return C.merge_counts(table(spark, folder, "merchant_counts"),
-                          merchant_action_counts(spark, folder), "merchant_id")
+    return _merged_counts(spark, folder, "merchant_id", "merchant_counts")
 
 
 def merge_brand_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stored brand counters plus the counts of the message table."""
-    return C.merge_counts(table(spark, folder, "brand_counts"),
-                          brand_action_counts(spark, folder), "brand_id")
+    return _merged_counts(spark, folder, "brand_id", "brand_counts")
 
 
 def _counts_upsert(spark: SparkSession, folder: str, key: str, stored_name: str) -> DataFrame:
@@ -327,15 +333,16 @@ def peak_transaction_job(spark: SparkSession, folder: str) -> DataFrame:
 # Archives and errors
 
 def raw_archive_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a cell for every user line absent from the raw archive; returns the whole archive.
+    """Add a cell for every user line absent from the raw archive; returns the whole archive.
 
-    Only the new cells are written; the stored ones are read where they are.
+    The archive is kept in buckets of its row key: made from the stored cells
+    here, it can take any number of later runs without moving them again.
     """
-    root = new_run_dir(spark, "raw-archive")
-    stored = table(spark, folder, "raw_cells").select(*CELL.names)
+    archive = new_table_name("raw_archive")
+    create_keyed_table(table(spark, folder, "raw_cells").select(*CELL.names), archive, "row_key")
     user = keyed_lines(L.route_user(L.split_lines(raw_messages(spark, folder)))).distinct()
-    raw_cells_of(user.join(stored, "row_key", "left_anti")).write.parquet(root)
-    return stored.union(spark.read.parquet(root))
+    append_absent_rows(raw_cells_of(user), archive, "row_key")
+    return spark.table(archive)
 
 
 def structured_archive_job(spark: SparkSession, folder: str) -> DataFrame:

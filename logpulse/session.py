@@ -39,3 +39,8 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     root = shared_root(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def new_table_name(name: str) -> str:
+    """A new, unique table name for one run of a job."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"

@@ -43,6 +43,7 @@ from logpulse.sinks.counters import apply_counts
 from logpulse.sinks.outputs import error_records, kafka_sink_options
 from logpulse.sinks.peak import update_peak_store
 from logpulse.sinks.windows import count_towards_peak
+from logpulse.sources.messages import spread_small_input
 from logpulse.streaming.seen import take_new_messages
 
 # Default lateness after which a window closes.
@@ -66,14 +67,14 @@ BatchFunction = Callable[[DataFrame, MicroBatch], None]
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, batch_fn: BatchFunction) -> StreamingQuery:
-    """Run ``batch_fn`` on every micro-batch, persisted."""
+    """Run ``batch_fn`` on every micro-batch, persisted and spread over all cores."""
     first = None
 
     def run(batch: DataFrame, number: int) -> None:
         nonlocal first
         first = number if first is None else first
         own = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = batch.persist()
+        batch = spread_small_input(batch).persist()
         try:
             batch_fn(batch, MicroBatch(own, number, may_repeat=number == first))
         finally:
