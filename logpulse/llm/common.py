@@ -74,6 +74,36 @@ def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
 
 
+def smallest_hashes(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
+    """At most `most` rows, or all: those whose keys hash below a limit that fits the number of rows.
+
+    Every task keeps its own; nothing is sorted or gathered. The number comes out
+    a little smaller, so that chance doesn't exceed it; rows of equal keys stay together.
+    """
+    total = rows.count()
+    if total <= most:
+        return rows
+    share = max(0.0, most - 4 * most**0.5) / total
+    return rows.where(F.pmod(F.xxhash64(*keys), F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
+def repeated_ids(docs: DataFrame) -> DataFrame:
+    """The doc_ids that several rows have."""
+    return saved(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
+
+
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """docs with one of the rows that share a doc_id, and all of those without one.
+
+    Only doc_ids are compared to find such rows, and only they are then grouped.
+    """
+    again = repeated_ids(docs)
+    if again.isEmpty():
+        return docs
+    side = small_side(again)
+    return docs.join(side, "doc_id", "left_anti").unionByName(docs.join(side, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int, size: int) -> Iterator[list[np.ndarray]]:
     """The columns of ordered batches, joined to runs of size rows or more that split no group.
 

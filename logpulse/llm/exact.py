@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import only_ids, saved, whole_text
+from logpulse.llm.common import one_row_each, only_ids, saved, whole_text
 
 #: Counters of a summary: a digest held by over 2 / COUNTERS of all rows is always found.
 COUNTERS = 1_000
@@ -82,5 +82,8 @@ def exact_groups(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """docs with one document of each group of equal texts; those without a doc_id can't be told apart and all stay."""
-    return only_ids(docs, exact_groups(docs).where("kept")).unionByName(docs.where("doc_id is null"))
+    """docs with one document of each group of equal texts.
+
+    Of rows that repeat a doc_id one stays. Those without a doc_id can't be told apart and all stay.
+    """
+    return one_row_each(only_ids(docs, exact_groups(docs).where("kept")).unionByName(docs.where("doc_id is null")))

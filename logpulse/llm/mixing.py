@@ -3,10 +3,12 @@
 The mix is a row of slots of equally many words. Slot n belongs to the source
 whose share of the targets holds the n-th point of the golden-ratio sequence,
 so every source is spread evenly and gets its share of any stretch of slots.
-A source's documents stand in shuffled order, repeated end to end, those first
+Where the points give a source more slots than its target fills, the last ones
+are left out; where they give fewer, the missing ones follow at the end. A
+source's documents stand in shuffled order, repeated end to end, those first
 that fit whole into what its target leaves after full repeats; its first
-slot takes the first words of that row, its next slot the next ones. The last
-one is cut or completed, so that the source gives exactly its target.
+slot takes the first words of that row, its next slot the next ones, and its
+last one is cut at the target. Words without a slot are not taken.
 """
 
 from __future__ import annotations
@@ -70,10 +72,13 @@ def _with_start(rows: DataFrame, part: Column, order: list[str], amount: Column)
     return rows.join(parts, ["number", "part"]).withColumn("start", F.col("earlier") + F.col("inside")).drop("part", "amount", "earlier", "inside")
 
 
-def slot_schedule(sources: DataFrame, slots: int) -> DataFrame:
+def slot_schedule(sources: DataFrame, slots: int, words: int) -> DataFrame:
     """(slot, number, turn): the source of each slot and its turn, from 0, among that source's slots.
 
-    sources: number and target. Points and shares are matched in small bins of the unit interval.
+    sources: number and target. Each source has as many slots of so many words
+    as its target fills, the last one perhaps in part; those that the points
+    don't give it are numbered from `slots` on. Points and shares are matched in
+    small bins of the unit interval.
     """
     until = F.sum("target").over(Window.orderBy("number"))
     total = F.sum("target").over(Window.partitionBy())
@@ -87,8 +92,14 @@ def slot_schedule(sources: DataFrame, slots: int) -> DataFrame:
     points = sources.sparkSession.range(slots).select(F.col("id").alias("slot"), point.alias("point"))
     points = points.withColumn("bin", F.floor(F.col("point") * PARTS))
     dealt = points.join(small_side(saved(bins)), "bin").where("point >= low and point < high").select("slot", "number")
-    turns = _with_start(dealt, F.floor(F.col("slot") * PARTS / slots), ["slot"], F.lit(1))
-    return turns.withColumnRenamed("start", "turn")
+    turns = _with_start(dealt, F.floor(F.col("slot") * PARTS / slots), ["slot"], F.lit(1)).withColumnRenamed("start", "turn")
+    needed = sources.select("number", F.ceil(F.round("target") / words).alias("needed"))
+    turns = saved(turns.join(small_side(needed), "number").where("turn < needed").select("slot", "number", "turn"))
+    given = turns.groupBy("number").agg(F.count("*").alias("given"))
+    short = needed.join(given, "number", "left").withColumn("given", F.coalesce("given", F.lit(0))).where("given < needed")
+    missing = short.select("number", F.explode(F.sequence("given", F.col("needed") - 1)).alias("turn"))
+    late = F.row_number().over(Window.orderBy("turn", "number")) - 1 + F.lit(slots)
+    return turns.unionByName(missing.select(late.alias("slot"), "number", "turn"))
 
 
 def _fitting_first(rows: DataFrame) -> DataFrame:
@@ -116,23 +127,14 @@ def _fitting_first(rows: DataFrame) -> DataFrame:
     return rows.join(chosen, "row", "left").withColumn("fits", F.col("ahead") | F.coalesce("chosen", F.lit(False))).drop("room", "ahead", "chosen", "row")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """How many of each document's words the mix of all sources takes.
-
-    Returns doc_id, source, size, source_size, target, taken and slot, the first
-    slot in which the document stands, for each row of docs; sizes are in words.
-    Slot is null for documents that only complete a target after the last slot. A document's order within its source depends only
-    on its doc_id, so reruns agree. Taken words add up to the
-    source's target, rounded to whole words, and no document is taken more than max_repeats times. Null
-    is a source of its own; texts without words take nothing. Other columns are
-    ignored, and an empty table gives an empty result.
-    """
+def _mixed(docs: DataFrame, weights: tuple[int, ...], max_repeats: int) -> tuple[DataFrame, int]:
+    """What mix_sources returns, but with the slots in which each round of a document starts; and the number of slots."""
     rows = docs.select("doc_id", "source", word_count(whole_text()).alias("size"))
     rows = saved(rows.withColumn("row", F.monotonically_increasing_id()))
     sources = saved(source_targets(rows, weights, max_repeats))
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     words = max(1, min(SLOT_WORDS, total // SLOTS))
-    slots = slot_schedule(sources, -(-total // words))
+    slots = slot_schedule(sources, -(-total // words), words)
 
     side = small_side(sources.withColumnRenamed("source", "of"))
     rows = rows.join(side, F.col("source").eqNullSafe(F.col("of"))).drop("of")
@@ -146,20 +148,45 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats
     cuts = full.withColumn("turn", F.explode(F.sequence(F.floor(F.col("begin") / words), F.floor((F.col("end") - 1) / words))))
     cuts = cuts.join(slots, ["number", "turn"], "left")
     until = F.least("end", (F.col("turn") + 1) * words, F.round("target").cast("bigint"))
-    part = F.greatest(F.lit(0), until - F.greatest("begin", F.col("turn") * words))
+    part = F.when(F.col("slot").isNotNull(), F.greatest(F.lit(0), until - F.greatest("begin", F.col("turn") * words))).otherwise(0)
+    starts = [F.min(F.when((part > 0) & (F.col("round") == i), F.col("slot"))) for i in range(max_repeats)]
     columns = ["doc_id", "source", "size", "source_size", "target"]
-    taken = cuts.groupBy(*columns, "start").agg(F.sum(part).alias("taken"), F.min(F.when(part > 0, F.col("slot"))).alias("slot"))
-    none = rows.where("size = 0").select(*columns, F.lit(0).cast("bigint").alias("taken"), F.lit(None).cast("bigint").alias("slot"))
-    return taken.drop("start").unionByName(none)
+    taken = cuts.groupBy(*columns, "start").agg(F.sum(part).alias("taken"), F.array_compact(F.array(*starts)).alias("slots"))
+    none = rows.where("size = 0").select(*columns, F.lit(0).cast("bigint").alias("taken"), F.array().cast("array<bigint>").alias("slots"))
+    return taken.drop("start").unionByName(none), -(-total // words)
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """How many of each document's words the mix of all sources takes.
+
+    Returns doc_id, source, size, source_size, target, taken and slot, the first
+    slot in which the document stands, for each row of docs; sizes are in words.
+    Slot is null for documents of which nothing is taken. A document's order
+    within its source depends only on its doc_id, so reruns agree; rows that
+    repeat a doc_id, or have none, are documents of their own. Taken words add up to the
+    source's target, rounded to whole words, and no document is taken more than max_repeats times. Null
+    is a source of its own; texts without words take nothing. Other columns are
+    ignored, and an empty table gives an empty result.
+    """
+    rows = _mixed(docs, weights, max_repeats)[0]
+    return rows.select("doc_id", "source", "size", "source_size", "target", "taken", F.get("slots", F.lit(0)).alias("slot"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, to the nearest whole time.
+    """The documents of the mix in the order of their slots, each as often as it is taken, to the nearest whole time.
 
     Only one document of a source can be taken in part, and it is longer than
-    what the whole ones leave of the target.
+    what the whole ones leave of the target. Documents without a doc_id can't be
+    told apart; each stands once, at the end.
     """
-    times = mix_sources(docs, weights, max_repeats).where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    times = times.where("times > 0").groupBy("doc_id").agg(F.max("times").alias("times"))
-    times = times.select("doc_id", F.sequence(F.lit(1), "times").alias("_times"))
-    return docs.join(times.hint("shuffle_hash"), "doc_id").withColumn("_times", F.explode("_times")).select(docs.columns)
+    rows, slots = _mixed(docs, weights, max_repeats)
+    times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    places = rows.where("size > 0 and doc_id is not null").select("doc_id", F.slice("slots", F.lit(1), times).alias("slots")).where("size(slots) > 0")
+    places = places.groupBy("doc_id").agg(F.max("slots").alias("slots"))
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
+    found = whole.where("doc_id is not null").join(places.hint("shuffle_hash"), "doc_id").select("doc", F.explode("slots").alias("slot"))
+    found = found.unionByName(whole.where("doc_id is null").select("doc", F.lit(slots).cast("bigint").alias("slot")))
+    # Slots are equally long, so equal stretches of them make tasks of equal size.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.least(F.lit(tasks - 1), F.floor(F.col("slot") * tasks / max(1, slots))).cast("int")
+    return found.repartitionById(tasks, task).sortWithinPartitions("slot").select("doc.*")

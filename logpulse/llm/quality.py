@@ -17,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.llm.chain import LineChain, best_states, fit_chain, good_marginals
-from logpulse.llm.common import whole_text
+from logpulse.llm.common import smallest_hashes, whole_text
 
 #: Documents with a label that the model learns from, at most.
 TRAINING_DOCUMENTS = 4_000
 #: Lines of a document that stand together in training; scoring takes whole documents.
 TRAINING_LINES = 64
+#: Lines that the model learns from, at most; documents with more than their share give as many from their start.
+ALL_TRAINING_LINES = 1_000_000
 #: Bytes of text whose lines are measured at once.
 CHUNK = 1 << 22
 #: Smallest share of content, by length, of a document to keep.
@@ -88,20 +90,23 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return np.hstack((table, before, after)), held, chars
 
 
-def learn_lines(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> LineChain:
+def learn_lines(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, lines: int = ALL_TRAINING_LINES) -> LineChain:
     """A model of good and bad lines, each labelled as its document is.
 
     labels: doc_id and good (0 or 1); null labels are ignored. Of more than
-    `most` labelled documents those of the smallest hashes are taken. Without
-    any, or with one kind only, the model calls all lines good or that kind.
+    about `most` labelled documents those of the smallest hashes are taken, and of
+    each at most its share of `lines`. Without any, or with one kind only, the
+    model calls all lines good or that kind.
     """
+    share = max(1, lines // most)
 
     @F.arrow_udf("binary")
     def measured(texts: pa.Array) -> pa.Array:
-        return pa.array([line_features([t])[0].astype(np.float32).tobytes() for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+        return pa.array([line_features([t])[0][:share].astype(np.float32).tobytes() for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
-    some = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = docs.join(F.broadcast(some), "doc_id").select(measured(whole_text()).alias("lines"), "good").collect()
+    some = labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
+    some = smallest_hashes(some, ["doc_id"], most)
+    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select(measured(whole_text()).alias("lines"), "good").collect()
     width = len(line_features([b""])[0][0])
     tables = [np.frombuffer(r.lines, np.float32).reshape(-1, width).astype(float) for r in rows] or [np.zeros((1, width))]
     states = np.concatenate([np.full(len(t), r.good, np.int64) for t, r in zip(tables, rows)] or [np.ones(1, np.int64)])

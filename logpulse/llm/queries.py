@@ -44,7 +44,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken of every document when sources are mixed to their target weights."""
-    return mixing.mix_sources(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixing.mix_sources(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "slot")
 
 
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:

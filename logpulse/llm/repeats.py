@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import saved, small_side, whole_groups, whole_text
+from logpulse.llm.common import repeated_ids, saved, small_side, whole_groups, whole_text
 
 #: Bytes of a gram; a power of two.
 GRAM = 32
@@ -221,6 +221,21 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text")).where("doc_id is not null")
 
 
+def _one_text_each(docs: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """One row for each doc_id, how many rows equal it where ids repeat, and the rows that stay out of the search."""
+    rows = docs.select("doc_id", whole_text().alias("text"))
+    unnamed, again = rows.where("doc_id is null"), repeated_ids(rows)
+    if again.isEmpty():
+        return rows, None, unnamed
+    side = small_side(again)
+    same = saved(rows.join(side, "doc_id", "left_semi").groupBy("doc_id", "text").agg(F.count("*").alias("times")))
+    first = same.groupBy("doc_id").agg(F.min("text").alias("text"))
+    differ = same.join(first, ["doc_id", "text"], "left_anti")
+    differ = differ.withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select("doc_id", "text")
+    copies = saved(same.join(first, ["doc_id", "text"], "left_semi").select("doc_id", "times"))
+    return rows.join(side, "doc_id", "left_anti").unionByName(first), copies, unnamed.unionByName(differ)
+
+
 def _with_bytes(edges: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """gram, doc_id and place of anchors, with the size of their text and the bytes in reach of them."""
     reach = width - GRAM
@@ -285,8 +300,11 @@ def without_repeats(docs: DataFrame, width: int = 100, group: int = GROUP) -> Da
     bytes left, which may be cut inside a character) for each row of docs. A byte
     goes if a string of width bytes over it also starts earlier; what counts is
     the texts as given. Null counts as empty, and texts shorter than width stay
-    whole, as do those without a doc_id. Other columns are ignored; an empty table gives an empty result.
+    whole, as do those without a doc_id. Rows that repeat a doc_id and its text are one document, and all get
+    its result; where texts differ, the first in byte order is the document, and the others stay whole.
+    Other columns are ignored; an empty table gives an empty result.
     """
+    docs, copies, others = _one_text_each(docs)
     runs = repeated_runs(docs, width, group).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
     @F.arrow_udf("struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>")
@@ -301,6 +319,9 @@ def without_repeats(docs: DataFrame, width: int = 100, group: int = GROUP) -> Da
         kinds = [pa.int64()] * 3 + [pa.binary()]
         return pa.StructArray.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], names)
 
-    unnamed = docs.where("doc_id is null").select("doc_id", whole_text().alias("text"))
-    both = _texts(docs).join(runs.hint("shuffle_hash"), "doc_id", "left").unionByName(unnamed, allowMissingColumns=True)
-    return both.select("doc_id", cut("text", "runs").alias("left")).select("doc_id", "left.*")
+    found = _texts(docs).join(runs.hint("shuffle_hash"), "doc_id", "left")
+    if copies is None:
+        return found.unionByName(others, allowMissingColumns=True).select("doc_id", cut("text", "runs").alias("left")).select("doc_id", "left.*")
+    found = found.join(small_side(copies), "doc_id", "left").unionByName(others, allowMissingColumns=True)
+    times = F.explode(F.sequence(F.lit(1), F.coalesce("times", F.lit(1))))
+    return found.select("doc_id", cut("text", "runs").alias("left"), times.alias("time")).select("doc_id", "left.*")

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import looked_up, saved, whole_text, words_inside
+from logpulse.llm.common import looked_up, saved, smallest_hashes, whole_text, words_inside
 
 #: Labelled findings that the forest learns from, at most.
 TRAINING_FINDINGS = 20_000
@@ -35,16 +35,27 @@ GIVEN = re.compile(
     r"""(?:(?P<quote>\\?["'`])(?P<quoted>(?:(?!(?P=quote))(?:\\.|[^\r\n]))++)(?P=quote)"""
     rf"""|["'`]?(?![\w.-]*{_NAMES}["'`]?\s*+[=:])(?P<plain>[^\s"'`<>&;,]*[^\s"'`<>&;,.:)\]}}]))"""
 )
+#: Forms that only credentials have: public prefixes of access keys, with their usual length.
+KNOWN_FORMS = re.compile(
+    r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36,}|glpat-[\w-]{20,}|xox[abpr]-[0-9A-Za-z-]{20,}|AIza[\w-]{35}|[sr]k_live_[0-9A-Za-z]{20,}"
+    r"|eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]{10,}"
+)
+#: The line before the letters of a private key.
+KEY_BLOCK = re.compile(r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----\s*$")
+#: Values that are no credentials whatever they are given to: plain words and numbers.
+PLAIN = re.compile(r"(?:[A-Z]?[a-z]+|[A-Z]+)(?:[ _.-](?:[A-Z]?[a-z]+|[A-Z]+))*[.()]*|[\d.,+-]+")
 #: One of these stands in every text that has such a name.
 _HINTS = "token secret passw pwd key auth bearer credential".split()
 #: Names of things that look like credentials.
 HARMLESS = re.compile(r"(?i)(?:sha\d*|md5|checksum|digest|commit|revision|uuid|guid|etag|integrity|order|invoice|phone|isbn|example|placeholder)\W{0,6}$")
 #: Letters of a dictionary word; shorter ones turn up in random strings.
 SHORTEST, LONGEST = 4, 24
+#: Letters of a run that are looked up together.
+RUN = 1_000
 #: Buckets into which the words next to a candidate are hashed.
 NEIGHBOURS = 64
 _LETTERS = re.compile(r"[^\W\d_]+")
-FEATURES = "array<struct<start:bigint,length:bigint,values:array<double>,runs:array<string>,named:boolean>>"
+FEATURES = "array<struct<start:bigint,length:bigint,values:array<double>,runs:array<string>,secret:boolean>>"
 
 
 def word_counts(text: Column, rows: DataFrame) -> DataFrame:
@@ -54,8 +65,13 @@ def word_counts(text: Column, rows: DataFrame) -> DataFrame:
 
 
 def letter_runs(value: str) -> list[str]:
-    """The runs of letters that are long enough for a dictionary word."""
-    return re.findall(rf"[a-z]{{{SHORTEST},}}", value.lower())
+    """The runs of letters that are long enough for a dictionary word.
+
+    Long runs come in pieces that share LONGEST letters, so that no word is cut
+    and no piece has many parts to look up.
+    """
+    runs = re.findall(rf"[a-z]{{{SHORTEST},}}", value.lower())
+    return [r[at : at + RUN + LONGEST] for r in runs for at in range(0, max(1, len(r) - LONGEST), RUN)]
 
 
 def dictionary_coverage(value: str, words: frozenset[str]) -> float:
@@ -63,11 +79,11 @@ def dictionary_coverage(value: str, words: frozenset[str]) -> float:
     covered = 0
     for run in letter_runs(value):
         at = 0
-        while at <= len(run) - SHORTEST:
+        while at <= min(len(run) - SHORTEST, RUN - 1):
             size = next((n for n in range(min(LONGEST, len(run) - at), SHORTEST - 1, -1) if run[at : at + n] in words), 0)
             covered += size
             at += size or 1
-    return covered / len(value)
+    return min(1.0, covered / len(value))
 
 
 def covered_letters(runs: DataFrame, counts: DataFrame) -> DataFrame:
@@ -95,11 +111,14 @@ def finding_features(text: str, start: int, end: int) -> list[float]:
     ]
 
 
-def candidate_spans(text: str) -> list[tuple[int, int, bool]]:
-    """First and last place of each candidate, and whether it is given to the name of a credential.
+def candidate_spans(text: str) -> list[tuple[int, int, bool | None]]:
+    """First and last place of each candidate, and whether it surely is a secret, surely not, or neither (None).
 
-    A value after such a name and no more than white space counts as given to it
-    only if it is long and has a digit: most are words of a sentence.
+    Known forms of keys are secrets, and so are values given to the name of a
+    credential, but for plain words. Numbers, words and what a harmless name
+    stands before are none. Nothing is said of other strings without a name. A
+    value after a credential's name and no more than white space counts as given
+    to it only if it is long and has a digit: most are words of a sentence.
     """
     given, rest, at = [], [], 0
     lower = text.lower()
@@ -108,7 +127,7 @@ def candidate_spans(text: str) -> list[tuple[int, int, bool]]:
             start, end = match.span("quoted" if match["quoted"] else "plain")
             value = text[start:end]
             if match["sign"].strip():
-                given.append((start, end, True))
+                given.append((start, end, not PLAIN.fullmatch(value)))
             elif not re.search(r"\s", value):
                 given.append((start, end, len(value) >= 16 and any(c.isdigit() for c in value)))
     for match in CANDIDATE.finditer(text):
@@ -117,21 +136,23 @@ def candidate_spans(text: str) -> list[tuple[int, int, bool]]:
             at += 1
         if (at == len(given) or given[at][0] >= end) and any(c.isdigit() for c in text[start:end]):
             before = text[max(0, start - 40) : start]
-            rest.append((start, end, bool(NAMED.search(before)) and not HARMLESS.search(before)))
-    return sorted(given + rest)
+            known = KNOWN_FORMS.fullmatch(text, start, end) or KEY_BLOCK.search(before)
+            harmless = HARMLESS.search(before) or PLAIN.fullmatch(text, start, end)
+            rest.append((start, end, True if known else False if harmless else True if NAMED.search(before) else None))
+    return sorted(given + rest, key=lambda span: span[:2])
 
 
 def candidates(text: Column) -> Column:
-    """Place, length, features and runs of letters of every candidate in whole texts, and whether its name is one of a credential."""
+    """Place, length, features and runs of letters of every candidate in whole texts, and whether it surely is a secret."""
 
     @F.arrow_udf(FEATURES)
     def found(texts: pa.Array) -> pa.Array:
-        parts = [("start", pa.int64()), ("length", pa.int64()), ("values", pa.list_(pa.float64())), ("runs", pa.list_(pa.string())), ("named", pa.bool_())]
+        parts = [("start", pa.int64()), ("length", pa.int64()), ("values", pa.list_(pa.float64())), ("runs", pa.list_(pa.string())), ("secret", pa.bool_())]
         rows = []
         for text in texts.to_pylist():
             rows.append([
-                {"start": a, "length": b - a, "values": finding_features(text, a, b), "runs": letter_runs(text[a:b]), "named": named}
-                for a, b, named in candidate_spans(text)
+                {"start": a, "length": b - a, "values": finding_features(text, a, b), "runs": letter_runs(text[a:b]), "secret": secret}
+                for a, b, secret in candidate_spans(text)
             ])
         return pa.array(rows, pa.list_(pa.struct(parts)))
 
@@ -142,11 +163,10 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, most: int =
     """doc_id, start, length, score and is_secret of every candidate in docs.
 
     findings: reviewed candidates to learn from, as doc_id, start (in code
-    points, from 0) and secret (0 or 1). Without them, candidates that are given
-    to a name such as token or password count as secrets, those given to a
-    harmless name or to none as false positives. Of more than `most` findings
-    the ones of the smallest hashes are taken. If all are of one kind, so are all
-    scores. Null and empty texts have no candidates; other columns are ignored.
+    points, from 0) and secret (0 or 1). Without them, the forest learns from
+    the candidates of which candidate_spans is sure, and judges the others. Of
+    more than about `most` findings the ones of the smallest hashes are taken. If
+    all are of one kind, so are all scores. Null and empty texts have no candidates; other columns are ignored.
     The names themselves are no features: the forest finds out from reviewed or
     named examples which words next to a candidate matter.
     """
@@ -157,10 +177,10 @@ def scan_secrets(docs: DataFrame, findings: DataFrame | None = None, most: int =
     coverage = F.coalesce(F.col("covered") / F.col("length"), F.lit(0.0))
     rows = saved(rows.join(covered, "row", "left").withColumn("values", F.concat("values", F.array(coverage))).drop("row", "runs", "covered"))
     if findings is None:
-        known = rows.withColumn("secret", F.col("named").cast("double"))
+        known = rows.where("secret is not null").withColumn("secret", F.col("secret").cast("double"))
     else:
-        known = rows.join(findings.where("secret is not null").select("doc_id", "start", F.col("secret").cast("double")), ["doc_id", "start"])
-    known = known.orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(most)
+        known = rows.drop("secret").join(findings.where("secret is not null").select("doc_id", "start", F.col("secret").cast("double")), ["doc_id", "start"])
+    known = smallest_hashes(known, ["doc_id", "start"], most)
     known = saved(known.select("secret", array_to_vector("values").alias("features")))
     kinds = [r.secret for r in known.select("secret").distinct().collect()]
     if len(kinds) < 2:

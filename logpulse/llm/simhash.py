@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import only_ids, saved, whole_groups, whole_text
+from logpulse.llm.common import one_row_each, only_ids, saved, whole_groups, whole_text
 from logpulse.llm.components import connected_roots
 
 #: Fingerprints searched together in a task, unless one node alone has more.
@@ -87,10 +87,21 @@ def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _shared_roots(root: np.ndarray, levels: int) -> list[np.ndarray]:
+    """For each node of every level the root that all its members have, or -1 if they have several."""
+    found = [root]
+    for _ in range(levels - 1):
+        x = np.concatenate((found[-1], np.repeat(found[-1][-1:], -len(found[-1]) % FAN))).reshape(-1, FAN)
+        found.append(np.where((x == x[:, :1]).all(axis=1), x[:, 0], -1))
+    return found
+
+
 def close_groups(node: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndarray:
     """For each fingerprint the first one it is linked with, directly or through others of its node.
 
     node: numbers of upper nodes in ascending order; prints: unsigned, by Gray rank in each node.
+    Nodes whose members are all linked with each other already aren't compared,
+    so that a large group costs little more than a search for each of its members.
     """
     levels = [(np.full(len(prints), ~np.uint64(0)), prints, node, node)]
     while len(levels[-1][0]) > 1:
@@ -100,18 +111,24 @@ def close_groups(node: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndar
     root = np.arange(len(prints))
     one, two = (x.ravel() for x in np.divmod(np.arange(FAN * FAN), FAN))
     stack = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+    joined = _shared_roots(root, len(levels))
     while stack:
         level, a, b = stack.pop()
+        apart = (joined[level][a] != joined[level][b]) | (joined[level][a] < 0)
+        a, b = a[apart], b[apart]
         shared, bits, low, high = levels[level]
         near = (low[a] <= high[b]) & (low[b] <= high[a])
         a, b = a[near], b[near]
         near = np.bitwise_count((bits[a] ^ bits[b]) & shared[a] & shared[b]) <= max_bits
         a, b = a[near], b[near]
         if not level:
-            root = _joined(root, a, b)
+            if len(a):
+                root = _joined(root, a, b)
+                joined = _shared_roots(root, len(levels))
             continue
         size = len(levels[level - 1][0])
-        for at in range(0, len(a), FRONT // (FAN * FAN)):
+        # The first part comes on top: it links the first members with all others.
+        for at in reversed(range(0, len(a), FRONT // (FAN * FAN))):
             part = slice(at, at + FRONT // (FAN * FAN))
             x, y = (a[part, None] * FAN + one).ravel(), (b[part, None] * FAN + two).ravel()
             good = (x <= y if level > 1 else x < y) & (y < size)
@@ -150,18 +167,22 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest
     doc_id reachable over links of at most max_bits differing bits. Null and
     empty texts share fingerprint zero and so one group. Rows that repeat a
-    doc_id count as one document. Other columns of docs are ignored; an empty
-    table gives an empty result.
+    doc_id count as one document. Documents without a doc_id link no others; they
+    are in the group of those with the same fingerprint, or in none (null). Other
+    columns of docs are ignored; an empty table gives an empty result.
     """
     own = saved(docs.select("doc_id", fingerprints(whole_text(), shingle_words).alias("print")))
     # Equal fingerprints are one node of the graph, named by its smallest document.
     distinct = saved(own.groupBy("print").agg(F.min("doc_id").alias("id")))
-    roots = connected_roots(similar_fingerprints(distinct, max_bits))
+    roots = connected_roots(similar_fingerprints(distinct.where("id is not null"), max_bits))
     groups = distinct.join(roots, distinct.id == roots.node, "left").select("print", F.coalesce("root", "id").alias("component_id"))
     return own.join(groups, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """docs with one document, that of the smallest doc_id, of each group of near-duplicates."""
+    """docs with one document, that of the smallest doc_id, of each group of near-duplicates.
+
+    Of rows that repeat a doc_id one stays; documents without one all stay.
+    """
     groups = simhash_groups(docs, shingle_words, max_bits)
-    return only_ids(docs, groups.where("doc_id = component_id"))
+    return one_row_each(only_ids(docs, groups.where("doc_id = component_id"))).unionByName(docs.where("doc_id is null"))

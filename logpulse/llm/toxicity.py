@@ -12,7 +12,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import saved, whole_text
+from logpulse.llm.common import saved, smallest_hashes, whole_text
 
 #: Labelled documents that the trees, and then the calibration, learn from, at most.
 TRAINING_DOCUMENTS = 20_000
@@ -28,7 +28,7 @@ NEARBY = 5
 #: Digits and signs used in place of letters.
 DISGUISES = str.maketrans("013457@$!", "oieastasi")
 #: A word joins the lexicon if it is in so many toxic documents and share of them, and in few others.
-LEARNT_DOCUMENTS, LEARNT_SHARE, LEARNT_PURITY, LEARNT_WORDS = 5, 0.005, 0.7, 5_000
+LEARNT_DOCUMENTS, LEARNT_SHARE, LEARNT_PURITY = 5, 0.005, 0.7
 _WORDS = re.compile(r"[^\W\d_]+")
 _ADDRESSED = frozenset(w.encode() for w in ADDRESSED)
 _KINDS = [np.isin(np.arange(256), list(x)) for x in (range(65, 91), range(97, 123), b"!?", b".,;:", b"*#$%&@0134578")]
@@ -73,24 +73,24 @@ def learnt_insults(docs: DataFrame, known: DataFrame) -> list[str]:
     """
     toxic = known.agg(F.sum("toxic")).first()[0] or 0
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0)))
-    counts = docs.join(F.broadcast(known), "doc_id").select("toxic", F.explode(words).alias("word")).groupBy("word")
+    counts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("toxic", F.explode(words).alias("word")).groupBy("word")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     often = (F.col("toxic") >= max(LEARNT_DOCUMENTS, LEARNT_SHARE * toxic)) & (F.col("toxic") >= LEARNT_PURITY * F.col("n"))
-    return [r.word for r in counts.where(often).orderBy(F.desc("toxic"), "word").limit(LEARNT_WORDS).collect()]
+    return [r.word for r in counts.where(often).orderBy("word").collect()]
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, threshold: float = 0.5) -> DataFrame:
     """doc_id, score (0 to 1, higher is more toxic) and predicted of each row of docs.
 
     labels: doc_id and toxic (0 or 1) of the documents to learn from; null labels
-    are ignored. Of more than `most` the ones of the smallest hashes are taken:
+    are ignored. Of more than about `most` the ones of the smallest hashes are taken:
     four in five add words to the lexicon and train the trees, the others the
     isotonic calibration of their margins. Without labels of both kinds every score is that kind, or 0. Null
     counts as empty, and empty texts are scored by their features like any
     other. Other columns are ignored; an empty table gives an empty result.
     """
     some = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
-    some = saved(some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    some = saved(smallest_hashes(some, ["doc_id"], most))
     turn = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(5))
     lexicon = INSULTS + learnt_insults(docs, some.where(turn > 0))
     rows = saved(docs.select("doc_id", toxicity_features(whole_text(), lexicon).alias("values")))

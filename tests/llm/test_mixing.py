@@ -74,3 +74,36 @@ def test_long_documents_do_not_displace_those_that_fit(spark):
     assert 0 <= left < min(r["size"] for r in rows if r.taken < r["size"])
     mixed = {r.doc_id for r in mixed_documents(docs, weights=(9, 1)).collect()}
     assert mixed >= {r.doc_id for r in rows if r.taken == r["size"]} and len(mixed) > 2
+
+
+def test_nothing_is_taken_without_a_slot(spark, monkeypatch):
+    docs = table(spark, [prose(i, 100) for i in range(50)])
+    real = mixing.slot_schedule
+    monkeypatch.setattr(mixing, "slot_schedule", lambda *args: real(*args).where("false"))
+    assert {(r.taken, r.slot) for r in mix_sources(docs).collect()} == {(0, None)}
+    monkeypatch.setattr(mixing, "slot_schedule", lambda *args: real(*args).where("turn < 3"))
+    assert 0 < sum(r.taken for r in mix_sources(docs).collect()) <= 5 * 3 * max(1, 5_000 // mixing.SLOTS)
+
+
+def test_any_stretch_of_slots_holds_the_sources_in_proportion(spark):
+    targets = [5_000.0, 2_000.4, 999.6, 1_990.0, 10.0]
+    sources = spark.createDataFrame(list(enumerate(targets, 1)), "number int, target double")
+    rows = sorted(mixing.slot_schedule(sources, 10_000, 1).collect())
+    assert len({r.slot for r in rows}) == len(rows)
+    for number, target in enumerate(targets, 1):
+        own = [r for r in rows if r.number == number]
+        assert sorted(r.turn for r in own) == list(range(round(target)))
+        for start in range(0, 9_000, 500):
+            assert abs(sum(start <= r.slot < start + 1_000 for r in own) - target / 10) < 8
+
+
+def test_mixed_documents_stand_in_the_order_of_their_slots(spark):
+    columns = "doc_id bigint, text string, source string, _times int, slot string, slots int"
+    docs = spark.createDataFrame([(i, prose(i, 20 + i % 50), f"s{i % 3}", 1, "x", 2) for i in range(200)] + [(None, "no id", None, 1, "x", 2)] * 2, columns)
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    ids = [r.doc_id for r in mixed.collect()]
+    assert ids[-2:] == [None, None] and None not in ids[:-2]
+    slots = {r.doc_id: r.slot for r in mix_sources(docs).collect()}
+    first = list(dict.fromkeys(ids[:-2]))
+    assert first == sorted(first, key=lambda i: slots[i]) and len(first) > 100

@@ -1,11 +1,13 @@
 """SimHash fingerprints and groups against a direct computation over all pairs."""
 
 import random
+import time
 
 import numpy as np
 import xxhash
-from rows import odd_texts, table
+from rows import odd_texts, prose, table
 
+from logpulse.llm.exact import drop_exact_duplicates
 from logpulse.llm.components import connected_roots
 from logpulse.llm.simhash import close_groups, drop_near_duplicates, fingerprint, simhash_groups, similar_fingerprints
 
@@ -71,3 +73,27 @@ def test_one_document_of_each_group_stays(spark):
 def test_empty_table_and_short_texts(spark):
     assert simhash_groups(table(spark, [])).count() == 0
     assert fingerprint(b"") == 0 and fingerprint(b"A b") == fingerprint(b" a\tB ")
+
+
+def test_missing_and_repeated_ids(spark):
+    near = prose(3, 400)
+    rows = [(None, near + " a"), (None, "alone"), (5, near), (5, near), (7, near + " b"), (8, "other"), (None, "other")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = sorted((str(r.doc_id), str(r.component_id)) for r in simhash_groups(docs).collect())
+    assert found.count(("5", "5")) == 2 and ("7", "5") in found and ("None", "8") in found and ("None", "None") in found
+    kept = [str(r.doc_id) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept) == ["5", "8", "None", "None", "None"]
+    assert sorted(str(r.doc_id) for r in drop_exact_duplicates(docs).collect()) == ["5", "7", "8", "None", "None", "None"]
+
+
+def test_a_large_group_is_not_compared_pair_by_pair():
+    """Fingerprints that differ from one centre in up to three bits are all linked."""
+    def seconds(size):
+        bits = np.random.default_rng(1).integers(0, 64, (size, 3)).astype(np.uint64)
+        prints = np.unique(np.bitwise_or.reduce(np.uint64(1) << bits, axis=1))
+        start = time.perf_counter()
+        assert not close_groups(np.zeros(len(prints), np.int64), prints, 6).any()
+        return (time.perf_counter() - start) / len(prints)
+
+    seconds(1_000)
+    assert seconds(30_000) < 4 * seconds(8_000)

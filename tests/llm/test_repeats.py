@@ -68,6 +68,13 @@ def test_texts_without_an_id_stay_whole(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in left) == [(0, 0), (0, 0), (1, 178), (2, 180)]
 
 
+def test_repeated_rows_are_one_document(spark):
+    text, other = prose(1, 60), prose(2, 60)
+    rows = [(1, text)] * 3 + [(2, other), (2, other), (2, "~" + other), (3, text + other), (4, "short")]
+    left = without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.n_bytes - r.n_removed) for r in left) == sorted([(1, len(text))] * 3 + [(2, len(other))] * 2 + [(2, len(other) + 1), (3, 0), (4, 5)])
+
+
 def test_empty_table(spark):
     assert without_repeats(table(spark, [])).count() == 0
 

@@ -39,6 +39,7 @@ def test_values_given_to_a_name_are_candidates_of_their_own():
     }
     for text, value in texts.items():
         assert [(text[a:b], named) for a, b, named in candidate_spans(text)] == [(value, True)]
+    assert candidate_spans("password = input") == [(11, 16, False)]
     text = f"the secret garden, COMMIT={key}"
     assert [(text[a:b], named) for a, b, named in candidate_spans(text)] == [("garden", False), (key, False)]
 
@@ -85,3 +86,22 @@ def test_dictionary_coverage():
     assert dictionary_coverage("Garden-window/12", words) == 12 / 16
     assert dictionary_coverage("f3a9gardx0", words) == 4 / 10
     assert dictionary_coverage("0123456789abcdef", words) == 0
+
+
+def test_keys_without_a_name_are_found_and_plain_words_are_not(spark):
+    """Made-up access keys in two public forms, digests, random strings and a word given to a credential's name."""
+    texts = []
+    for i in range(500):
+        value = hashlib.sha256(str(i).encode()).hexdigest()
+        form = [f"AKIA{value[:16].upper()}", f"ghp_{value[:36]}", "password = input", f"sha256: {value[:40]}", f'api_key = "{value[:30]}"'][i % 5]
+        texts.append(f"{prose(i, 10)} {form} {prose(i + 1, 10)}")
+    rows = scan_secrets(table(spark, texts)).collect()
+    assert len(rows) == 500 and all(r.is_secret == (r.doc_id % 5 in (0, 1, 4)) for r in rows)
+
+
+def test_long_runs_of_letters_are_looked_up_in_pieces(spark):
+    word = "garden"
+    texts = ["1" + "qx" * 2_500_000, "2" + "q" * 995 + word * 3 + "q" * 3_000, word]
+    rows = {r.doc_id: r for r in scan_secrets(table(spark, texts)).collect()}
+    assert {i: r.length for i, r in rows.items()} == {0: 5_000_001, 1: 4_014}
+    assert dictionary_coverage(texts[1], frozenset([word])) >= 18 / 4_014
