@@ -115,7 +115,7 @@ def candidate_spans(text: str) -> list[tuple[int, int, bool | None]]:
     """First and last place of each candidate, and whether it surely is a secret, surely not, or neither (None).
 
     Known forms of keys are secrets, and so are values given to the name of a
-    credential, but for plain words. Numbers, words and what a harmless name
+    credential, but for plain words without quotes. Numbers, words and what a harmless name
     stands before are none. Nothing is said of other strings without a name. A
     value after a credential's name and no more than white space counts as given
     to it only if it is long and has a digit: most are words of a sentence.
@@ -127,7 +127,7 @@ def candidate_spans(text: str) -> list[tuple[int, int, bool | None]]:
             start, end = match.span("quoted" if match["quoted"] else "plain")
             value = text[start:end]
             if match["sign"].strip():
-                given.append((start, end, not PLAIN.fullmatch(value)))
+                given.append((start, end, bool(match["quoted"]) or not PLAIN.fullmatch(value)))
             elif not re.search(r"\s", value):
                 given.append((start, end, len(value) >= 16 and any(c.isdigit() for c in value)))
     for match in CANDIDATE.finditer(text):
