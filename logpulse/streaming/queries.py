@@ -42,6 +42,7 @@ from logpulse.sinks.cells import append_new_cells
 from logpulse.sinks.counters import apply_counts
 from logpulse.sinks.outputs import error_records, kafka_sink_options
 from logpulse.sinks.peak import update_peak_store
+from logpulse.sinks.visitors import add_visitors
 from logpulse.sinks.windows import count_towards_peak
 from logpulse.sources.messages import spread_small_input
 from logpulse.streaming.seen import take_new_messages
@@ -110,6 +111,15 @@ def start_counter_stream(messages: DataFrame, store: str, key: str, checkpoint:
     return start_message_stream(messages, checkpoint, apply, trigger=trigger)
 
 
+def start_visitor_stream(messages: DataFrame, store: str, checkpoint: str, *,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keep the distinct visitors of each merchant and day at ``store`` current."""
+    def apply(batch: DataFrame, at: MicroBatch) -> None:
+        add_visitors(user_actions_of(batch, ["ts", "merchant_id", "user_id"]), store, at.key)
+
+    return start_message_stream(messages, checkpoint, apply, trigger=trigger)
+
+
 def start_raw_archive_stream(messages: DataFrame, archive: str, checkpoint: str, *,
                              trigger: dict | None = None) -> StreamingQuery:
     """Archive every user line as it arrives; copies and replays add no cell."""
