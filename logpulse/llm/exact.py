@@ -86,4 +86,4 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat a doc_id one stays. Those without a doc_id can't be told apart and all stay.
     """
-    return one_row_each(only_ids(docs, exact_groups(docs).where("kept")).unionByName(docs.where("doc_id is null")))
+    return only_ids(one_row_each(docs), exact_groups(docs).where("kept")).unionByName(docs.where("doc_id is null"))

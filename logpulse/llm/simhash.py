@@ -185,4 +185,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     Of rows that repeat a doc_id one stays; documents without one all stay.
     """
     groups = simhash_groups(docs, shingle_words, max_bits)
-    return one_row_each(only_ids(docs, groups.where("doc_id = component_id"))).unionByName(docs.where("doc_id is null"))
+    return only_ids(one_row_each(docs), groups.where("doc_id = component_id")).unionByName(docs.where("doc_id is null"))
