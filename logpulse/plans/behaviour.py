@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.operators import behaviour as B
+from logpulse.operators.loyalty import repeat_buyers
 from logpulse.operators.records import filter_action
 from logpulse.plans.from_tables import raw_archive_job, raw_messages
 from logpulse.plans.jobs import user_actions_of
-from logpulse.session import new_run_dir
+from logpulse.session import new_run_dir, shared_root
 from logpulse.sinks.history import add_to_history, history_by_day, read_history
 
 
@@ -28,6 +29,12 @@ def brand_companions_job(spark: SparkSession, folder: str) -> DataFrame:
     return B.brand_companions(filter_action(actions))
 
 
+def repeat_buyer_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each customer buys again from a merchant, beside whether they did, to aim offers at those who may not."""
+    shared_root(spark)
+    return repeat_buyers(user_actions_of(raw_messages(spark, folder), ["ts", "user_id", "merchant_id", "action_type"]))
+
+
 def offline_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """The day-by-day action table, made from the raw archive and the log; returns its size per day."""
     root = new_run_dir(spark, "history")
