@@ -24,6 +24,10 @@ from logpulse.llm.common import looked_up, saved, words_inside
 UNWANTED = "casino bet bets poker pills viagra adult porn xxx spam ads track tracker malware phishing warez loan loans".split()
 #: Dimensions into which the words of an address are hashed.
 DIMENSIONS = 1 << 16
+#: Letters that a part of a host name may have; longer words can't be in one.
+LONGEST = 63
+#: Letters of a path that are split into words together.
+RUN = 2_000
 
 
 def host_of(url: Column) -> Column:
@@ -77,13 +81,16 @@ def word_splitter(counts: dict[str, int], times: int | None = None) -> Callable[
 
 
 def letter_runs(host: Column, path: Column) -> Column:
-    """The runs of letters of host and path in order, as name and whether it is of the path."""
+    """The runs of letters of host and path in order, as name and whether it is of the path.
+
+    Runs of more than RUN letters come in pieces, so that none has too many parts to look up.
+    """
 
     @F.arrow_udf("array<struct<name:string,in_path:boolean>>")
     def runs(hosts: pa.Array, paths: pa.Array) -> pa.Array:
         rows = []
         for h, p in zip(hosts.to_pylist(), paths.to_pylist()):
-            rows.append([{"name": r, "in_path": of} for text, of in ((h, False), (p.lower(), True)) for r in re.findall(r"[^\W\d_]+", text)])
+            rows.append([{"name": r, "in_path": of} for text, of in ((h, False), (p.lower(), True)) for r in re.findall(rf"[^\W\d_]{{1,{RUN}}}", text)])
         return pa.array(rows, pa.list_(pa.struct([("name", pa.string()), ("in_path", pa.bool_())])))
 
     return runs(host, path)
@@ -115,18 +122,22 @@ def with_address_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def word_frequencies(text: Column, rows: DataFrame) -> DataFrame:
-    """word and times of all words of two letters or more of a text column."""
-    words = F.regexp_extract_all(F.lower(text), F.lit("[a-z]{2,24}"), F.lit(0))
+    """word and times of all words of two letters or more, of any script, that fit into a host name."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(rf"(?<!\p{{L}})\p{{L}}{{2,{LONGEST}}}+(?!\p{{L}})"), F.lit(0))
     return saved(rows.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("times")))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], counts: DataFrame | dict[str, int], unwanted: list[str] = UNWANTED) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: dict[str, str], counts: DataFrame | dict[str, int], labelled: DataFrame | None = None, unwanted: list[str] = UNWANTED
+) -> DataFrame:
     """page_id, host, path, rule and verdict (allow or block) of each row of pages.
 
     The longest rule that fits decides. All other addresses are judged by the
-    model, trained on addresses of pages with an unwanted word in their host as
-    those to block; a null url, or one without ://, has no words and gets the
-    commoner verdict. Without an example of both kinds the model allows all.
+    model. It learns from labelled, a table of url and unwanted (0 or 1; null
+    labels are ignored), or without one from the pages themselves, taking those
+    with an unwanted word in their host as the ones to block. A null url, or one
+    without ://, has no words and gets the commoner verdict. Without an example
+    of both kinds the model allows all.
     Names are split by counts, a table of word and times or a dictionary.
     Other columns are ignored; an empty table gives an empty result.
     """
@@ -140,8 +151,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], counts: DataFrame | dict
     urls = urls.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     rows = saved(with_address_words(urls, counts))
     hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=DIMENSIONS)
-    bad = F.arrays_overlap("words", F.array(*map(F.lit, unwanted))).cast("double")
-    known = hashed.transform(rows.where(F.size("words") > 0).withColumn("label", bad))
+    if labelled is None:
+        known = rows.withColumn("label", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))).cast("double"))
+    else:
+        known = labelled.where("unwanted is not null").select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col("unwanted").cast("double").alias("label"))
+        known = saved(with_address_words(known, counts))
+    known = hashed.transform(known.where(F.size("words") > 0))
     listed = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule"))
     if known.select("label").distinct().count() < 2:
         return rows.select("page_id", "host", "path", "rule", F.coalesce(listed, F.lit("allow")).alias("verdict"))

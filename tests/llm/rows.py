@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size bigint, digest string, print string"
+SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size bigint, digest string, print string, toxic int, good int, _times int, score double"
 WORDS = "river stone light garden window paper music winter road bridge cloud market letter silver forest harbour".split()
 
 
@@ -16,7 +16,7 @@ def prose(seed: int, words: int) -> str:
 
 def table(spark: SparkSession, texts: list) -> DataFrame:
     """Documents numbered from 0, in sources of unequal size, with extra columns whose names the operators use too."""
-    rows = [(i, t, None, None if i % 11 == 10 else f"s{min(i % 7, 3)}", None, -1, "x", "y") for i, t in enumerate(texts)]
+    rows = [(i, t, None, None if i % 11 == 10 else f"s{min(i % 7, 3)}", None, -1, "x", "y", 7, 7, 7, 7.0) for i, t in enumerate(texts)]
     return spark.createDataFrame(rows, SCHEMA)
 
 

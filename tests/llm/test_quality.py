@@ -84,3 +84,21 @@ def test_texts_without_words_have_one_empty_line():
     features, counts, chars = line_features([b"", b"a b\n\nc", b" \n\t", b"d"])
     assert counts.tolist() == [1, 2, 1, 1] and chars.tolist() == [1, 2, 1, 1, 1]
     assert not features[0].any() and not features[3].any() and features[1].any()
+
+
+def test_documents_are_judged_as_by_all_labellings_of_their_lines(spark):
+    pick, width = np.random.default_rng(7), len(line_features([b""])[0][0])
+    model = LineChain(np.zeros(width), np.ones(width), pick.normal(size=width + 1), pick.normal(size=(2, 2)))
+    texts = ["\n".join(prose(10 * i + k, int(pick.integers(9, 40))).replace("\n", " ") + "!" * int(pick.integers(0, 90)) for k in range(2 + i % 4)) for i in range(40)]
+    scores = {r.doc_id: r.score for r in quality_scores(table(spark, texts), model).collect()}
+    rules = {r.doc_id: r for r in quality_rules(table(spark, texts), model).collect()}
+    for i, text in enumerate(texts):
+        sizes = np.array([len("".join(line.split())) for line in text.split("\n")])
+        emit = model.emissions(line_features([text.encode()])[0])
+        ways = np.array(list(itertools.product((0, 1), repeat=len(sizes))))
+        logs = np.array([sum(emit[k, s] for k, s in enumerate(w)) + sum(model.passing[a, b] for a, b in zip(w, w[1:])) for w in ways])
+        chances = np.exp(logs - logs.max())
+        good = ways @ sizes / sizes.sum()
+        assert scores[i] == pytest.approx(good @ chances / chances.sum())
+        assert rules[i].kept == (not rules[i].base_failed and good[np.argmax(logs)] >= 0.5)
+    assert len({r.kept for r in rules.values() if not r.base_failed}) == 2

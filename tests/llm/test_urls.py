@@ -1,5 +1,9 @@
 """Listed rules, host words and the address classifier, on made-up addresses."""
 
+import itertools
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
 from logpulse.llm.urls import judge_urls, word_frequencies, word_splitter
@@ -34,3 +38,34 @@ def test_a_rare_word_keeps_its_host_whole_in_a_large_table(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
     rows = judge_urls(pages, RULES, word_frequencies(F.col("title"), titles)).collect()
     assert all((r.verdict == "block") == (r.host == "betpoker.net") for r in rows)
+
+
+def test_splits_cost_as_little_as_the_best_of_all_splits():
+    counts = {"a": 9, "ab": 4, "abc": 2, "bc": 6, "ca": 3, "cab": 1, "b": 1}
+    total = math.log(sum(counts.values()) + 1)
+
+    def cost(parts):
+        """Known words by frequency, other letters one by one."""
+        return sum(total - math.log(counts[p]) if p in counts else (total + 3) * len(p) for p in parts)
+
+    split = word_splitter(counts)
+    for letters in itertools.product("abcd", repeat=6):
+        name = "".join(letters)
+        ways = ([name[a:b] for a, b in itertools.pairwise((0, *cuts, 6))] for n in range(6) for cuts in itertools.combinations(range(1, 6), n))
+        parts = split(name)
+        assert "".join(parts) == name and cost(parts) == pytest.approx(min(map(cost, ways)))
+
+
+def test_words_of_any_script_are_counted_whole(spark):
+    titles = spark.createDataFrame([("Gefühl, gefühl x 漢字",), ("b" * 63 + " " + "c" * 64,), ("d" * 1_000_000,), (None,)], "title string")
+    assert {tuple(r) for r in word_frequencies(F.col("title"), titles).collect()} == {("gefühl", 2), ("漢字", 1), ("b" * 63, 1)}
+
+
+def test_labelled_addresses_teach_words_that_no_list_has(spark):
+    """Made-up hosts, of which those that sell paper are unwanted and those with a listed word are not."""
+    words = ["garden", "street", "market", "casino"]
+    urls = [(f"https://{word}{'paper' if i % 3 == 0 else 'the'}{i}.net/{i}", int(i % 3 == 0)) for i in range(60) for word in words]
+    labelled = spark.createDataFrame(urls[:160] + [("http://x.net/", None), (None, 0)], "url string, unwanted int")
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(urls[160:] + [("http://" + "z" * 100_000 + ".net/" + "y" * 100_000, 0)])], "page_id bigint, url string")
+    verdicts = {r.page_id: r.verdict for r in judge_urls(pages, RULES, COUNTS, labelled).collect()}
+    assert len(verdicts) == 81 and all(verdicts[i] == ("block" if unwanted else "allow") for i, (_, unwanted) in enumerate(urls[160:]))
