@@ -45,7 +45,7 @@ def test_units_can_be_words(spark):
 
 def test_missing_ids_repeated_rows_and_empty_tables(spark):
     text = "the same text every time"
-    docs = spark.createDataFrame([(i, text, None, None, None, None, None, None) for i in (None, None, 7, 7)], SCHEMA)
+    docs = spark.createDataFrame([(i, text, *[None] * 10) for i in (None, None, 7, 7)], SCHEMA)
     rows = fill_in_middle(docs).distinct().collect()
     assert sorted(str(r.doc_id) for r in rows) == ["7", "None"]
     assert fill_in_middle(docs.where("false")).collect() == []
