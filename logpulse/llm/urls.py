@@ -147,14 +147,15 @@ def judge_urls(
     least = (counts.agg(F.sum("times")).first()[0] or 0) // 10_000 + 1
     counts = counts.unionByName(spark.createDataFrame([(w, least) for w in unwanted], kinds))
     counts = saved(counts.groupBy("word").agg(F.max("times").alias("times")))
-    urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    address = [host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path")]
+    urls = pages.select("page_id", *address)
     urls = urls.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules))
     rows = saved(with_address_words(urls, counts))
     hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=DIMENSIONS)
     if labelled is None:
         known = rows.withColumn("label", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))).cast("double"))
     else:
-        known = labelled.where("unwanted is not null").select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), F.col("unwanted").cast("double").alias("label"))
+        known = labelled.where("unwanted is not null").select(*address, F.col("unwanted").cast("double").alias("label"))
         known = saved(with_address_words(known, counts))
     known = hashed.transform(known.where(F.size("words") > 0))
     listed = F.element_at(F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]), F.col("rule"))
