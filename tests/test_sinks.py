@@ -184,3 +184,12 @@ def test_kafka_records_map_to_the_envelope(spark):
     assert messages.columns == ENVELOPE.names
     row = messages.first()
     assert (row.src_topic, row.src_partition, row.src_offset, row.value) == ("shop-logs", 3, 42, "用户ID:1,i:2")
+
+
+def test_cells_of_few_days_are_written_by_the_tasks_that_have_them(spark):
+    root = scratch()
+    create_cell_store(None, root)
+    records = spark.range(0, 40, 1, 4).selectExpr("concat(1762819200000 + id, '-x') AS row_key", "'x' AS line")
+    append_new_cells(records, root, raw_cells_of, run="r", distinct=True)
+    stored = spark.read.parquet(f"{root}/run=r")
+    assert stored.count() == 40 and len(stored.inputFiles()) == 4
