@@ -162,3 +162,11 @@ def test_action_position_and_counter_names_can_be_set(spark):
     names = {"0": "click", "1": "buy", "2": "add", "3": "favor"}
     assert action_counts(actions, "merchant_id").first().asDict() == {"merchant_id": "9", "click": 0, "add": 1, "buy": 0, "favor": 0}
     assert action_counts(actions, "merchant_id", names).first().buy == 1
+
+
+def test_values_of_very_long_lines_are_checked(spark):
+    lines = [["l"] + ["1", "l"] * 50_000 + ["free"], ["l"] + ["1", "l"] * 50_000 + ["x", "l", "1"], ["l", "x", "y"], ["l", "x", "y", "1"]]
+    tokens = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, tokens array<string>")
+    checked = R.filter_numeric_fields(tokens)
+    assert sorted(r.i for r in checked.select("i").collect()) == [0, 2]
+    assert "lambda" not in checked._jdf.queryExecution().executedPlan().toString()
