@@ -18,8 +18,8 @@ from logpulse.schemas import COUNTER_COLUMNS
 
 
 def _save(rows: DataFrame, name: str, key: str, buckets: int, mode: str) -> None:
-    # Each task gets whole buckets, and so writes one file for each.
-    (rows.repartition(buckets, key).write.mode(mode).format("parquet")
+    """Write rows that are dealt out into ``buckets`` by key: each task has a whole bucket, and so writes one file."""
+    (rows.write.mode(mode).format("parquet").option("compression", "zstd")
      .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
 
 
@@ -30,7 +30,8 @@ def _buckets(spark: SparkSession, name: str) -> int:
 
 def create_keyed_table(rows: DataFrame, name: str, key: str) -> None:
     """Start the table ``name`` from existing rows, which are dealt out by ``key`` this once."""
-    _save(rows, name, key, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "errorifexists")
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    _save(rows.repartition(buckets, key), name, key, buckets, "errorifexists")
 
 
 def absent_rows(rows: DataFrame, name: str, key: str) -> DataFrame:
@@ -40,8 +41,13 @@ def absent_rows(rows: DataFrame, name: str, key: str) -> DataFrame:
 
 
 def append_absent_rows(rows: DataFrame, name: str, key: str) -> None:
-    """Append the rows whose key the table does not hold; running again appends nothing. Keys of ``rows`` are distinct."""
-    _save(absent_rows(rows, name, key), name, key, _buckets(rows.sparkSession, name), "append")
+    """Append the rows whose key the table does not hold; running again appends nothing.
+
+    Copies of a row are added once. New rows are dealt out by key once, for the
+    removal of copies, the comparison and the write alike.
+    """
+    buckets = _buckets(rows.sparkSession, name)
+    _save(absent_rows(rows.repartition(buckets, key).distinct(), name, key), name, key, buckets, "append")
 
 
 def merged_with_keyed_counts(delta: DataFrame, name: str, key: str) -> DataFrame:

@@ -49,3 +49,10 @@ def test_merged_counters_equal_those_of_plain_tables(spark):
     stored.write.saveAsTable(plain)
     assert exchanges_above(spark.table(plain).hint("merge").join(delta, "merchant_id", "full_outer"), plain) == 1
     assert rows_of_spark(merged) == rows_of_spark(merge_counts(stored, delta, "merchant_id"))
+
+
+def test_copies_are_appended_once(spark):
+    name = new_table_name("cells")
+    create_keyed_table(spark.createDataFrame([("k0", "info", "value", "old")], CELL), name, "row_key")
+    append_absent_rows(spark.createDataFrame([(f"k{i % 3}", "info", "value", "new") for i in range(9)], CELL), name, "row_key")
+    assert sorted((r.row_key, r.value) for r in spark.table(name).collect()) == [("k0", "old"), ("k1", "new"), ("k2", "new")]
