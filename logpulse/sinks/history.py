@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from logpulse.functions.time import utc_date
 from logpulse.operators.records import valid_user_lines, value_fields
 from logpulse.sinks.batches import is_missing_path
+from logpulse.sinks.cells import FEW_DAYS
 
 FIELDS = ["user_id", "item_id", "cat_id", "merchant_id", "brand_id", "aux", "action_type"]
 HISTORY = T.StructType([T.StructField(name, T.StringType(), True) for name in ["row_key", *FIELDS]]
@@ -43,8 +44,11 @@ def add_to_history(cells: DataFrame, root: str) -> None:
         days = [r.day for r in actions.select("day").distinct().collect()]
         touched = F.col("day").isin([d for d in days if d is not None])
         stored = read_history(cells.sparkSession, root).where(touched | F.col("day").isNull() if None in days else touched)
-        fresh = actions.join(stored.select("row_key"), "row_key", "left_anti")
-        (fresh.select(*HISTORY.names).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(root))
+        # Actions of days that hold none yet stay where they are.
+        fresh = actions if stored.isEmpty() else actions.join(stored.select("row_key"), "row_key", "left_anti")
+        if len(days) > FEW_DAYS:
+            fresh = fresh.hint("rebalance", "day")
+        fresh.select(*HISTORY.names).write.mode("append").option("compression", "zstd").partitionBy("day").parquet(root)
     finally:
         actions.unpersist()
 
