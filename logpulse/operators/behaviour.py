@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import zlib
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logpulse.functions.time import utc_date
@@ -13,6 +19,9 @@ VISIT_GAP = "30 minutes"
 # Companions listed for each brand.
 COMPANIONS = 10
 
+# Parts into which brands are dealt at least; a user's brands are sent to every part that has one of them.
+LEAST_PARTS = 32
+
 
 def abandoned_carts(actions: DataFrame) -> DataFrame:
     """Items that a user put into the cart and has not bought since, with the time and merchant of the last add.
@@ -45,21 +54,63 @@ def visit_report(actions: DataFrame, gap: str = VISIT_GAP) -> DataFrame:
         F.sum("buying").alias("buying"), (F.sum("micros") / 1e6 / F.sum("visits")).alias("mean_seconds"))
 
 
+def _companions_in_part(parts: int, most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds the companions of one part's brands, given what every buyer of these brands has bought."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = [b for b in batches if b.num_rows]
+        if not filled:
+            return
+        users = pa.Table.from_batches(filled)
+        found = pc.list_flatten(users["brands"]).combine_chunks().dictionary_encode()
+        # Brands are numbered in the order of their ids.
+        order = pc.array_sort_indices(found.dictionary).to_numpy()
+        names = found.dictionary.take(pa.array(order))
+        bought = np.argsort(order)[found.indices.to_numpy()]
+        buyers = np.zeros(len(names), "int64")
+        buyers[bought] = pc.list_flatten(users["buyers"]).to_numpy()
+        ends = np.cumsum(pc.list_value_length(users["brands"]).to_numpy())
+        starts = np.append(0, ends[:-1])
+
+        part = users["part"][0].as_py()
+        own = np.array([zlib.crc32(name.encode()) % parts == part for name in names.to_pylist()])
+        at = np.flatnonzero(own[bought])
+        at = at[np.argsort(bought[at], kind="stable")]
+        own_brands, firsts = np.unique(bought[at], return_index=True)
+        for brand, places in zip(own_brands, np.split(at, firsts[1:]), strict=True):
+            lists = [bought[starts[u]:ends[u]] for u in np.searchsorted(ends, places, side="right")]
+            common = np.bincount(np.concatenate(lists), minlength=len(names))
+            common[brand] = 0
+            others = np.flatnonzero(common)
+            similarity = common[others] / (buyers[brand] + buyers[others] - common[others])
+            if len(others) > most:
+                best = similarity >= np.partition(similarity, -most)[-most]
+                others, similarity = others[best], similarity[best]
+            ranked = np.argsort(-similarity, kind="stable")[:most]
+            others = others[ranked]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([names[int(brand)].as_py()] * len(others), pa.string()), pa.array(range(1, len(others) + 1), pa.int32()),
+                names.take(pa.array(others)), pa.array(common[others]), pa.array(similarity[ranked])],
+                ["brand_id", "rank", "companion_id", "common_buyers", "similarity"])
+
+    return find
+
+
 def brand_companions(purchases: DataFrame, most: int = COMPANIONS) -> DataFrame:
     """For each brand the other brands whose buyers overlap most with its own, best first.
 
     The similarity is the share of common buyers among those of either brand;
-    of equal ones the smaller id by code point comes first. Pairs are formed
-    among the distinct brands of one user only, and added up inside each task.
+    of equal ones the smaller id by code point comes first. A few users buy a
+    large share of all brands, so pairs of brands grow with the square of the
+    table. They are never exchanged: brands are dealt into parts, each part gets
+    the list of brands of every user who bought one of its own, and only one
+    brand's common buyers are held at a time.
     """
-    bought = purchases.select("brand_id", "user_id").distinct()
-    buyers = bought.groupBy("brand_id").agg(F.count(F.lit(1)).alias("buyers"))
-    other = bought.withColumnRenamed("brand_id", "companion_id")
-    pairs = (bought.join(other, "user_id").where("brand_id < companion_id")
-             .groupBy("brand_id", "companion_id").agg(F.count(F.lit(1)).alias("common_buyers")))
-    pairs = pairs.unionByName(pairs.select(F.col("companion_id").alias("brand_id"), F.col("brand_id").alias("companion_id"), "common_buyers"))
-    sized = pairs.join(buyers, "brand_id").join(buyers.toDF("companion_id", "others"), "companion_id")
-    similarity = F.col("common_buyers") / (F.col("buyers") + F.col("others") - F.col("common_buyers"))
-    order = Window.partitionBy("brand_id").orderBy(F.desc("similarity"), "companion_id")
-    return (sized.withColumn("similarity", similarity).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-            .select("brand_id", "rank", "companion_id", "common_buyers", "similarity"))
+    parts = max(LEAST_PARTS, purchases.sparkSession.sparkContext.defaultParallelism)
+    bought = purchases.where("brand_id IS NOT NULL AND user_id IS NOT NULL").select("brand_id", "user_id").distinct()
+    sizes = bought.groupBy("brand_id").agg(F.count(F.lit(1)).alias("buyers"))
+    users = (bought.join(sizes, "brand_id").groupBy("user_id").agg(F.collect_list(F.struct("brand_id", "buyers")).alias("bought"))
+             .where(F.size("bought") > 1))
+    part = F.transform("bought", lambda b: F.pmod(F.crc32(b["brand_id"]), F.lit(parts)).cast("int"))
+    dealt = users.select(F.explode(F.array_distinct(part)).alias("part"), F.col("bought.brand_id").alias("brands"), "bought.buyers")
+    return dealt.repartitionById(parts, "part").mapInArrow(
+        _companions_in_part(parts, most), "brand_id string, rank int, companion_id string, common_buyers bigint, similarity double")
