@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of_spark
 from logpulse.plans import from_tables as jobs
-from logpulse.plans.jobs import Targets, read_outcome_totals, run_log_batch
+from logpulse.plans.jobs import Targets, lines_once, read_outcome_totals, run_log_batch
+from logpulse.schemas import ENVELOPE, MESSAGE_KEY
 from logpulse.plans.streams import message_stream, run_until_caught_up
 from logpulse.session import new_run_dir
 from logpulse.sinks.cells import create_cell_store, read_cell_store
@@ -70,3 +71,12 @@ def test_any_split_of_the_messages_leaves_the_same_stores(spark):
     assert stores(spark, parts) == stores(spark, whole)
     assert rows_of_spark(read_peak_store(spark, parts.peak)) == rows_of_spark(read_peak_store(spark, whole.peak))
     assert rows_of_spark(read_outcome_totals(spark, parts.outcomes)) == rows_of_spark(jobs.outcome_counts(spark, folder))
+
+
+def test_a_batch_is_exchanged_once_to_drop_all_copies(spark):
+    rows = [("t", 0, n % 40, None, f"first {n % 40}\nsecond") for n in range(60)]
+    batch, taken = spark.createDataFrame(rows, ENVELOPE), spark.range(10).selectExpr("'t' AS src_topic", "0 AS src_partition", "id AS src_offset")
+    lines = lines_once(batch.join(taken.hint("merge"), MESSAGE_KEY, "left_anti"))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the batch and the offsets that were taken
+    assert sorted((r.src_offset, r.line_no) for r in lines.collect()) == [(n, line) for n in range(10, 40) for line in (0, 1)]
