@@ -170,3 +170,11 @@ def test_values_of_very_long_lines_are_checked(spark):
     checked = R.filter_numeric_fields(tokens)
     assert sorted(r.i for r in checked.select("i").collect()) == [0, 2]
     assert "lambda" not in checked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_purchases_are_found_without_splitting_lines_into_all_tokens(spark):
+    lines = spark.createDataFrame([("t", 0, 0, 0, None, "用户ID:1,i:2|c:3,m:04:b:5,x:6,a:2,|")],
+                                  "src_topic string, src_partition int, src_offset long, line_no int, ts timestamp, line string")
+    purchases = R.filter_action(R.project_user_actions(lines))
+    assert "split(" not in purchases._jdf.queryExecution().optimizedPlan().toString()
+    assert tuple(purchases.select(*R.ACTION_FIELDS).first()) == ("1", "2", "3", "04", "5", "6", "2")
