@@ -178,3 +178,13 @@ def test_purchases_are_found_without_splitting_lines_into_all_tokens(spark):
     purchases = R.filter_action(R.project_user_actions(lines))
     assert "split(" not in purchases._jdf.queryExecution().optimizedPlan().toString()
     assert tuple(purchases.select(*R.ACTION_FIELDS).first()) == ("1", "2", "3", "04", "5", "6", "2")
+
+
+def test_actions_of_one_code_are_found_by_the_end_of_their_lines(spark):
+    start = "用户ID:1,i:2,c:3,m:9,b:5,x:1111,a:"
+    lines = [start + end for end in ("2", "2,", "2:|", "1", "12", "2 ", "1,2")] + ["2", None]
+    df = spark.createDataFrame([("t", 0, i, 0, None, line) for i, line in enumerate(lines)],
+                               "src_topic string, src_partition int, src_offset bigint, line_no int, ts timestamp, line string")
+    found = R.user_actions_with(df, "2")
+    assert sorted(r.src_offset for r in found.collect()) == [0, 1, 2]
+    assert "EndsWith" in found._jdf.queryExecution().optimizedPlan().toString()
